@@ -4,8 +4,9 @@ the sf0.01 sample and on the odd sample (nulls, repeated rows, repeated keys).""
 import pytest
 
 from conftest import assert_same
-from vaultline.operators import enrich, marts, silver, summaries
+from vaultline.operators import analytics, enrich, marts, quality, silver, summaries
 from vaultline.plans import queries as q
+from vaultline.sources import market
 
 CASES = {
     "silver_customers": (q.silver_customers, silver.SILVER_CUSTOMERS_SQL),
@@ -45,10 +46,26 @@ CASES = {
     "kyc_analytics": (q.kyc_analytics, marts.KYC_ANALYTICS_SQL),
     "fraud_analytics": (q.fraud_analytics, marts.FRAUD_ANALYTICS_SQL),
     "customer_360": (q.customer_360, marts.CUSTOMER_360_SQL),
+    "customer_360_summary": (q.customer_360_summary, analytics.CUSTOMER_360_SUMMARY_SQL),
+    "fraud_transaction_match": (q.fraud_transaction_match, analytics.FRAUD_TRANSACTION_MATCH_SQL),
+    "kyc_expiring_soon": (q.kyc_expiring_soon, analytics.KYC_EXPIRING_SOON_SQL),
+    "overdue_loans_by_city": (q.overdue_loans_by_city, analytics.OVERDUE_LOANS_BY_CITY_SQL),
+    "monthly_transaction_pivot": (q.monthly_transaction_pivot, analytics.MONTHLY_TRANSACTION_PIVOT_SQL),
+    "loan_portfolio_rollup": (q.loan_portfolio_rollup, analytics.LOAN_PORTFOLIO_ROLLUP_SQL),
+    "top_fraud_customers": (q.top_fraud_customers, analytics.TOP_FRAUD_CUSTOMERS_SQL),
+    "transaction_velocity": (q.transaction_velocity, analytics.TRANSACTION_VELOCITY_SQL),
+    "login_failure_streaks": (q.login_failure_streaks, analytics.LOGIN_FAILURE_STREAKS_SQL),
+    "fraud_prior_session": (q.fraud_prior_session, analytics.FRAUD_PRIOR_SESSION_SQL),
+    "data_quality_report": (q.data_quality_report, quality.DATA_QUALITY_REPORT_SQL),
+    "duplicate_key_report": (q.duplicate_key_report, quality.DUPLICATE_KEY_REPORT_SQL),
+    "orphan_references": (q.orphan_references, quality.ORPHAN_REFERENCES_SQL),
+    "validate_landing_files": (q.validate_landing_files, quality.VALIDATE_LANDING_FILES_SQL),
+    "flatten_market_quotes": (q.flatten_market_quotes, market.FLATTEN_MARKET_QUOTES_SQL),
+    "latest_market_quotes": (q.latest_market_quotes, market.LATEST_MARKET_QUOTES_SQL),
 }
 
 # Reports whose row order is part of the result.
-ORDERED = {"logins_by_device", "peak_login_hours", "fraud_by_device", "fraud_by_ip"}
+ORDERED = {"logins_by_device", "peak_login_hours", "fraud_by_device", "fraud_by_ip", "top_fraud_customers"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

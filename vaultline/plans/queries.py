@@ -11,11 +11,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vaultline.functions.columns import strict_utc_timestamp
 from vaultline.functions.rules import DEFAULT_SNAPSHOT_DATE
-from vaultline.operators import enrich, marts, summaries
+from vaultline.operators import analytics, enrich, graph, marts, quality, sketches, summaries
+from vaultline.operators.cleaning import dedup_by_key
 from vaultline.operators.silver import silver_table
+from vaultline.sources import market
 from vaultline.sources.raw import read_raw
+from vaultline.sources.schemas import BANKING_TABLES, LANDING_TABLES
 
 AS_OF = DEFAULT_SNAPSHOT_DATE
 
@@ -196,3 +201,105 @@ def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
         gold_loans(spark, source_dir), gold_kyc(spark, source_dir),
         gold_sessions(spark, source_dir), gold_fraud(spark, source_dir),
     )
+
+
+# --- analytics ------------------------------------------------------------------
+
+def customer_360_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_360_summary(
+        gold_customers(spark, source_dir), gold_accounts(spark, source_dir), enrich_cards(spark, source_dir),
+        gold_loans(spark, source_dir), gold_kyc(spark, source_dir), gold_sessions(spark, source_dir),
+        gold_fraud(spark, source_dir),
+    )
+
+
+def fraud_transaction_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.fraud_transaction_match(silver_fraud(spark, source_dir), silver_transactions(spark, source_dir))
+
+
+def kyc_expiring_soon(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.kyc_expiring_soon(gold_kyc(spark, source_dir), gold_customers(spark, source_dir))
+
+
+def overdue_loans_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.overdue_loans_by_city(gold_loans(spark, source_dir), gold_customers(spark, source_dir))
+
+
+def monthly_transaction_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_transaction_pivot(enrich_transactions(spark, source_dir))
+
+
+def loan_portfolio_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.loan_portfolio_rollup(gold_loans(spark, source_dir))
+
+
+def top_fraud_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_fraud_customers(fraud_by_customer(spark, source_dir))
+
+
+def transaction_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.transaction_velocity(silver_transactions(spark, source_dir))
+
+
+def login_failure_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.login_failure_streaks(silver_sessions(spark, source_dir))
+
+
+def fraud_prior_session(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest login at or before each distinct fraud event (exact event time)."""
+    raw = dedup_by_key(read_raw(spark, source_dir, "fraud_events"), "event_id")
+    events = raw.select(
+        F.col("event_id").alias("Event_Id"), F.col("customer_id").alias("Customer_Id"),
+        strict_utc_timestamp("timestamp").alias("Event_Time"),
+    )
+    return analytics.prior_session(events, silver_sessions(spark, source_dir))
+
+
+# --- data quality -----------------------------------------------------------------
+
+def _raw_tables(spark: SparkSession, source_dir: str, tables=BANKING_TABLES) -> dict[str, DataFrame]:
+    return {t: read_raw(spark, source_dir, t) for t in tables}
+
+
+def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.data_quality_report(_raw_tables(spark, source_dir))
+
+
+def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_key_report(_raw_tables(spark, source_dir))
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_references(_raw_tables(spark, source_dir))
+
+
+def validate_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.validate_landing_files(_raw_tables(spark, source_dir, LANDING_TABLES))
+
+
+# --- market quotes ----------------------------------------------------------------
+
+def flatten_market_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.flatten_market_quotes(read_raw(spark, source_dir, "market_quotes"))
+
+
+def latest_market_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.latest_market_quotes(flatten_market_quotes(spark, source_dir))
+
+
+# --- sketches and graphs ----------------------------------------------------------
+
+def approx_distinct_devices_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_distinct_devices_per_customer(read_raw(spark, source_dir, "fraud_events"))
+
+
+def approx_daily_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_daily_active_customers(silver_sessions(spark, source_dir))
+
+
+def approx_fraud_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_fraud_score_quantiles(silver_fraud(spark, source_dir))
+
+
+def fraud_rings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graph.fraud_rings(read_raw(spark, source_dir, "fraud_events"))
