@@ -74,6 +74,14 @@ def lake_root(spark: SparkSession) -> str:
     return spark.conf.get(LAKE_ROOT_CONF, None) or os.path.join(warehouse_dir(spark), "vaultline_lake")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
 def fresh_folder(parent: str, prefix: str) -> str:
     """A new, never used folder name under ``parent`` (nothing is created)."""
     return os.path.join(parent, f"{prefix}-{uuid.uuid4().hex[:12]}")
