@@ -29,7 +29,8 @@ DATE_TEXT = {"kyc": ("issue_date", "expiry_date", "uploaded_date")}
 TIMESTAMP_TEXT = {"digital_logs": ("login_time", "logout_time")}
 
 
-def _silver_columns(table: str, rules: Rules) -> list[Column]:
+def silver_columns(table: str, rules: Rules = DEFAULT_RULES) -> list[Column]:
+    """The silver projection of a raw table: renamed, parsed and cleaned columns."""
     cols = []
     for raw, name in RENAMES[table].items():
         c = F.col(raw)
@@ -52,7 +53,7 @@ def _silver_columns(table: str, rules: Rules) -> list[Column]:
 
 def silver_table(raw: DataFrame, table: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Silver snapshot of one raw table: dedup on its key, then clean."""
-    return dedup_by_key(raw, RAW_KEYS[table]).select(*_silver_columns(table, rules))
+    return dedup_by_key(raw, RAW_KEYS[table]).select(*silver_columns(table, rules))
 
 
 def silver_customers(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
