@@ -9,15 +9,17 @@ columns each query needs and pushes its filters into the scan.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.columns import strict_utc_timestamp
 from vaultline.functions.rules import DEFAULT_SNAPSHOT_DATE
-from vaultline.operators import analytics, enrich, graph, marts, quality, sketches, summaries
+from vaultline.operators import analytics, enrich, graph, marts, models, quality, sketches, summaries
 from vaultline.operators.cleaning import dedup_by_key
 from vaultline.operators.silver import silver_table
+from vaultline.session import fresh_folder, lake_root
 from vaultline.sources import market
 from vaultline.sources.raw import read_raw
 from vaultline.sources.schemas import BANKING_TABLES, LANDING_TABLES
@@ -303,3 +305,27 @@ def approx_fraud_score_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def fraud_rings(spark: SparkSession, source_dir: str) -> DataFrame:
     return graph.fraud_rings(read_raw(spark, source_dir, "fraud_events"))
+
+
+# --- models -----------------------------------------------------------------------
+
+def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Behavioural segment of every customer (k-means on balances, card use,
+    loans, logins and fraud exposure) with the scaled features used."""
+    feats = models.customer_features(
+        gold_customers(spark, source_dir), gold_accounts(spark, source_dir), enrich_transactions(spark, source_dir),
+        enrich_cards(spark, source_dir), gold_loans(spark, source_dir), gold_sessions(spark, source_dir),
+        gold_fraud(spark, source_dir),
+    )
+    segments, _ = models.segment_customers(feats)
+    return segments
+
+
+def loan_default_model(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train on loans whose id ends in an even digit, save the model, and
+    score the loans whose id ends in an odd digit."""
+    rows = models.loan_features(silver_loans(spark, source_dir), silver_accounts(spark, source_dir), AS_OF)
+    model = models.train_default_model(rows.where(F.col("Split") == "train"))
+    target = model_dir or fresh_folder(os.path.join(lake_root(spark), "models"), "loan-default")
+    model.write().save(target)
+    return models.score_defaults(model, rows.where(F.col("Split") == "score"))
