@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import duck
+from sqlcheck import duck
 from vaultline.operators import sketches
 from vaultline.plans import queries as q
 

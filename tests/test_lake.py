@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from sqlcheck import assert_same
 from vaultline.operators import summaries
 from vaultline.operators.silver import SILVER_KYC_SQL
 from vaultline.plans import incremental

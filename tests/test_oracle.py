@@ -3,7 +3,7 @@ the sf0.01 sample and on the odd sample (nulls, repeated rows, repeated keys).""
 
 import pytest
 
-from conftest import assert_same
+from sqlcheck import assert_same
 from vaultline.operators import analytics, enrich, marts, quality, silver, summaries
 from vaultline.plans import queries as q
 from vaultline.sources import market

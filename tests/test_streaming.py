@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from sqlcheck import assert_same
 from vaultline.operators import summaries
 from vaultline.operators.silver import SILVER_FRAUD_SQL
 from vaultline.sources.raw import read_raw
@@ -67,3 +67,24 @@ def test_alert_window_edges(spark, scratch):
                                      os.path.join(root, "c"))
     got = [(r["Customer_Id"], str(r["Window_Start"]), r["Failed_Logins"]) for r in out.collect()]
     assert got == [("C1", "2025-01-01 10:00:00", 3)]
+
+
+def test_high_risk_alert_windows(spark, scratch):
+    # made-up fraud events for the test: three high scores in one ten-minute
+    # window (one replayed), a fourth in the next window, low scores ignored
+    rows = [
+        ("E1", "C9", "T1", 100, "D1", "ip", 80, "2025-05-01 08:00:00", None),
+        ("E2", "C9", "T2", 200, "D1", "ip", 95, "2025-05-01 08:09:59", None),
+        ("E3", "C9", "T3", None, "D1", "ip", 81, "2025-05-01 08:05:00", None),
+        ("E3", "C9", "T3", None, "D1", "ip", 81, "2025-05-01 08:05:00", None),
+        ("E4", "C9", "T4", 400, "D1", "ip", 99, "2025-05-01 08:10:00", None),
+        ("E5", "C9", "T5", 500, "D1", "ip", 79, "2025-05-01 08:01:00", None),
+        ("E6", "C8", "T6", 600, "D2", "ip", None, "2025-05-01 08:01:00", None),
+    ]
+    root = os.path.join(scratch, f"risk-{uuid.uuid4().hex[:8]}")
+    spark.createDataFrame(rows, RAW_SCHEMAS["fraud_events"]).write.parquet(os.path.join(root, "feed", "a"))
+    out = fraud.high_risk_alerts(spark, os.path.join(root, "feed", "*"), os.path.join(root, "o"),
+                                 os.path.join(root, "c"))
+    got = [(r["Customer_Id"], str(r["Window_Start"]), str(r["Window_End"]), r["High_Risk_Events"], r["Total_Amount"])
+           for r in out.collect()]
+    assert got == [("C9", "2025-05-01 08:00:00", "2025-05-01 08:10:00", 3, 300)]

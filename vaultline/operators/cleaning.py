@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def dedup_by_key(df: DataFrame, keys: str | Iterable[str]) -> DataFrame:
+def dedup_by_key(df: DataFrame, keys: str | Iterable[str], rows_are_copies: bool = False) -> DataFrame:
     """Keep one whole row per key value; all-null keys form one group.
 
+    When rows sharing a key are known to be exact copies, Spark's
+    ``dropDuplicates`` is used: it keeps per column the first value, which is
+    then the whole row, and it lets the optimizer drop every column the query
+    does not read, down to the scan.  Otherwise:
+
     Among rows sharing a key the smallest by the remaining columns in schema
     order (nulls first) is kept, so the choice is repeatable.  It runs as an
     aggregate, not a window: map-side partial aggregation collapses repeats
@@ -18,6 +23,8 @@ def dedup_by_key(df: DataFrame, keys: str | Iterable[str]) -> DataFrame:
     reduced inside each map task instead of landing whole in one task.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    if rows_are_copies:
+        return df.dropDuplicates(keys)
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.select(*keys).distinct()

@@ -15,7 +15,7 @@ from vaultline.functions import duck_sql as q
 from vaultline.functions.columns import readable_label, strict_date, strict_utc_timestamp, title_case
 from vaultline.functions.rules import DEFAULT_RULES, Rules
 from vaultline.operators.cleaning import dedup_by_key, gender_from_first_name
-from vaultline.sources.schemas import RAW_KEYS, RAW_SCHEMAS, RENAMES
+from vaultline.sources.schemas import KEY_ROWS_ARE_COPIES, RAW_KEYS, RAW_SCHEMAS, RENAMES
 
 # Raw columns title-cased in silver, per raw table.
 TITLE_CASED = {
@@ -53,7 +53,8 @@ def silver_columns(table: str, rules: Rules = DEFAULT_RULES) -> list[Column]:
 
 def silver_table(raw: DataFrame, table: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Silver snapshot of one raw table: dedup on its key, then clean."""
-    return dedup_by_key(raw, RAW_KEYS[table]).select(*silver_columns(table, rules))
+    deduped = dedup_by_key(raw, RAW_KEYS[table], rows_are_copies=table in KEY_ROWS_ARE_COPIES)
+    return deduped.select(*silver_columns(table, rules))
 
 
 def silver_customers(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

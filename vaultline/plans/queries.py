@@ -249,7 +249,7 @@ def login_failure_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fraud_prior_session(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest login at or before each distinct fraud event (exact event time)."""
-    raw = dedup_by_key(read_raw(spark, source_dir, "fraud_events"), "event_id")
+    raw = dedup_by_key(read_raw(spark, source_dir, "fraud_events"), "event_id", rows_are_copies=True)
     events = raw.select(
         F.col("event_id").alias("Event_Id"), F.col("customer_id").alias("Customer_Id"),
         strict_utc_timestamp("timestamp").alias("Event_Time"),

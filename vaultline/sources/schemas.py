@@ -111,6 +111,10 @@ RAW_KEYS = {
     "fraud_events": "event_id",
 }
 
+# Tables whose rows sharing a key are exact copies (replays and re-sent rows),
+# so any row of a key is the whole row and deduplication may keep any.
+KEY_ROWS_ARE_COPIES = frozenset({"atm_pos", "loans", "fraud_events"})
+
 # Raw column -> silver column, in raw column order.
 RENAMES: dict[str, dict[str, str]] = {
     "customers": {
