@@ -2,7 +2,8 @@
 
 Every write of a table goes to a new, never reused folder; the write becomes
 visible only when a row describing it is appended to the lake's commit log
-(``<root>/_log``).  Readers resolve a table through the log (its newest
+(``<root>/_log``).  A job appends the rows of all its writes at once, so its
+tables become visible together or not at all.  Readers resolve a table through the log (its newest
 commit), and gold tables are also registered in the catalog, pointed at their
 newest folder.  So:
 
@@ -26,8 +27,11 @@ import datetime as dt
 import math
 import os
 import uuid
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,9 +61,15 @@ REPORT_SILVER = "table_name string, load_date date, rows_in bigint, rows_out big
 REPORT_GOLD = "table_name string, row_count bigint"
 
 
-def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
-    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+def in_parallel(fn, items, workers: int = 8) -> list:
+    """``fn`` over ``items`` as concurrent Spark jobs of one application,
+    results in item order.  Independent table writes share the cluster
+    instead of queueing behind each other's small stages."""
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))
 
 
 class Lake:
@@ -70,6 +80,8 @@ class Lake:
         self.root = root
         self.schema = schema
         self._entries: list | None = None
+        self._pending: list | None = None
+        self._lock = threading.Lock()
 
     @classmethod
     def for_session(cls, spark: SparkSession, schema: str = "gold") -> Lake:
@@ -99,6 +111,29 @@ class Lake:
                 and (load_date is None or r["load_date"] == load_date)]
         return sorted(rows, key=lambda r: r["version"], reverse=True)
 
+    def _next_version(self, layer: str, table: str) -> int:
+        pending = [r for r in self._pending or [] if r[0] == layer and r[1] == table]
+        return len(self._commits(layer, table)) + len(pending)
+
+    def _append(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._all().extend(Row(**dict(zip(LOG_SCHEMA.names, r))) for r in rows)
+
+    @contextmanager
+    def transaction(self):
+        """Commit every write made inside the block with one log append at
+        its end; if the block raises, none of them becomes visible."""
+        if self._pending is not None:
+            yield self
+            return
+        self._pending = []
+        try:
+            yield self
+            if self._pending:
+                self._append(self._pending)
+        finally:
+            self._pending = None
+
     def latest(self, layer: str, table: str, load_date: dt.date | None = None):
         """Newest commit of a table (for one load date when given), or None."""
         rows = self._commits(layer, table, load_date)
@@ -112,12 +147,14 @@ class Lake:
 
     def commit(self, layer: str, table: str, load_date: dt.date | None, operation: str,
                path: str, row_count: int) -> int:
-        version = len(self._commits(layer, table))
-        row = (layer, table, load_date, version, operation, path, int(row_count),
-               dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        entry = self.spark.createDataFrame([row], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._all().append(entry.collect()[0])
+        with self._lock:
+            version = self._next_version(layer, table)
+            row = (layer, table, load_date, version, operation, path, int(row_count),
+                   dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+            if self._pending is not None:
+                self._pending.append(row)
+            else:
+                self._append([row])
         return version
 
     # --- writes ----------------------------------------------------------------
@@ -132,19 +169,24 @@ class Lake:
 
     def write(self, df: DataFrame, layer: str, table: str, load_date: dt.date | None = None,
               fmt: str = "parquet", operation: str = "WRITE", max_records_per_file: int | None = None) -> tuple[str, int]:
-        """Write ``df`` as a new version of a table and commit it; returns (path, rows)."""
+        """Write ``df`` as a new version of a table and commit it; returns (path, rows).
+
+        Parquet row counts come from the written files' footers; text
+        versions are counted on ``df`` (a metadata-only count when it is a
+        plain columnar scan, as landed extracts are)."""
         path = self.new_folder(layer, table, load_date)
-        counted, obs = _counted(df)
         if fmt == "csv":
-            bronze.write_delimited(counted, path)
+            bronze.write_delimited(df, path)
+            rows = df.count()
         elif fmt == "json":
-            bronze.write_json_lines(counted, path)
+            bronze.write_json_lines(df, path)
+            rows = df.count()
         else:
-            w = counted.write.mode("errorifexists")
+            w = df.write.mode("errorifexists")
             if max_records_per_file:
                 w = w.option("maxRecordsPerFile", max_records_per_file)
             w.parquet(path)
-        rows = obs.get["rows"]
+            rows = self.spark.read.parquet(path).count()
         self.commit(layer, table, load_date, operation, path, rows)
         return path, rows
 
@@ -175,10 +217,11 @@ def _report(spark: SparkSession, rows: list, schema: str) -> DataFrame:
 def land_source_tables(spark: SparkSession, source_dir: str, lake: Lake,
                        load_date: dt.date = DEFAULT_SNAPSHOT_DATE, tables=DATABASE_TABLES) -> DataFrame:
     """Full extracts of the database tables into dated, fully quoted bronze text."""
-    out = []
-    for t in tables:
-        _, n = lake.write(read_raw(spark, source_dir, t), "bronze", t, load_date, fmt="csv")
-        out.append((t, load_date, n))
+    def land(t):
+        return t, load_date, lake.write(read_raw(spark, source_dir, t), "bronze", t, load_date, fmt="csv")[1]
+
+    with lake.transaction():
+        out = in_parallel(land, tables)
     return _report(spark, out, REPORT_LOAD)
 
 
@@ -186,11 +229,12 @@ def land_landing_files(spark: SparkSession, source_dir: str, lake: Lake,
                        load_date: dt.date = DEFAULT_SNAPSHOT_DATE) -> DataFrame:
     """Landing files copied unchanged into dated bronze folders: KYC and
     session logs as quoted text, the fraud feed as JSON Lines."""
-    out = []
-    for t in LANDING_TABLES:
+    def land(t):
         fmt = "json" if t == "fraud_events" else "csv"
-        _, n = lake.write(read_raw(spark, source_dir, t), "bronze", t, load_date, fmt=fmt)
-        out.append((t, load_date, n))
+        return t, load_date, lake.write(read_raw(spark, source_dir, t), "bronze", t, load_date, fmt=fmt)[1]
+
+    with lake.transaction():
+        out = in_parallel(land, LANDING_TABLES)
     return _report(spark, out, REPORT_LOAD)
 
 
@@ -220,12 +264,13 @@ def refresh_silver(spark: SparkSession, lake: Lake, load_date: dt.date = DEFAULT
     Reads the raw tables from ``source_dir`` when given, else that date's
     bronze folders.  Rows read and kept are counted during the one pass that
     writes each snapshot."""
-    out = []
-    for t in BANKING_TABLES:
+    def rebuild(t):
         raw = read_raw(spark, source_dir, t) if source_dir else read_bronze(lake, t, load_date)
-        raw, seen = _counted(raw)
         _, kept = lake.write(silver_table(raw, t), "silver", SILVER_NAMES[t], load_date)
-        out.append((SILVER_NAMES[t], load_date, seen.get["rows"], kept))
+        return SILVER_NAMES[t], load_date, raw.count(), kept
+
+    with lake.transaction():
+        out = in_parallel(rebuild, BANKING_TABLES)
     return _report(spark, out, REPORT_SILVER)
 
 
@@ -266,12 +311,16 @@ def publish_gold(spark: SparkSession, lake: Lake, load_date: dt.date = DEFAULT_S
                  as_of: dt.date = DEFAULT_SNAPSHOT_DATE, max_records_per_file: int | None = None) -> DataFrame:
     """Write the eight gold tables in full from the silver snapshot of
     ``load_date``, register or repoint ``<schema>.<name>``, log each write."""
-    out = []
-    for name, df in gold_frames(lake, load_date, as_of).items():
-        path, n = lake.write(df, "gold", name, load_date, max_records_per_file=max_records_per_file)
+    frames = gold_frames(lake, load_date, as_of)
+
+    def build(name):
+        return name, *lake.write(frames[name], "gold", name, load_date, max_records_per_file=max_records_per_file)
+
+    with lake.transaction():
+        written = in_parallel(build, frames)
+    for name, path, _ in written:
         lake.point_catalog(name, path)
-        out.append((name, n))
-    return _report(spark, out, REPORT_GOLD)
+    return _report(spark, [(name, n) for name, _, n in written], REPORT_GOLD)
 
 
 def register_gold_tables(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -309,9 +358,8 @@ def compact_table(spark: SparkSession, lake: Lake, table: str = "fraud",
     if target_files < files_before:
         df = df.coalesce(target_files)
     path = lake.new_folder("gold", table, current["load_date"])
-    counted, obs = _counted(df)
-    counted.write.mode("errorifexists").parquet(path)
-    rows_before = obs.get["rows"]
+    df.write.mode("errorifexists").parquet(path)
+    rows_before = spark.read.parquet(current["path"]).count()
     rows_after = spark.read.parquet(path).count()
     if rows_after != rows_before:
         raise RuntimeError(f"compaction of {table} changed row count {rows_before} -> {rows_after}")

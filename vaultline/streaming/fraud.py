@@ -9,8 +9,6 @@ it off the heap on large feeds).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,11 +78,6 @@ def high_risk_alerts(spark: SparkSession, feed_dir: str, out_dir: str, checkpoin
     return read_snapshot(spark, out_dir)
 
 
-def stream_paths(root: str, name: str) -> tuple[str, str]:
-    """(output folder, checkpoint folder) of a streaming job under ``root``."""
-    return os.path.join(root, name, "output"), os.path.join(root, name, "checkpoint")
-
-
 # DuckDB statements of the final results after the whole feed.
 
 FRAUD_TO_SILVER_SQL = SILVER_SQL["fraud_events"]
