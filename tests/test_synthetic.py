@@ -1,0 +1,61 @@
+"""Synthetic tables: sizes, value domains, and the same rows however the
+generation is partitioned."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from vaultline.operators.silver import silver_table
+from vaultline.sources import synthetic as S
+from vaultline.sources.schemas import RAW_SCHEMAS
+
+
+def test_sizes_and_schemas(spark):
+    n = 300
+    core = S.synth_core_banking(spark, n)
+    customers, accounts = S.split_core_banking(core)
+    frames = {
+        "customers": customers, "accounts": accounts, "atm_pos": S.synth_transactions(spark, n),
+        "credit_card": S.synth_cards(spark, n), "loans": S.synth_loans(spark, n), "kyc": S.synth_kyc(spark, n),
+        "digital_logs": S.synth_sessions(spark, n), "fraud_events": S.synth_fraud(spark, n),
+        "market_quotes": S.synth_market(spark, 3),
+    }
+    sizes = {"atm_pos": 2 * n, "digital_logs": 2 * n, "fraud_events": 3 * n, "market_quotes": 3}
+    for name, df in frames.items():
+        assert df.schema == RAW_SCHEMAS[name], name
+        assert df.count() == sizes.get(name, n), name
+
+
+def test_partitioning_does_not_change_rows(spark):
+    for fn in (S.synth_core_banking, S.synth_transactions, S.synth_fraud, S.synth_loans):
+        a, b = fn(spark, 500, seed=9, partitions=2), fn(spark, 500, seed=9, partitions=11)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert S.synth_cards(spark, 50, seed=1).exceptAll(S.synth_cards(spark, 50, seed=2)).count() > 0
+
+
+def test_value_domains(spark):
+    n = 2000
+    cards = S.synth_cards(spark, n).agg(
+        F.max(F.col("available_limit") - F.col("credit_limit")), F.max(F.col("outstanding_balance") - F.col("credit_limit")),
+        F.min("credit_limit"), F.max("credit_limit")).collect()[0]
+    assert cards[0] <= 0 and cards[1] <= 0 and 50000 <= cards[2] and cards[3] <= 500000
+    loans = S.synth_loans(spark, n)
+    bad_emi = loans.where(F.col("emi_amount") != F.round(F.col("loan_amount") * F.col("interest_rate") / 1200, 2))
+    assert bad_emi.count() == 0
+    risk = {r[0]: (r[1], r[2]) for r in loans.groupBy("risk_category").agg(
+        F.min("credit_score_at_approval"), F.max("credit_score_at_approval")).collect()}
+    assert risk["LOW"][0] >= 750 and risk["MEDIUM"] == (600, 749) or risk["MEDIUM"][0] >= 600
+    assert risk["HIGH"][1] < 600
+    core = S.synth_core_banking(spark, n)
+    states = {(r[0], r[1]) for r in core.select("city", "state").distinct().collect()}
+    assert states <= set(S.CITY_STATES)
+    dates = core.agg(F.min("dob"), F.max("dob")).collect()[0]
+    assert dates[0] >= dt.date(2015, 1, 1) and dates[1] <= dt.date(2025, 12, 31)
+    fraud = S.synth_fraud(spark, 100).select("transaction_id").collect()
+    assert fraud[-1][0] == "TXN299"
+
+
+def test_pipeline_runs_on_synthetic_tables(spark):
+    kyc = silver_table(S.synth_kyc(spark, 200), "kyc")
+    assert kyc.where(F.col("Issue_Date").isNull()).count() == 0
+    assert {r[0] for r in kyc.select("Document_Type").distinct().collect()} <= {"Aadhar", "Pan", "Passport"}
