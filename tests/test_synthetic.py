@@ -44,7 +44,8 @@ def test_value_domains(spark):
     assert bad_emi.count() == 0
     risk = {r[0]: (r[1], r[2]) for r in loans.groupBy("risk_category").agg(
         F.min("credit_score_at_approval"), F.max("credit_score_at_approval")).collect()}
-    assert risk["LOW"][0] >= 750 and risk["MEDIUM"] == (600, 749) or risk["MEDIUM"][0] >= 600
+    assert risk["LOW"][0] >= 750
+    assert 600 <= risk["MEDIUM"][0] and risk["MEDIUM"][1] <= 749
     assert risk["HIGH"][1] < 600
     core = S.synth_core_banking(spark, n)
     states = {(r[0], r[1]) for r in core.select("city", "state").distinct().collect()}
