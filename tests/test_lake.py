@@ -125,3 +125,24 @@ def test_customer_history_versions(spark):
         ("C3", None, dt.date(2026, 7, 9), None, True, 2),
         ("C4", "Surat", dt.date(2026, 7, 5), dt.date(2026, 7, 9), False, 1),
     ]
+
+
+def test_ingest_landing_reads_nested_folders(spark, sf_tiny, lake, scratch):
+    from vaultline.sources import bronze
+    raw = read_raw(spark, sf_tiny, "kyc")
+    folder = os.path.join(scratch, f"landing-{uuid.uuid4().hex[:8]}")
+    a, b = raw.randomSplit([1.0, 1.0], seed=1)
+    bronze.write_delimited(a, os.path.join(folder, "2026", "07"))
+    bronze.write_delimited(b, os.path.join(folder, "2026", "08", "late"))
+    rep = L.ingest_landing(spark, folder, lake, "kyc", D2).collect()[0]
+    assert rep["rows_written"] == raw.count()
+    back = L.read_bronze(lake, "kyc", D2)
+    assert _blank_to_null(back).exceptAll(_blank_to_null(raw)).count() == 0
+    assert bronze.scan_csv(spark, lake.latest_path("bronze", "kyc", D2)).count() == raw.count()
+
+
+def test_scan_gold_registers_from_the_log(spark, sf_tiny, lake):
+    L.refresh_silver(spark, lake, D2, source_dir=sf_tiny)
+    L.publish_gold(spark, lake, D2, D2)
+    fresh = L.Lake(spark, lake.root, schema=f"h{uuid.uuid4().hex[:6]}")
+    assert L.scan_gold(fresh, "kyc").count() == L.scan_gold(lake, "kyc").count()

@@ -246,6 +246,17 @@ def land_market_quotes(spark: SparkSession, source_dir: str, lake: Lake,
     return _report(spark, [("market", load_date, n)], REPORT_LOAD)
 
 
+def ingest_landing(spark: SparkSession, raw_folder: str, lake: Lake, table: str,
+                   load_date: dt.date = DEFAULT_SNAPSHOT_DATE) -> DataFrame:
+    """Copy every delimited file under ``raw_folder`` (nested folders
+    included, no partition discovery) into the table's dated bronze folder,
+    values unchanged; returns rows written."""
+    src = bronze.read_delimited(spark, raw_folder, RAW_SCHEMAS[table])
+    with lake.transaction():
+        _, n = lake.write(src, "bronze", table, load_date, fmt="csv")
+    return _report(spark, [(table, load_date, n)], REPORT_LOAD)
+
+
 def read_bronze(lake: Lake, table: str, load_date: dt.date) -> DataFrame:
     """A bronze table of one load date, read with its declared source schema."""
     path = lake.latest_path("bronze", table, load_date)
@@ -333,6 +344,15 @@ def register_gold_tables(spark: SparkSession, lake: Lake) -> DataFrame:
     return _report(spark, out, REPORT_GOLD)
 
 
+def scan_gold(lake: Lake, table: str) -> DataFrame:
+    """A gold table through the catalog, registering it from the log if the
+    session does not know it yet."""
+    name = lake.qualified(table)
+    if not lake.spark.catalog.tableExists(name):
+        lake.point_catalog(table, lake.latest_path("gold", table), create_only=True)
+    return lake.spark.table(name)
+
+
 def file_stats(spark: SparkSession, path: str) -> tuple[int, int]:
     """(data files, total bytes) of a Parquet folder, from file metadata."""
     r = (

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vaultline.sources.schemas import RAW_SCHEMAS
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -44,3 +46,18 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).option("mode", "FAILFAST").option("recursiveFileLookup", "true").json(path)
+
+
+def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Delimited text with a header; typed by ``schema`` when given, else
+    inferred (an extra pass, and identifiers lose leading zeros, so declared
+    schemas are preferred)."""
+    r = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("recursiveFileLookup", "true")
+    r = r.schema(schema) if schema is not None else r.option("inferSchema", "true")
+    return r.csv(path)
+
+
+def scan_fraud_events(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
+    """The fraud feed as landed: JSON Lines (``fmt='json'``) or delimited text."""
+    schema = RAW_SCHEMAS["fraud_events"]
+    return read_json_lines(spark, path, schema) if fmt == "json" else read_delimited(spark, path, schema)
