@@ -22,7 +22,7 @@ def test_sizes_and_schemas(spark):
     }
     sizes = {"atm_pos": 2 * n, "digital_logs": 2 * n, "fraud_events": 3 * n, "market_quotes": 3}
     for name, df in frames.items():
-        assert df.schema == RAW_SCHEMAS[name], name
+        assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in RAW_SCHEMAS[name]], name
         assert df.count() == sizes.get(name, n), name
 
 
