@@ -1,9 +1,13 @@
 """Approximate aggregates: mergeable sketches instead of exact distinct or sorts.
 
-HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna quantile
-summary (``percentile_approx``) keep a bounded buffer per group that is built
-on the map side and merged after the shuffle, so neither a hot group nor a
-large one ever needs all its values in one place.
+Distinct counts use the Apache DataSketches HLL sketch (``hll_sketch_agg``):
+a group with few values is kept as a compact list of 26-bit hash coupons,
+practically exact, and only a group with many values turns into a dense
+HLL array of ``2^lgK`` registers (relative error about ``1.04 / 2^(lgK/2)``).
+Quantiles use the Greenwald-Khanna summary (``percentile_approx``).  All keep
+a bounded buffer per group that is built on the map side and merged after the
+shuffle, so neither a hot group nor a large one ever needs all its values in
+one place, and small groups ship only a few bytes.
 """
 
 from __future__ import annotations
@@ -15,22 +19,25 @@ from vaultline.functions.time import utc_date
 from vaultline.operators.silver import SILVER_SQL
 
 
-def approx_distinct_devices_per_customer(fraud_raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null devices in each customer's fraud events."""
+def distinct_estimate(c: str, lg_k: int) -> F.Column:
+    """Estimated number of distinct non-null values of ``c`` in a group (0 if none)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("long")
+
+
+def approx_distinct_devices_per_customer(fraud_raw: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null devices in each customer's fraud events
+    (about 0.8% relative error once a customer has thousands of devices)."""
     return fraud_raw.where(F.col("customer_id").isNotNull()).groupBy(
         F.col("customer_id").alias("Customer_Id")
-    ).agg(F.approx_count_distinct("device_id", rsd).alias("Approx_Devices"))
-
+    ).agg(distinct_estimate("device_id", lg_k).alias("Approx_Devices"))
 
-def approx_daily_active_customers(sessions: DataFrame, rsd: float = 0.0025) -> DataFrame:
-    """Estimated distinct customers logging in per UTC calendar day.
 
-    There are few groups (one per day), so a fine sketch (2^18 registers,
-    about 200 KB per day) is affordable; it keeps register collisions rare
-    even for days with few customers, where the allowed error is one."""
+def approx_daily_active_customers(sessions: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct customers logging in per UTC calendar day (about
+    0.4% relative error on busy days, exact on quiet ones)."""
     s = sessions.where(F.col("Customer_Id").isNotNull() & F.col("Login_Time").isNotNull())
     return s.groupBy(utc_date("Login_Time").alias("Login_Date")).agg(
-        F.approx_count_distinct("Customer_Id", rsd).alias("Approx_Customers")
+        distinct_estimate("Customer_Id", lg_k).alias("Approx_Customers")
     )
 
 

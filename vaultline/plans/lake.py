@@ -29,6 +29,7 @@ import os
 import uuid
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -319,13 +320,20 @@ def gold_frames(lake: Lake, load_date: dt.date, as_of: dt.date) -> dict[str, Dat
 
 
 def publish_gold(spark: SparkSession, lake: Lake, load_date: dt.date = DEFAULT_SNAPSHOT_DATE,
-                 as_of: dt.date = DEFAULT_SNAPSHOT_DATE, max_records_per_file: int | None = None) -> DataFrame:
+                 as_of: dt.date = DEFAULT_SNAPSHOT_DATE,
+                 max_records_per_file: int | Mapping[str, int] | None = None) -> DataFrame:
     """Write the eight gold tables in full from the silver snapshot of
-    ``load_date``, register or repoint ``<schema>.<name>``, log each write."""
+    ``load_date``, register or repoint ``<schema>.<name>``, log each write.
+    ``max_records_per_file`` (one limit, or one per table) caps file sizes."""
     frames = gold_frames(lake, load_date, as_of)
 
+    def limit(name):
+        if isinstance(max_records_per_file, Mapping):
+            return max_records_per_file.get(name)
+        return max_records_per_file
+
     def build(name):
-        return name, *lake.write(frames[name], "gold", name, load_date, max_records_per_file=max_records_per_file)
+        return name, *lake.write(frames[name], "gold", name, load_date, max_records_per_file=limit(name))
 
     with lake.transaction():
         written = in_parallel(build, frames)

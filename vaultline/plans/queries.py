@@ -19,7 +19,7 @@ from vaultline.functions.rules import DEFAULT_SNAPSHOT_DATE
 from vaultline.operators import analytics, enrich, graph, marts, models, quality, sketches, summaries
 from vaultline.operators.cleaning import dedup_by_key
 from vaultline.operators.silver import silver_table
-from vaultline.session import fresh_folder, lake_root
+from vaultline.session import cut_lineage, fresh_folder, lake_root
 from vaultline.sources import market
 from vaultline.sources.raw import read_raw
 from vaultline.sources.schemas import BANKING_TABLES, LANDING_TABLES
@@ -317,14 +317,18 @@ def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
         enrich_cards(spark, source_dir), gold_loans(spark, source_dir), gold_sessions(spark, source_dir),
         gold_fraud(spark, source_dir),
     )
-    segments, _ = models.segment_customers(feats)
+    # the pipeline passes over the features several times (scaler, k-means
+    # iterations, assignment); materialise them once in the shared checkpoint folder
+    segments, _ = models.segment_customers(cut_lineage(feats))
     return segments
 
 
 def loan_default_model(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train on loans whose id ends in an even digit, save the model, and
     score the loans whose id ends in an odd digit."""
-    rows = models.loan_features(silver_loans(spark, source_dir), silver_accounts(spark, source_dir), AS_OF)
+    rows = cut_lineage(
+        models.loan_features(silver_loans(spark, source_dir), silver_accounts(spark, source_dir), AS_OF)
+    )
     model = models.train_default_model(rows.where(F.col("Split") == "train"))
     target = model_dir or fresh_folder(os.path.join(lake_root(spark), "models"), "loan-default")
     model.write().save(target)
