@@ -163,3 +163,29 @@ def test_daily_summary_null_groups(spark, keys):
     assert sum(r.Daily_Transaction_Count for r in out) == 4
     assert sum(r.Low_Balance_Alerts for r in out) == 4
     assert all(r.Failed_Transactions == 0 for r in out)
+
+
+def test_corrected_vocabularies(spark):
+    from vaultline.functions.rules import Rules
+    fixed = Rules.corrected()
+    t = spark.createDataFrame([("Success",), ("00",), ("Failed",), (None,)], "Response_Code string").withColumns(
+        {"Amount": F.lit(1), "Available_Balance": F.lit(5000), "Transaction_Time": F.lit("1:1"),
+         "Transaction_Date": F.lit(AS_OF)})
+    assert [r.Failed_Transaction_Flag for r in enrich.enrich_transactions(t).collect()] == [1, 0, 1, 0]
+    assert [r.Failed_Transaction_Flag for r in enrich.enrich_transactions(t, fixed).collect()] == [0, 0, 1, 0]
+    k = spark.createDataFrame([("Verified", "Yes", "Y"), ("Verified", "No", "Y")],
+                              "Verification_Status string, Address_Match string, Name_Match string").withColumns(
+        {"Expiry_Date": F.lit(dt.date(2030, 1, 1)), "Issue_Date": F.lit(dt.date(2020, 1, 1)),
+         "Document_Number": F.lit("1234")})
+    assert [r.KYC_Risk_Category for r in enrich.enrich_kyc(k, AS_OF).collect()] == ["High Risk", "High Risk"]
+    assert [r.KYC_Risk_Category for r in enrich.enrich_kyc(k, AS_OF, fixed).collect()] == ["Low Risk", "High Risk"]
+    s = spark.createDataFrame([("Success", "None", "Web"), ("Success", None, "Web")],
+                              "Status string, Failure_Reason string, Device_Type string").withColumns(
+        {"Browser": F.lit("Chrome"), "Login_Time": F.lit(None).cast("timestamp"),
+         "Logout_Time": F.lit(None).cast("timestamp")})
+    plain = enrich.enrich_sessions(s).collect()
+    assert [(r.Suspicious_Login_Flag, r.Device_Category) for r in plain] == [("Yes", "Other"), ("No", "Other")]
+    fixed_rows = enrich.enrich_sessions(s, fixed).collect()
+    assert [(r.Suspicious_Login_Flag, r.Failure_Category, r.Device_Category) for r in fixed_rows] == [
+        ("No", "No Failure", "Desktop"), ("No", "No Failure", "Desktop")]
+    assert fixed_rows[0].Failure_Reason == "None"

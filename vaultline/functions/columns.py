@@ -63,11 +63,11 @@ def hour_of_time_text(c: str | Column) -> Column:
     s = F.regexp_extract(c, TIME_OF_DAY_PATTERN, 4)
     ok = (
         c.rlike(TIME_OF_DAY_PATTERN)
-        & (h.cast("int") <= 23)
-        & (m.cast("int") <= 59)
-        & ((s == "") | (s.cast("int") <= 59))
+        & (h.try_cast("int") <= 23)
+        & (m.try_cast("int") <= 59)
+        & F.coalesce(s.try_cast("int") <= 59, s == "")
     )
-    return F.when(ok, h.cast("int"))
+    return F.when(ok, h.try_cast("int"))
 
 
 def years_since(start: str | Column, as_of: dt.date) -> Column:

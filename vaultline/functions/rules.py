@@ -10,7 +10,7 @@ quirks (for example a transaction counts as failed unless its code is exactly
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Snapshot date of the sample extracts; jobs take it as a parameter.
 DEFAULT_SNAPSHOT_DATE = dt.date(2026, 7, 2)
@@ -43,7 +43,7 @@ class Rules:
     female_names: tuple[str, ...] = FEMALE_FIRST_NAMES
     # transactions
     high_value_amount: int = 50000
-    success_code: str = "00"
+    success_codes: tuple[str, ...] = ("00",)
     low_balance: int = 1000
     # accounts
     low_income_max: int = 500000
@@ -60,15 +60,25 @@ class Rules:
     medium_emi: int = 20000
     # kyc
     expiring_days: int = 30
-    match_value: str = "Y"
+    match_values: tuple[str, ...] = ("Y",)
     verified_value: str = "Verified"
     # sessions
     supported_browsers: tuple[str, ...] = SUPPORTED_BROWSERS
     mobile_devices: tuple[str, ...] = MOBILE_DEVICES
+    desktop_devices: tuple[str, ...] = ("Desktop",)
+    no_failure_texts: tuple[str, ...] = ()
     # fraud
     high_risk_score: int = 80
     medium_risk_score: int = 50
-    extra: dict = field(default_factory=dict)
+
+    @classmethod
+    def corrected(cls) -> Rules:
+        """The rules with vocabularies matching the data as it is recorded:
+        'Success' is a successful transaction code, 'Yes' a KYC match, the
+        text 'None' means no failure, and 'Web' sessions count as desktop.
+        Thresholds are unchanged."""
+        return cls(success_codes=("00", "Success"), match_values=("Y", "Yes"),
+                   desktop_devices=("Desktop", "Web"), no_failure_texts=("None",))
 
 
 DEFAULT_RULES = Rules()

@@ -4,7 +4,9 @@ The operators here avoid the two things that break at scale: per-customer
 windows over raw rows (one busy customer would land whole in one task) and
 joins that emit every pair within a customer.  Instead they pre-aggregate to a
 bounded grain (customer x day, customer x hour), run windows over that small
-table, and join the result back on a unique key.
+table, and join the result back on a unique key; where raw rows must be
+ordered, the window is partitioned by customer and hour, so a customer's
+history is split over many tasks.
 """
 
 from __future__ import annotations
@@ -214,7 +216,7 @@ def login_failure_streaks(sessions: DataFrame, min_length: int = 3, bucket_secon
     )
 
 
-def prior_session(events: DataFrame, sessions: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+def prior_session(events: DataFrame, sessions: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """As-of join: for each event, the same customer's latest login at or before it.
 
     ``events`` has Event_Id, Customer_Id, Event_Time; ``sessions`` has

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vaultline.functions import duck_sql as q
 from vaultline.functions.columns import hour_of_time_text, mask_tail, pct, years_since
 from vaultline.functions.rules import DEFAULT_RULES, DEFAULT_SNAPSHOT_DATE, Rules
+from vaultline.functions.time import utc_hour
 from vaultline.operators.silver import SILVER_SQL
 
 AS_OF = DEFAULT_SNAPSHOT_DATE
@@ -60,7 +61,7 @@ def enrich_transactions(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     """High-value, failure and low-balance flags; hour, year and month."""
     return df.withColumns({
         "High_Value_Flag": F.when(F.col("Amount") > rules.high_value_amount, 1).otherwise(0),
-        "Failed_Transaction_Flag": F.when(F.col("Response_Code") != rules.success_code, 1).otherwise(0),
+        "Failed_Transaction_Flag": F.when(~F.col("Response_Code").isin(list(rules.success_codes)), 1).otherwise(0),
         "Low_Balance_Alert": F.when(F.col("Available_Balance") < rules.low_balance, 1).otherwise(0),
         "Transaction_Hour": hour_of_time_text("Transaction_Time"),
         "Year": F.year("Transaction_Date"),
@@ -103,7 +104,8 @@ def enrich_kyc(df: DataFrame, as_of: dt.date = AS_OF, rules: Rules = DEFAULT_RUL
     """Document age, expiry and validity, verification flags, KYC risk, masked number."""
     r = rules
     asof = F.lit(as_of)
-    vs, am, nm = F.col("Verification_Status"), F.col("Address_Match"), F.col("Name_Match")
+    vs = F.col("Verification_Status")
+    am, nm = F.col("Address_Match").isin(list(r.match_values)), F.col("Name_Match").isin(list(r.match_values))
     days = F.datediff(F.col("Expiry_Date"), asof)
     return df.withColumns({
         "Document_Age_Months": F.months_between(asof, F.col("Issue_Date")).cast("int"),
@@ -111,14 +113,11 @@ def enrich_kyc(df: DataFrame, as_of: dt.date = AS_OF, rules: Rules = DEFAULT_RUL
         "Days_To_Expiry": days,
         "KYC_Validity_Status": F.when(F.col("Expiry_Date") < asof, "Invalid")
         .when(days <= r.expiring_days, "Expiring Soon").otherwise("Valid"),
-        "Verified_Customer_Flag": F.when(
-            (vs == r.verified_value) & (am == r.match_value) & (nm == r.match_value), "Yes"
-        ).otherwise("No"),
-        "Address_Verification_Flag": F.when(am == r.match_value, "Matched").otherwise("Not Matched"),
-        "Name_Verification_Flag": F.when(nm == r.match_value, "Matched").otherwise("Not Matched"),
-        "KYC_Risk_Category": F.when(
-            (vs != r.verified_value) | (am != r.match_value) | (nm != r.match_value), "High Risk"
-        ).when(days <= r.expiring_days, "Medium Risk").otherwise("Low Risk"),
+        "Verified_Customer_Flag": F.when((vs == r.verified_value) & am & nm, "Yes").otherwise("No"),
+        "Address_Verification_Flag": F.when(am, "Matched").otherwise("Not Matched"),
+        "Name_Verification_Flag": F.when(nm, "Matched").otherwise("Not Matched"),
+        "KYC_Risk_Category": F.when((vs != r.verified_value) | ~am | ~nm, "High Risk")
+        .when(days <= r.expiring_days, "Medium Risk").otherwise("Low Risk"),
         "Masked_Document_Number": mask_tail("Document_Number", "XXXXXX", -4, 4),
     })
 
@@ -126,15 +125,17 @@ def enrich_kyc(df: DataFrame, as_of: dt.date = AS_OF, rules: Rules = DEFAULT_RUL
 def enrich_sessions(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Session length, login hour, success/failure flags, device, browser and failure classes."""
     status, reason = F.col("Status"), F.col("Failure_Reason")
+    if rules.no_failure_texts:
+        reason = F.when(~reason.isin(list(rules.no_failure_texts)), reason)
     return df.withColumns({
         "Session_Duration_Minutes": (F.unix_timestamp("Logout_Time") - F.unix_timestamp("Login_Time")) / 60,
-        "Login_Hour": F.hour("Login_Time"),
+        "Login_Hour": utc_hour("Login_Time"),
         "Login_Success_Flag": F.when(status == "Success", 1).otherwise(0),
         "Failed_Login_Flag": F.when(status == "Failed", 1).otherwise(0),
         # the text 'None' is a reason like any other, so such logins count as suspicious
         "Suspicious_Login_Flag": F.when((status == "Failed") | reason.isNotNull(), "Yes").otherwise("No"),
         "Device_Category": F.when(F.col("Device_Type").isin(list(rules.mobile_devices)), "Mobile Device")
-        .when(F.col("Device_Type") == "Desktop", "Desktop").otherwise("Other"),
+        .when(F.col("Device_Type").isin(list(rules.desktop_devices)), "Desktop").otherwise("Other"),
         "Browser_Category": F.when(F.col("Browser").isin(list(rules.supported_browsers)), "Supported Browser")
         .otherwise("Unknown Browser"),
         "Failure_Category": F.when(reason.isNull(), "No Failure").otherwise("Authentication Failure"),
