@@ -146,3 +146,33 @@ def test_scan_gold_registers_from_the_log(spark, sf_tiny, lake):
     L.publish_gold(spark, lake, D2, D2)
     fresh = L.Lake(spark, lake.root, schema=f"h{uuid.uuid4().hex[:6]}")
     assert L.scan_gold(fresh, "kyc").count() == L.scan_gold(lake, "kyc").count()
+
+
+def test_failed_job_commits_nothing(spark, sf_tiny, lake):
+    L.refresh_silver(spark, lake, D2, source_dir=sf_tiny)
+    before = lake.log().count()
+    good = read_raw(spark, sf_tiny, "customers")
+    bad = good.withColumn("customer_id", F.raise_error(F.lit("disk lost")))
+    with pytest.raises(Exception):
+        with lake.transaction():
+            lake.write(good, "bronze", "customers", D2, fmt="csv")
+            lake.write(bad, "bronze", "accounts", D2, fmt="csv")
+    assert lake.log().count() == before
+    assert lake.latest("bronze", "customers", D2) is None
+
+
+def test_daily_batch_resumes_after_failure(spark, sf_tiny, lake, scratch):
+    # a source folder missing the market documents makes the landing stage fail
+    broken = os.path.join(scratch, f"broken-{uuid.uuid4().hex[:8]}")
+    os.makedirs(broken)
+    for t in DATABASE_TABLES + LANDING_TABLES:
+        os.symlink(os.path.join(sf_tiny, f"{t}.parquet"), os.path.join(broken, f"{t}.parquet"))
+    with pytest.raises(Exception):
+        L.daily_batch_run(spark, broken, lake, D2, D2)
+    assert lake.latest("silver", "customers", D2) is None
+    first = L.daily_batch_run(spark, sf_tiny, lake, D2, D2).collect()
+    again = L.daily_batch_run(spark, sf_tiny, lake, D2, D2).collect()
+    clean = L.daily_batch_run(spark, sf_tiny, L.Lake(spark, lake.root + "-clean", lake.schema + "c"), D2, D2).collect()
+    assert first == again == clean
+    stages = {r["stage"] for r in first}
+    assert stages == {"bronze", "silver", "gold"} and len(first) == 9 + 8 + 8

@@ -4,6 +4,11 @@ The lake lives under ``spark.vaultline.lake.root`` (else the SQL warehouse
 folder), gold tables in catalog schema ``gold``; the load and snapshot dates
 default to the extracts' snapshot date.  Every job only adds committed
 versions, so running one again gives the same result.
+
+Besides the pipeline stages, the silver tables, the landing-file validation
+and the market flattening are offered here in the form that also saves
+their output to the lake (silver snapshot, quarantine table, bronze market
+folder) and returns it.
 """
 
 from __future__ import annotations
@@ -13,7 +18,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultline.functions.rules import DEFAULT_SNAPSHOT_DATE
+from vaultline.operators.silver import silver_table
 from vaultline.plans import lake as L
+from vaultline.sources import market
+from vaultline.sources.raw import read_raw
+from vaultline.sources.schemas import SILVER_NAMES
 
 LOAD_DATE = DEFAULT_SNAPSHOT_DATE
 
@@ -51,5 +60,54 @@ def daily_batch_run(spark: SparkSession, source_dir: str, load_date: dt.date = L
     return L.daily_batch_run(spark, source_dir, L.Lake.for_session(spark), load_date, load_date)
 
 
-def quarantine_landing_files(spark: SparkSession, source_dir: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
+def validate_landing_files(spark: SparkSession, source_dir: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
+    """Failing values of the landing files, saved as the quarantine table for the date."""
     return L.write_quarantine(spark, source_dir, L.Lake.for_session(spark), load_date)
+
+
+def flatten_market_quotes(spark: SparkSession, source_dir: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
+    """Market quotes flattened to rows and landed in the dated bronze market folder."""
+    L.land_market_quotes(spark, source_dir, L.Lake.for_session(spark), load_date)
+    return market.flatten_market_quotes(read_raw(spark, source_dir, "market_quotes"))
+
+
+def save_silver(spark: SparkSession, source_dir: str, table: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
+    """One silver table rebuilt from the raw table, saved as the snapshot for
+    ``load_date``; returns the saved snapshot."""
+    lake = L.Lake.for_session(spark)
+    with lake.transaction():
+        path, _ = lake.write(silver_table(read_raw(spark, source_dir, table), table), "silver",
+                             SILVER_NAMES[table], load_date)
+    return spark.read.parquet(path)
+
+
+def silver_customers(spark: SparkSession, source_dir: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
+    return save_silver(spark, source_dir, "customers", load_date)
+
+
+def silver_accounts(spark: SparkSession, source_dir: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
+    return save_silver(spark, source_dir, "accounts", load_date)
+
+
+def silver_transactions(spark: SparkSession, source_dir: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
+    return save_silver(spark, source_dir, "atm_pos", load_date)
+
+
+def silver_cards(spark: SparkSession, source_dir: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
+    return save_silver(spark, source_dir, "credit_card", load_date)
+
+
+def silver_loans(spark: SparkSession, source_dir: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
+    return save_silver(spark, source_dir, "loans", load_date)
+
+
+def silver_kyc(spark: SparkSession, source_dir: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
+    return save_silver(spark, source_dir, "kyc", load_date)
+
+
+def silver_sessions(spark: SparkSession, source_dir: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
+    return save_silver(spark, source_dir, "digital_logs", load_date)
+
+
+def silver_fraud(spark: SparkSession, source_dir: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
+    return save_silver(spark, source_dir, "fraud_events", load_date)
