@@ -40,7 +40,6 @@ def local_session(cores: int = 8, app: str = "vaultline", shuffle_partitions: in
         b = (
             b.config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
             .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-            .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
         )
     for k, v in (extra or {}).items():
         b = b.config(k, v)
