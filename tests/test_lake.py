@@ -176,3 +176,17 @@ def test_daily_batch_resumes_after_failure(spark, sf_tiny, lake, scratch):
     assert first == again == clean
     stages = {r["stage"] for r in first}
     assert stages == {"bronze", "silver", "gold"} and len(first) == 9 + 8 + 8
+
+
+def test_register_leaves_existing_tables_alone(spark, sf_tiny, lake):
+    L.refresh_silver(spark, lake, D2, source_dir=sf_tiny)
+    L.publish_gold(spark, lake, D2, D2)
+    first = lake.latest_path("gold", "kyc")
+    L.publish_gold(spark, lake, D2, D2)
+    fresh = L.Lake(spark, lake.root, schema=f"r{uuid.uuid4().hex[:6]}")
+    fresh.point_catalog("kyc", first)
+    rows = {r["table_name"]: r["row_count"] for r in L.register_gold_tables(spark, fresh).collect()}
+    again = {r["table_name"]: r["row_count"] for r in L.register_gold_tables(spark, fresh).collect()}
+    assert rows == again and len(rows) == 8
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {fresh.qualified('kyc')}").where("col_name = 'Location'").collect()
+    assert location[0]["data_type"].rstrip("/").endswith(os.path.basename(first))
