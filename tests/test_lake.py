@@ -190,3 +190,25 @@ def test_register_leaves_existing_tables_alone(spark, sf_tiny, lake):
     assert rows == again and len(rows) == 8
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {fresh.qualified('kyc')}").where("col_name = 'Location'").collect()
     assert location[0]["data_type"].rstrip("/").endswith(os.path.basename(first))
+
+
+def test_incremental_merge_touches_only_new_months(spark, sf_small, lake):
+    raw = read_raw(spark, sf_small, "atm_pos").where(F.col("transaction_date").isNotNull())
+    incremental.merge_daily_transactions(spark, lake, raw, D1)
+    before = incremental.current_parts(spark, lake)
+    # one made-up transaction in a month of its own, plus a replay of an old one
+    extra = spark.createDataFrame(
+        [("TXN-NEW-1", "CUST1", "POS_PURCHASE", 10, dt.date(2030, 1, 5), "1:1", None, None, None, None,
+          "X", "Y", "00", 5, "POS")], raw.schema).unionByName(raw.limit(1))
+    after_df = incremental.merge_daily_transactions(spark, lake, extra, D2)
+    after = incremental.current_parts(spark, lake)
+    assert set(after) == set(before) | {"2030-01"}
+    assert all(after[m] == before[m] for m in before)
+    # rows of a merge that never committed stay invisible
+    stray = after_df.limit(1).withColumns({"Amount_Sum": F.lit(1).cast("long"), "Amount_Count": F.lit(1).cast("long"),
+                                           incremental.MONTH: F.lit("2030-01"), incremental.MERGE: F.lit("v-unfinished")})
+    stray.write.mode("append").partitionBy(incremental.MONTH, incremental.MERGE).parquet(
+        os.path.join(lake.root, "state", incremental.STATE_TABLE, "summary"))
+    assert incremental.current_summary(spark, lake).count() == after_df.count()
+    assert after_df.where(F.col("Customer_Id") == "CUST1").where(F.col("Transaction_Date") == dt.date(2030, 1, 5)) \
+        .select("Daily_Transaction_Count").collect()[0][0] == 1

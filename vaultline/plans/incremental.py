@@ -5,7 +5,8 @@ daily transaction summary instead of rebuilding it.  The stored state keeps,
 besides the published columns, the count of non-null amounts (so averages can
 be merged) and the ids of the transactions each merge added, so a
 transaction is counted once across extracts and merging the same extract
-again changes nothing.
+again changes nothing.  Both are partitioned by transaction month, so a merge
+touches only the months its new transactions fall in.
 
 ``customer_change_history`` keeps a type-2 history of customer attributes:
 one row per customer version with its validity period.
@@ -14,6 +15,7 @@ one row per customer version with its validity period.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,9 +81,44 @@ def published_summary(state: DataFrame) -> DataFrame:
     ).select(*PUBLISHED)
 
 
-def _merged_ids(lake: Lake) -> DataFrame | None:
-    paths = [f"{r['path']}/ids" for r in lake._commits("state", STATE_TABLE)]
-    return lake.spark.read.parquet(*paths) if paths else None
+MONTH = "Txn_Month"
+MERGE = "Merge_Id"
+
+
+def _month(c: str) -> F.Column:
+    return F.date_format(F.col(c), "yyyy-MM")
+
+
+def _month_is(m: str | None) -> F.Column:
+    return F.col(MONTH).isNull() if m is None else F.col(MONTH) == m
+
+
+def _in_months(months) -> F.Column:
+    return reduce(lambda a, b: a | b, [_month_is(m) for m in months], F.lit(False))
+
+
+def _state_root(lake: Lake) -> str:
+    return os.path.join(lake.root, "state", STATE_TABLE)
+
+
+def current_parts(spark: SparkSession, lake: Lake) -> dict:
+    """Month -> id of the merge holding that month's current summary rows."""
+    state = lake.latest("state", STATE_TABLE)
+    if state is None:
+        return {}
+    return {r["month"]: r["merge_id"] for r in spark.read.parquet(f"{state['path']}/_parts").collect()}
+
+
+def _summary_rows(spark: SparkSession, lake: Lake, parts: dict) -> DataFrame:
+    """Summary rows of the given (month -> merge id) partitions only."""
+    keep = reduce(lambda a, b: a | b, [_month_is(m) & (F.col(MERGE) == t) for m, t in parts.items()])
+    return spark.read.parquet(f"{_state_root(lake)}/summary").where(keep).drop(MONTH, MERGE)
+
+
+def current_summary(spark: SparkSession, lake: Lake) -> DataFrame | None:
+    """The whole mergeable state: every month's newest rows."""
+    parts = current_parts(spark, lake)
+    return _summary_rows(spark, lake, parts) if parts else None
 
 
 def merge_daily_transactions(spark: SparkSession, lake: Lake, extract: DataFrame,
@@ -90,26 +127,51 @@ def merge_daily_transactions(spark: SparkSession, lake: Lake, extract: DataFrame
     published summary after the merge.
 
     Only transactions whose id was never merged are added: the extract is
-    cleaned like silver, anti-joined with the merged-id set, summarised, and
-    combined with the stored state.  A group present in both ends with totals
-    over all its rows, a new group is inserted, others keep their values.
-
-    Each state version is one folder holding the merged summary and the ids
-    it added, committed by a single log row, so a merge is all or nothing."""
-    txn = enrich_transactions(silver_table(extract, "atm_pos"))
-    seen = _merged_ids(lake)
-    fresh = (txn if seen is None else txn.join(seen, "Transaction_Id", "left_anti")).cache()
-    state = lake.latest("state", STATE_TABLE)
-    if state is not None and fresh.isEmpty():
+    cleaned like silver and anti-joined with the ids already merged, then
+    summarised and combined with the stored state.  A group present in both
+    ends with totals over all its rows, a new group is inserted, others keep
+    their values.
+
+    State rows and merged ids live in two append-only datasets partitioned by
+    transaction month and merge id.  A merge reads, joins and rewrites only
+    the months its new transactions fall in (ids are looked up in those
+    months only, since a transaction's date never changes); other months stay
+    where they are.  The merge's month manifest (month -> merge id) is
+    committed by one log row, so a merge is all or nothing and partitions of
+    an unfinished merge are never read; merging the same extract again finds
+    nothing new and writes nothing."""
+    root = _state_root(lake)
+    txn = enrich_transactions(silver_table(extract, "atm_pos")).withColumn(MONTH, _month("Transaction_Date")).cache()
+    merges = [os.path.basename(v["path"]) for v in lake._commits("state", STATE_TABLE)]
+    parts = current_parts(spark, lake)
+    fresh = txn
+    if merges:
+        months_in_extract = [r[0] for r in txn.select(MONTH).distinct().collect()]
+        seen = spark.read.parquet(f"{root}/ids").where(_in_months(months_in_extract) & F.col(MERGE).isin(merges))
+        fresh = txn.join(seen.select("Transaction_Id"), "Transaction_Id", "left_anti")
+    fresh = fresh.cache()
+    months = [r[0] for r in fresh.select(MONTH).distinct().collect()]
+    if not months:
         fresh.unpersist()
-        return published_summary(spark.read.parquet(f"{state['path']}/summary"))
+        txn.unpersist()
+        if parts:
+            return published_summary(current_summary(spark, lake))
+        return published_summary(_partial_summary(fresh.limit(0)))
     delta = _partial_summary(fresh)
-    merged = delta if state is None else merge_summaries(spark.read.parquet(f"{state['path']}/summary"), delta)
+    touched = {m: parts[m] for m in months if m in parts}
+    merged = delta if not touched else merge_summaries(_summary_rows(spark, lake, touched), delta)
     folder = lake.new_folder("state", STATE_TABLE, load_date)
-    fresh.select("Transaction_Id").write.mode("errorifexists").parquet(f"{folder}/ids")
-    merged.write.mode("errorifexists").parquet(f"{folder}/summary")
+    merge_id = os.path.basename(folder)
+    fresh.select("Transaction_Id", MONTH).withColumn(MERGE, F.lit(merge_id)) \
+        .write.mode("append").partitionBy(MONTH, MERGE).parquet(f"{root}/ids")
+    merged.withColumn(MONTH, _month("Transaction_Date")).withColumn(MERGE, F.lit(merge_id)) \
+        .write.mode("append").partitionBy(MONTH, MERGE).parquet(f"{root}/summary")
     fresh.unpersist()
-    summary = spark.read.parquet(f"{folder}/summary")
+    txn.unpersist()
+    new_parts = {**parts, **{m: merge_id for m in months}}
+    spark.createDataFrame(sorted(new_parts.items(), key=lambda kv: (kv[0] is None, kv[0] or "")),
+                          "month string, merge_id string").coalesce(1).write.parquet(f"{folder}/_parts")
+    summary = _summary_rows(spark, lake, new_parts)
     lake.commit("state", STATE_TABLE, load_date, "MERGE", folder, summary.count())
     gold_path, _ = lake.write(published_summary(summary), "gold", GOLD_TABLE, load_date)
     lake.point_catalog(GOLD_TABLE, gold_path)
