@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions import duck_sql as q
+from vaultline.functions.rules import DEFAULT_SNAPSHOT_DATE
+from vaultline.functions.time import utc_date
 from vaultline.operators.enrich import ENRICHED_SQL
 from vaultline.operators.silver import SILVER_SQL
 from vaultline.operators.summaries import FRAUD_BY_CUSTOMER_SQL
@@ -369,3 +371,108 @@ SELECT e2.Event_Id, e2.Customer_Id, e2.Event_Time, m.Log_Id, m.Login_Time,
   date_diff('second', m.Login_Time, e2.Event_Time) AS Seconds_Since_Login
 FROM e2 LEFT JOIN m USING (Event_Id)
 """
+
+
+# --- risk and dormancy --------------------------------------------------------------
+
+KYC_RISK_ORDER = {"High Risk": 3, "Medium Risk": 2, "Low Risk": 1}
+
+
+def customer_risk_profile(customers: DataFrame, kyc: DataFrame, fraud: DataFrame, loans: DataFrame,
+                          cards: DataFrame, sessions: DataFrame) -> DataFrame:
+    """One row per customer with the risk signals of every product and a tier.
+
+    KYC_Risk is the worst KYC risk category of the customer's documents.
+    Risk_Tier is 'High' when KYC_Risk is 'High Risk', or there are three or
+    more high-risk fraud events, or an over-limit card together with an
+    overdue open loan; 'Medium' when any one of these signals (or a 'Medium
+    Risk' KYC) is present; 'Low' otherwise.  Each signal is aggregated per
+    customer before the one-to-one joins."""
+    rank = F.create_map(*[x for k, v in KYC_RISK_ORDER.items() for x in (F.lit(k), F.lit(v))])
+    names = F.create_map(*[x for k, v in KYC_RISK_ORDER.items() for x in (F.lit(v), F.lit(k))])
+
+    def per_customer(df, *aggs):
+        return df.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*aggs)
+
+    parts = [
+        per_customer(kyc, F.max(rank[F.col("KYC_Risk_Category")]).alias("_kyc_rank")),
+        per_customer(fraud, F.count_if(F.col("High_Risk_Fraud_Flag") == "Yes").alias("High_Risk_Fraud_Events"),
+                     F.max("Fraud_Score").alias("Max_Fraud_Score")),
+        per_customer(loans, F.count_if((F.col("Overdue_Flag") == "Yes")
+                                       & ~F.coalesce(F.col("Loan_Status") == "Closed", F.lit(False)))
+                     .alias("Overdue_Open_Loans")),
+        per_customer(cards, F.sum("Over_Limit_Flag").cast("long").alias("Over_Limit_Cards")),
+        per_customer(sessions, F.sum("Failed_Login_Flag").cast("long").alias("Failed_Logins")),
+    ]
+    out = customers.where(F.col(KEY).isNotNull()).select(KEY)
+    for p in parts:
+        out = out.join(p, KEY, "left")
+    out = out.fillna(0, subset=["High_Risk_Fraud_Events", "Overdue_Open_Loans", "Over_Limit_Cards", "Failed_Logins"])
+    kyc_risk = names[F.col("_kyc_rank")]
+    high = (kyc_risk == "High Risk") | (F.col("High_Risk_Fraud_Events") >= 3) | (
+        (F.col("Over_Limit_Cards") >= 1) & (F.col("Overdue_Open_Loans") >= 1))
+    medium = (kyc_risk == "Medium Risk") | (F.col("High_Risk_Fraud_Events") >= 1) | (
+        F.col("Over_Limit_Cards") >= 1) | (F.col("Overdue_Open_Loans") >= 1)
+    return out.select(
+        KEY, kyc_risk.alias("KYC_Risk"), "High_Risk_Fraud_Events", "Max_Fraud_Score", "Overdue_Open_Loans",
+        "Over_Limit_Cards", "Failed_Logins",
+        F.when(F.coalesce(high, F.lit(False)), "High").when(F.coalesce(medium, F.lit(False)), "Medium")
+        .otherwise("Low").alias("Risk_Tier"),
+    )
+
+
+def dormant_accounts(accounts: DataFrame, transactions: DataFrame, sessions: DataFrame,
+                     as_of, days: int = 90) -> DataFrame:
+    """Active accounts whose customer made no transaction and no login in the
+    ``days`` days up to ``as_of`` (inclusive), with the last activity dates."""
+    last_txn = transactions.where(F.col(KEY).isNotNull() & (F.col("Transaction_Date") <= F.lit(as_of))).groupBy(
+        KEY).agg(F.max("Transaction_Date").alias("Last_Transaction_Date"))
+    last_login = sessions.where(F.col(KEY).isNotNull()).withColumn("_d", utc_date("Login_Time")).where(
+        F.col("_d") <= F.lit(as_of)).groupBy(KEY).agg(F.max("_d").alias("Last_Login_Date"))
+    acc = accounts.where(F.col("Account_Status") == "Active").select(KEY, "Account_Number", "Account_Type")
+    j = acc.join(last_txn, KEY, "left").join(last_login, KEY, "left")
+    last = F.greatest("Last_Transaction_Date", "Last_Login_Date")
+    since = F.datediff(F.lit(as_of), last)
+    return j.where(last.isNull() | (since > days)).select(
+        "Account_Number", KEY, "Account_Type", "Last_Transaction_Date", "Last_Login_Date",
+        since.alias("Days_Since_Activity"),
+    )
+
+
+CUSTOMER_RISK_PROFILE_SQL = f"""
+WITH k AS (SELECT Customer_Id, max(CASE KYC_Risk_Category WHEN 'High Risk' THEN 3 WHEN 'Medium Risk' THEN 2
+             WHEN 'Low Risk' THEN 1 END) AS r FROM ({_E['kyc']}) WHERE Customer_Id IS NOT NULL GROUP BY 1),
+f AS (SELECT Customer_Id, count(*) FILTER (WHERE High_Risk_Fraud_Flag = 'Yes') AS h, max(Fraud_Score) AS m
+      FROM ({_E['fraud_events']}) WHERE Customer_Id IS NOT NULL GROUP BY 1),
+l AS (SELECT Customer_Id, count(*) FILTER (WHERE Overdue_Flag = 'Yes' AND NOT coalesce(Loan_Status = 'Closed', false)) AS o
+      FROM ({_E['loans']}) WHERE Customer_Id IS NOT NULL GROUP BY 1),
+c AS (SELECT Customer_Id, sum(Over_Limit_Flag)::bigint AS ol FROM ({_E['credit_card']})
+      WHERE Customer_Id IS NOT NULL GROUP BY 1),
+s AS (SELECT Customer_Id, sum(Failed_Login_Flag)::bigint AS fl FROM ({_E['digital_logs']})
+      WHERE Customer_Id IS NOT NULL GROUP BY 1),
+j AS (SELECT u.Customer_Id, CASE k.r WHEN 3 THEN 'High Risk' WHEN 2 THEN 'Medium Risk' WHEN 1 THEN 'Low Risk' END AS KYC_Risk,
+        coalesce(f.h, 0) AS High_Risk_Fraud_Events, f.m AS Max_Fraud_Score, coalesce(l.o, 0) AS Overdue_Open_Loans,
+        coalesce(c.ol, 0)::bigint AS Over_Limit_Cards, coalesce(s.fl, 0)::bigint AS Failed_Logins
+      FROM ({_E['customers']}) u LEFT JOIN k USING (Customer_Id) LEFT JOIN f USING (Customer_Id)
+        LEFT JOIN l USING (Customer_Id) LEFT JOIN c USING (Customer_Id) LEFT JOIN s USING (Customer_Id)
+      WHERE u.Customer_Id IS NOT NULL)
+SELECT *, CASE WHEN coalesce(KYC_Risk = 'High Risk' OR High_Risk_Fraud_Events >= 3
+                  OR (Over_Limit_Cards >= 1 AND Overdue_Open_Loans >= 1), false) THEN 'High'
+               WHEN coalesce(KYC_Risk = 'Medium Risk' OR High_Risk_Fraud_Events >= 1 OR Over_Limit_Cards >= 1
+                  OR Overdue_Open_Loans >= 1, false) THEN 'Medium' ELSE 'Low' END AS Risk_Tier
+FROM j
+"""
+
+DORMANT_ACCOUNTS_SQL = f"""
+WITH t AS (SELECT Customer_Id, max(Transaction_Date) AS Last_Transaction_Date FROM ({_S['atm_pos']})
+           WHERE Customer_Id IS NOT NULL AND Transaction_Date <= {q.date_lit(DEFAULT_SNAPSHOT_DATE)} GROUP BY 1),
+s AS (SELECT Customer_Id, max(Login_Time::date) AS Last_Login_Date FROM ({_S['digital_logs']})
+      WHERE Customer_Id IS NOT NULL AND Login_Time::date <= {q.date_lit(DEFAULT_SNAPSHOT_DATE)} GROUP BY 1),
+a AS (SELECT Account_Number, Customer_Id, Account_Type FROM ({_E['accounts']}) WHERE Account_Status = 'Active'),
+j AS (SELECT a.Account_Number, a.Customer_Id, a.Account_Type, t.Last_Transaction_Date, s.Last_Login_Date,
+        (greatest(t.Last_Transaction_Date, s.Last_Login_Date) IS NULL) AS never,
+        ({q.date_lit(DEFAULT_SNAPSHOT_DATE)} - greatest(t.Last_Transaction_Date, s.Last_Login_Date))::int AS d
+      FROM a LEFT JOIN t ON a.Customer_Id = t.Customer_Id LEFT JOIN s ON a.Customer_Id = s.Customer_Id)
+SELECT Account_Number, Customer_Id, Account_Type, Last_Transaction_Date, Last_Login_Date, d AS Days_Since_Activity
+FROM j WHERE never OR d > 90
+"""

@@ -200,11 +200,12 @@ class Lake:
         """Make ``<schema>.<table>`` serve the files at ``path``."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema}")
         name = self.qualified(table)
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
         if self.spark.catalog.tableExists(name):
             if not create_only:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         else:
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
         self.spark.catalog.refreshTable(name)
 
 

@@ -333,3 +333,21 @@ def loan_default_model(spark: SparkSession, source_dir: str, model_dir: str | No
     target = model_dir or fresh_folder(os.path.join(lake_root(spark), "models"), "loan-default")
     model.write().save(target)
     return models.score_defaults(model, rows.where(F.col("Split") == "score"))
+
+
+# --- risk and dormancy --------------------------------------------------------------
+
+def customer_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Risk signals of every product per customer, with a High/Medium/Low tier."""
+    return analytics.customer_risk_profile(
+        gold_customers(spark, source_dir), gold_kyc(spark, source_dir), gold_fraud(spark, source_dir),
+        gold_loans(spark, source_dir), enrich_cards(spark, source_dir), gold_sessions(spark, source_dir),
+    )
+
+
+def dormant_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active accounts without a transaction or login in the 90 days up to the snapshot date."""
+    return analytics.dormant_accounts(
+        gold_accounts(spark, source_dir), silver_transactions(spark, source_dir), silver_sessions(spark, source_dir),
+        AS_OF,
+    )
