@@ -212,3 +212,16 @@ def test_incremental_merge_touches_only_new_months(spark, sf_small, lake):
     assert incremental.current_summary(spark, lake).count() == after_df.count()
     assert after_df.where(F.col("Customer_Id") == "CUST1").where(F.col("Transaction_Date") == dt.date(2030, 1, 5)) \
         .select("Daily_Transaction_Count").collect()[0][0] == 1
+
+
+def test_log_consolidation_keeps_every_commit(spark, sf_tiny, lake):
+    L.land_source_tables(spark, sf_tiny, lake, D1)
+    L.land_landing_files(spark, sf_tiny, lake, D1)
+    before = sorted(tuple(r) for r in lake.log().collect())
+    assert lake.consolidate_log() == 1
+    fresh = L.Lake(spark, lake.root, lake.schema)
+    assert sorted(tuple(r) for r in fresh.log().collect()) == before
+    assert len([f for f in os.listdir(fresh.log_path) if f.endswith(".parquet")]) == 1
+    L.land_source_tables(spark, sf_tiny, fresh, D2, tables=("customers",))
+    assert fresh.log().count() == len(before) + 1
+    assert L.Lake(spark, lake.root, lake.schema).latest("bronze", "customers", D2) is not None

@@ -15,7 +15,9 @@ newest folder.  So:
   write cannot leave a half-written table behind;
 - the log doubles as the audit trail of gold writes and compactions, and it
   survives the session (the default catalog does not, so tables are
-  re-registered from the log).
+  re-registered from the log);
+- the log grows by one small file per job; ``consolidate_log`` folds it into
+  one file of a new generation, so readers never list years of commits.
 
 Layout: ``<root>/<layer>/<table>/[load_date=<d>/]v-<stamp>-<id>/`` with layers
 bronze, silver, gold, quarantine and market.
@@ -39,7 +41,7 @@ from pyspark.sql import types as T
 from vaultline.functions.rules import DEFAULT_SNAPSHOT_DATE
 from vaultline.operators import enrich, quality, summaries
 from vaultline.operators.silver import silver_table
-from vaultline.session import lake_root, path_exists
+from vaultline.session import lake_root, list_folders, path_exists
 from vaultline.sources import bronze, market
 from vaultline.sources.raw import read_raw
 from vaultline.sources.schemas import (
@@ -91,14 +93,34 @@ class Lake:
     # --- commit log ----------------------------------------------------------
 
     @property
-    def log_path(self) -> str:
+    def log_root(self) -> str:
         return os.path.join(self.root, "_log")
 
+    def _generation(self) -> int:
+        gens = [int(n.split("=", 1)[1]) for n in list_folders(self.spark, self.log_root) if n.startswith("gen=")]
+        return max(gens, default=0)
+
+    @property
+    def log_path(self) -> str:
+        """Folder of the current log generation; commits append files here."""
+        return os.path.join(self.log_root, f"gen={self._generation()}")
+
     def log(self) -> DataFrame:
         """The commit log as a DataFrame (empty when nothing was committed)."""
-        if not path_exists(self.spark, self.log_path):
+        path = self.log_path
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(path)
+
+    def consolidate_log(self) -> int:
+        """Copy the whole log into one file of a new generation, which readers
+        and later commits then use; older generations are left in place and
+        no longer read.  Returns the new generation number."""
+        nxt = self._generation() + 1
+        rows = self.log().collect()
+        target = os.path.join(self.log_root, f"gen={nxt}")
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(target)
+        return nxt
 
     def _all(self) -> list:
         # The log holds one small row per table write; it is read once per

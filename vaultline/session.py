@@ -81,6 +81,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders directly under ``path`` (empty if it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
 def fresh_folder(parent: str, prefix: str) -> str:
     """A new, never used folder name under ``parent`` (nothing is created)."""
     return os.path.join(parent, f"{prefix}-{uuid.uuid4().hex[:12]}")
