@@ -65,6 +65,7 @@ def card_portfolio(cards: DataFrame) -> DataFrame:
 
 
 def loans_by_type(loans: DataFrame) -> DataFrame:
+    """The loan book by loan type: loans, amount lent, outstanding, mean rate."""
     return loans.groupBy("Loan_Type").agg(
         F.count("Loan_Id").alias("Total_Loans"),
         F.sum("Loan_Amount").alias("Total_Loan_Amount"),
@@ -74,6 +75,7 @@ def loans_by_type(loans: DataFrame) -> DataFrame:
 
 
 def loans_by_customer(loans: DataFrame) -> DataFrame:
+    """Per customer: loans, amount lent, outstanding, mean approval score."""
     return loans.groupBy("Customer_Id").agg(
         F.count("Loan_Id").alias("Number_Of_Loans"),
         F.sum("Loan_Amount").alias("Total_Loan_Amount"),
@@ -88,10 +90,12 @@ def kyc_by_status(kyc: DataFrame) -> DataFrame:
 
 
 def kyc_by_document(kyc: DataFrame) -> DataFrame:
+    """Identity documents per document type."""
     return kyc.groupBy("Document_Type").agg(F.count("KYC_Id").alias("Total_Documents"))
 
 
 def kyc_by_risk(kyc: DataFrame) -> DataFrame:
+    """Rows with a customer per KYC risk category (not distinct customers)."""
     return kyc.groupBy("KYC_Risk_Category").agg(F.count("Customer_Id").alias("Customer_Count"))
 
 
@@ -110,6 +114,7 @@ def logins_by_customer(sessions: DataFrame) -> DataFrame:
 
 
 def logins_by_device(sessions: DataFrame) -> DataFrame:
+    """Session rows with a customer per device type, busiest first."""
     return (
         sessions.groupBy("Device_Type").agg(F.count("Customer_Id").alias("Total_Users"))
         .orderBy(F.desc("Total_Users"), F.asc_nulls_first("Device_Type"))
@@ -117,10 +122,12 @@ def logins_by_device(sessions: DataFrame) -> DataFrame:
 
 
 def logins_by_city(sessions: DataFrame) -> DataFrame:
+    """Sessions per city, city text as received."""
     return sessions.groupBy("City").agg(F.count("Session_Id").alias("Total_Logins"))
 
 
 def peak_login_hours(sessions: DataFrame) -> DataFrame:
+    """Sessions per login hour of day (UTC), busiest first."""
     return (
         sessions.groupBy("Login_Hour").agg(F.count("Session_Id").alias("Login_Count"))
         .orderBy(F.desc("Login_Count"), F.asc_nulls_first("Login_Hour"))
@@ -128,6 +135,7 @@ def peak_login_hours(sessions: DataFrame) -> DataFrame:
 
 
 def fraud_by_customer(fraud: DataFrame) -> DataFrame:
+    """Per customer: fraud events, amount, mean score and high-risk events."""
     return fraud.groupBy("Customer_Id").agg(
         F.count("Event_Id").alias("Total_Fraud_Events"),
         F.sum("Amount").alias("Total_Fraud_Amount"),
@@ -137,6 +145,7 @@ def fraud_by_customer(fraud: DataFrame) -> DataFrame:
 
 
 def fraud_by_device(fraud: DataFrame) -> DataFrame:
+    """Fraud events and amounts per device, most events first."""
     return (
         fraud.groupBy("Device_Id").agg(
             F.count("Event_Id").alias("Fraud_Count"),
@@ -147,6 +156,7 @@ def fraud_by_device(fraud: DataFrame) -> DataFrame:
 
 
 def fraud_by_ip(fraud: DataFrame) -> DataFrame:
+    """Fraud attempts and mean score per IP address, most attempts first."""
     return (
         fraud.groupBy("IP").agg(
             F.count("Event_Id").alias("Fraud_Attempts"),
@@ -157,6 +167,7 @@ def fraud_by_ip(fraud: DataFrame) -> DataFrame:
 
 
 def fraud_by_day(fraud: DataFrame) -> DataFrame:
+    """Per calendar day of the event: events, amount and mean score."""
     return fraud.groupBy("Date").agg(
         F.count("Event_Id").alias("Fraud_Events"),
         F.sum("Amount").alias("Fraud_Amount"),
