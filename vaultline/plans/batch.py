@@ -47,12 +47,12 @@ def publish_gold(spark: SparkSession, source_dir: str, load_date: dt.date = LOAD
 
 
 def register_gold_tables(spark: SparkSession, source_dir: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
-    """Register the session lake's gold tables, publishing them first if the
-    lake has none for the date."""
+    """Publish the gold folders from ``source_dir`` for the date, then make
+    sure schema gold and a catalog table over each folder exist (tables
+    already in the catalog are left as they are) and count rows through them."""
     lake = L.Lake.for_session(spark)
-    if any(lake.latest("gold", name) is None for name in L.GOLD_NAMES.values()):
-        L.refresh_silver(spark, lake, load_date, source_dir=source_dir)
-        L.publish_gold(spark, lake, load_date, load_date)
+    L.refresh_silver(spark, lake, load_date, source_dir=source_dir)
+    L.publish_gold(spark, lake, load_date, load_date)
     return L.register_gold_tables(spark, lake)
 
 
