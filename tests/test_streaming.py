@@ -98,3 +98,26 @@ def test_bounded_dedup_state_drops_prompt_replays(spark, sf_small, scratch):
     df = fraud.fraud_to_silver(spark, os.path.join(root, "feed", "*"), os.path.join(root, "out"),
                                os.path.join(root, "ckpt"), dedup_within="800 days")
     assert_same(df, sf_small, SILVER_FRAUD_SQL)
+
+
+def test_stop_mid_stream_then_resume(spark, odd_dir, scratch):
+    import time
+
+    from vaultline.streaming.feeds import read_feed
+
+    root = os.path.join(scratch, f"midstop-{uuid.uuid4().hex[:8]}")
+    raw = read_raw(spark, odd_dir, "fraud_events")
+    for i, part in enumerate(raw.randomSplit([1.0] * 5, seed=11)):
+        part.coalesce(1).write.parquet(os.path.join(root, "feed", f"chunk-{i}"))
+    feed, out, ckpt = os.path.join(root, "feed", "*"), os.path.join(root, "out"), os.path.join(root, "ckpt")
+    stream = fraud.silver_fraud_stream(read_feed(spark, feed, "fraud_events", max_files_per_trigger=1))
+    q = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+         .outputMode("append").trigger(processingTime="1 second").start())
+    deadline = time.time() + 120
+    while time.time() < deadline and not any(p.get("numInputRows", 0) > 0 for p in q.recentProgress):
+        time.sleep(0.2)
+    q.stop()
+    done_before = len(q.recentProgress)
+    assert done_before >= 1
+    df = fraud.fraud_to_silver(spark, feed, out, ckpt, max_files_per_trigger=2)
+    assert_same(df, odd_dir, SILVER_FRAUD_SQL)
