@@ -246,21 +246,14 @@ def prior_session(events: DataFrame, sessions: DataFrame, bucket_seconds: int =
     )
     same_bucket = both.withColumn("same", F.max("login").over(running)).where(F.col("kind") == 1)
 
-    last_per_bucket = lg.withColumn("bucket", bucket(F.col("t"))).groupBy(KEY, "bucket").agg(
-        F.max("login").alias("last")
-    )
-    keys = same_bucket.select(KEY, "bucket").distinct().withColumn(
-        "last", F.lit(None).cast("struct<Login_Time:timestamp,Log_Id:string>")
-    )
-    earlier = (
-        last_per_bucket.unionByName(keys)
-        .groupBy(KEY, "bucket").agg(F.max("last").alias("last"))
-        .select(
-            KEY, "bucket",
-            F.max("last").over(
-                Window.partitionBy(KEY).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ).alias("prev"),
-        )
+    # one row per customer and bucket seen in either input, with the bucket's
+    # last login (null for buckets holding only events), carried forward
+    per_bucket = both.groupBy(KEY, "bucket").agg(F.max("login").alias("last"))
+    earlier = per_bucket.select(
+        KEY, "bucket",
+        F.max("last").over(
+            Window.partitionBy(KEY).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("prev"),
     )
     j = same_bucket.join(earlier, [KEY, "bucket"], "left").withColumn("hit", F.coalesce("same", "prev"))
     return j.select(
