@@ -8,6 +8,7 @@ from vaultline.sources.jdbc import DISCOVERY_QUERIES, convert_types
 
 
 def test_convert_types_by_name(spark):
+    # made-up landed row for the test
     df = spark.createDataFrame([("A1", "12.5", "2025-01-02", "7", "x")],
                                "ACCOUNT_NO string, annual_income string, open_date string, score string, extra string")
     target = T.StructType([

@@ -108,6 +108,7 @@ def test_incremental_merge_equals_full_summary(spark, sf_small, lake):
 
 
 def test_customer_history_versions(spark):
+    # made-up customer extracts for the test
     schema = "Customer_Id string, City string, Phone string"
     e1 = spark.createDataFrame([("C1", "Pune", "1"), ("C2", "Delhi", "2"), ("C3", None, "3")], schema)
     e2 = spark.createDataFrame([("C1", "Pune", "1"), ("C2", "Noida", "2"), ("C4", "Surat", "4")], schema)

@@ -39,6 +39,7 @@ def test_strict_parsing(spark):
 
 
 def test_gender_from_first_name(spark):
+    # made-up customer names for the test
     rows = [("Aarav Shah", "F"), ("Priya Rao", "M"), ("Zed Roe", "U"), ("aarav shah", "M"), (" Aarav", "F"),
             (None, "F"), ("Kiara", None)]
     df = spark.createDataFrame(rows, "name string, gender string")
@@ -49,6 +50,7 @@ def test_gender_from_first_name(spark):
 
 
 def test_dedup_keeps_one_row_per_key(spark):
+    # made-up rows for the test: repeats, differing rows of one key, null keys
     rows = [("k1", 2, "b"), ("k1", 1, "z"), ("k1", 1, "z"), (None, 5, "x"), (None, 4, None), ("k2", None, "a")]
     df = spark.createDataFrame(rows, "k string, a int, b string")
     got = sorted(dedup_by_key(df, "k").collect(), key=lambda r: (r.k is None, r.k or ""))
