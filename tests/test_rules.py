@@ -191,3 +191,18 @@ def test_corrected_vocabularies(spark):
     assert [(r.Suspicious_Login_Flag, r.Failure_Category, r.Device_Category) for r in fixed_rows] == [
         ("No", "No Failure", "Desktop"), ("No", "No Failure", "Desktop")]
     assert fixed_rows[0].Failure_Reason == "None"
+
+
+def test_silver_without_repeatable_choice_keeps_whole_rows(spark):
+    from vaultline.operators.silver import silver_table
+    from vaultline.sources.schemas import RAW_SCHEMAS
+    # made-up customer rows for the test: one key with two differing rows
+    base = {f.name: None for f in RAW_SCHEMAS["customers"].fields}
+    rows = [dict(base, customer_id="C1", city="Pune", state="MH"), dict(base, customer_id="C1", city="Delhi", state="DL"),
+            dict(base, customer_id="C2", city="Noida", state="UP")]
+    raw = spark.createDataFrame([tuple(r.values()) for r in rows], RAW_SCHEMAS["customers"])
+    out = {(r.Customer_Id, r.City, r.State) for r in silver_table(raw, "customers", repeatable=False).collect()}
+    assert len(out) == 2 and ("C2", "Noida", "UP") in out
+    assert out & {("C1", "Pune", "MH"), ("C1", "Delhi", "DL")}
+    fixed = {(r.Customer_Id, r.City) for r in silver_table(raw, "customers").collect()}
+    assert fixed == {("C1", "Delhi"), ("C2", "Noida")}

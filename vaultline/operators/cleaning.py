@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 def dedup_by_key(df: DataFrame, keys: str | Iterable[str], rows_are_copies: bool = False) -> DataFrame:
     """Keep one whole row per key value; all-null keys form one group.
 
-    When rows sharing a key are known to be exact copies, Spark's
-    ``dropDuplicates`` is used: it keeps per column the first value, which is
-    then the whole row, and it lets the optimizer drop every column the query
-    does not read, down to the scan.  Otherwise:
+    With ``rows_are_copies`` (rows sharing a key are exact copies, or any one
+    of them will do) Spark's ``dropDuplicates`` is used: it keeps the first
+    row it meets per key, whole, and lets the optimizer drop every column the
+    query does not read, down to the scan.  Otherwise:
 
     Among rows sharing a key the smallest by the remaining columns in schema
     order (nulls first) is kept, so the choice is repeatable.  It runs as an

@@ -51,9 +51,16 @@ def silver_columns(table: str, rules: Rules = DEFAULT_RULES) -> list[Column]:
     return cols
 
 
-def silver_table(raw: DataFrame, table: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Silver snapshot of one raw table: dedup on its key, then clean."""
-    deduped = dedup_by_key(raw, RAW_KEYS[table], rows_are_copies=table in KEY_ROWS_ARE_COPIES)
+def silver_table(raw: DataFrame, table: str, rules: Rules = DEFAULT_RULES, repeatable: bool = True) -> DataFrame:
+    """Silver snapshot of one raw table: dedup on its key, then clean.
+
+    Where rows of one key differ, ``repeatable=True`` keeps the smallest whole
+    row, the same on every run, which needs every column of the table;
+    ``repeatable=False`` keeps any one whole row and lets a query read only
+    the columns it uses.  Tables whose same-key rows are copies always take
+    the cheaper path, since every choice is the same row."""
+    any_row = table in KEY_ROWS_ARE_COPIES or not repeatable
+    deduped = dedup_by_key(raw, RAW_KEYS[table], rows_are_copies=any_row)
     return deduped.select(*silver_columns(table, rules))
 
 
