@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,10 +17,11 @@ def dedup_by_key(df: DataFrame, keys: str | Iterable[str], rows_are_copies: bool
     query does not read, down to the scan.  Otherwise:
 
     Among rows sharing a key the smallest by the remaining columns in schema
-    order (nulls first) is kept, so the choice is repeatable.  It runs as an
-    aggregate, not a window: map-side partial aggregation collapses repeats
-    before the shuffle, so one very hot key (or a flood of null keys) is
-    reduced inside each map task instead of landing whole in one task.
+    order (nulls first) is kept, so the choice is repeatable.  It is written
+    as ``row_number() == 1`` over the key, which Spark plans with a partial
+    group limit before the shuffle: each map task keeps one row per key, so
+    one very hot key (or a flood of null keys) is cut down inside every map
+    task instead of landing whole in one task.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if rows_are_copies:
@@ -28,10 +29,8 @@ def dedup_by_key(df: DataFrame, keys: str | Iterable[str], rows_are_copies: bool
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.select(*keys).distinct()
-    picked = df.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_row"))
-    return picked.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in others]).select(
-        *df.columns
-    )
+    order = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in others])
+    return df.withColumn("_pick", F.row_number().over(order)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
