@@ -28,13 +28,22 @@ from vaultline.operators.summaries import CARD_PORTFOLIO_SQL, DAILY_TRANSACTIONS
 KEY = "Customer_Id"
 
 
-def left_join_chain(left: DataFrame, sides: Sequence[tuple[DataFrame, Mapping[str, str]]]) -> DataFrame:
+def left_join_chain(left: DataFrame, sides: Sequence[tuple[DataFrame, Mapping[str, str]]],
+                    join_order: Sequence[int] | None = None) -> DataFrame:
     """``left`` joined in turn with every side on Customer_Id, keeping all left
-    rows; each side's columns listed in its mapping are renamed first."""
+    rows; each side's columns listed in its mapping are renamed first.
+
+    Left outer joins on one key commute, so ``join_order`` (positions in
+    ``sides``) may join sides with one row per customer before the ones that
+    multiply rows; the columns are then put back in declared order."""
+    renamed = [side.withColumnsRenamed(dict(renames)) for side, renames in sides]
     out = left
-    for side, renames in sides:
-        out = out.join(side.withColumnsRenamed(dict(renames)), KEY, "left")
-    return out
+    for i in (join_order if join_order is not None else range(len(renamed))):
+        out = out.join(renamed[i], KEY, "left")
+    declared = [KEY] + [c for c in left.columns if c != KEY]
+    for side in renamed:
+        declared += [c for c in side.columns if c != KEY]
+    return out.select(*declared)
 
 
 def account_analytics(accounts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -44,7 +53,8 @@ def account_analytics(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 
 def transaction_analytics(customers: DataFrame, daily: DataFrame, cards: DataFrame) -> DataFrame:
     """Each gold customer with their daily transaction summaries and card portfolio."""
-    return left_join_chain(customers, [(daily, {"City": "Txn_City", "State": "Txn_State"}), (cards, {})])
+    return left_join_chain(customers, [(daily, {"City": "Txn_City", "State": "Txn_State"}), (cards, {})],
+                           join_order=[1, 0])
 
 
 def loan_analytics(loans: DataFrame, customers: DataFrame) -> DataFrame:
@@ -73,6 +83,8 @@ def customer_360(customers: DataFrame, accounts: DataFrame, daily: DataFrame, ca
     sessions x fraud events); ``customer_360_summary`` gives one row per
     customer instead.
     """
+    # card portfolio has one row per customer, loans and KYC about one, then
+    # accounts, daily summaries, sessions and fraud events multiply rows
     return left_join_chain(customers, [
         (accounts, {}),
         (daily, {"City": "Txn_City", "State": "Txn_State"}),
@@ -81,7 +93,7 @@ def customer_360(customers: DataFrame, accounts: DataFrame, daily: DataFrame, ca
         (kyc, {}),
         (sessions, {"Device_Type": "Session_Device_Type", "City": "Session_City"}),
         (fraud, {}),
-    ])
+    ], join_order=[2, 3, 4, 0, 1, 5, 6])
 
 
 # ---------------------------------------------------------------------------
