@@ -60,3 +60,10 @@ def test_pipeline_runs_on_synthetic_tables(spark):
     kyc = silver_table(S.synth_kyc(spark, 200), "kyc")
     assert kyc.where(F.col("Issue_Date").isNull()).count() == 0
     assert {r[0] for r in kyc.select("Document_Type").distinct().collect()} <= {"Aadhar", "Pan", "Passport"}
+
+
+def test_hot_customer_share(spark):
+    df = S.synth_fraud(spark, 1000, hot_share=1 / 3)
+    share = df.where(F.col("customer_id") == "CUST0").count() / df.count()
+    assert 0.30 < share < 0.37
+    assert S.synth_fraud(spark, 1000).where(F.col("customer_id") == "CUST0").count() < 20
