@@ -58,6 +58,7 @@ CASES = {
     "fraud_prior_session": (q.fraud_prior_session, analytics.FRAUD_PRIOR_SESSION_SQL),
     "customer_risk_profile": (q.customer_risk_profile, analytics.CUSTOMER_RISK_PROFILE_SQL),
     "dormant_accounts": (q.dormant_accounts, analytics.DORMANT_ACCOUNTS_SQL),
+    "merchant_spend_by_category": (q.merchant_spend_by_category, analytics.MERCHANT_SPEND_BY_CATEGORY_SQL),
     "data_quality_report": (q.data_quality_report, quality.DATA_QUALITY_REPORT_SQL),
     "duplicate_key_report": (q.duplicate_key_report, quality.DUPLICATE_KEY_REPORT_SQL),
     "orphan_references": (q.orphan_references, quality.ORPHAN_REFERENCES_SQL),

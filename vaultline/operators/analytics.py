@@ -469,3 +469,22 @@ j AS (SELECT a.Account_Number, a.Customer_Id, a.Account_Type, t.Last_Transaction
 SELECT Account_Number, Customer_Id, Account_Type, Last_Transaction_Date, Last_Login_Date, d AS Days_Since_Activity
 FROM j WHERE never OR d > 90
 """
+
+
+def merchant_spend_by_category(txn: DataFrame) -> DataFrame:
+    """Point-of-sale purchases per month and merchant category: purchases,
+    spend, mean ticket and failed purchases (a null category is its own group)."""
+    pos = txn.where(F.col("Transaction_Type") == "POS Purchase")
+    return pos.groupBy("Year", "Month", "Merchant_Category").agg(
+        F.count("Transaction_Id").alias("Purchases"),
+        F.sum("Amount").cast("long").alias("Spend"),
+        F.avg("Amount").alias("Average_Ticket"),
+        F.sum("Failed_Transaction_Flag").cast("long").alias("Failed_Purchases"),
+    )
+
+
+MERCHANT_SPEND_BY_CATEGORY_SQL = f"""
+SELECT Year, Month, Merchant_Category, count(Transaction_Id) AS Purchases, sum(Amount)::bigint AS Spend,
+  avg(Amount) AS Average_Ticket, sum(Failed_Transaction_Flag)::bigint AS Failed_Purchases
+FROM ({_E['atm_pos']}) WHERE Transaction_Type = 'POS Purchase' GROUP BY Year, Month, Merchant_Category
+"""

@@ -351,3 +351,8 @@ def dormant_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
         gold_accounts(spark, source_dir), silver_transactions(spark, source_dir), silver_sessions(spark, source_dir),
         AS_OF,
     )
+
+
+def merchant_spend_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly point-of-sale spend per merchant category."""
+    return analytics.merchant_spend_by_category(enrich_transactions(spark, source_dir))
