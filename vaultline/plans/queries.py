@@ -207,9 +207,15 @@ def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- analytics ------------------------------------------------------------------
 
+def customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ids of the customer table, one row each (the key column of
+    gold_customers, without cleaning every other column to get it)."""
+    return read_raw(spark, source_dir, "customers").select(F.col("customer_id").alias("Customer_Id")).distinct()
+
+
 def customer_360_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.customer_360_summary(
-        gold_customers(spark, source_dir), gold_accounts(spark, source_dir), enrich_cards(spark, source_dir),
+        customer_ids(spark, source_dir), gold_accounts(spark, source_dir), enrich_cards(spark, source_dir),
         gold_loans(spark, source_dir), gold_kyc(spark, source_dir), gold_sessions(spark, source_dir),
         gold_fraud(spark, source_dir),
     )
@@ -313,7 +319,7 @@ def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Behavioural segment of every customer (k-means on balances, card use,
     loans, logins and fraud exposure) with the scaled features used."""
     feats = models.customer_features(
-        gold_customers(spark, source_dir), gold_accounts(spark, source_dir), enrich_transactions(spark, source_dir),
+        customer_ids(spark, source_dir), gold_accounts(spark, source_dir), enrich_transactions(spark, source_dir),
         enrich_cards(spark, source_dir), gold_loans(spark, source_dir), gold_sessions(spark, source_dir),
         gold_fraud(spark, source_dir),
     )
@@ -340,7 +346,7 @@ def loan_default_model(spark: SparkSession, source_dir: str, model_dir: str | No
 def customer_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Risk signals of every product per customer, with a High/Medium/Low tier."""
     return analytics.customer_risk_profile(
-        gold_customers(spark, source_dir), gold_kyc(spark, source_dir), gold_fraud(spark, source_dir),
+        customer_ids(spark, source_dir), gold_kyc(spark, source_dir), gold_fraud(spark, source_dir),
         gold_loans(spark, source_dir), enrich_cards(spark, source_dir), gold_sessions(spark, source_dir),
     )
 
