@@ -368,10 +368,10 @@ def publish_gold(spark: SparkSession, lake: Lake, load_date: dt.date = DEFAULT_S
 def register_gold_tables(spark: SparkSession, lake: Lake) -> DataFrame:
     """Create schema and catalog tables over the newest gold folders where
     missing (existing tables are left alone) and count rows through the catalog."""
-    out = []
-    for name in GOLD_NAMES.values():
+    names = list(GOLD_NAMES.values())
+    for name in names:
         lake.point_catalog(name, lake.latest_path("gold", name), create_only=True)
-        out.append((name, spark.table(lake.qualified(name)).count()))
+    out = in_parallel(lambda name: (name, spark.table(lake.qualified(name)).count()), names)
     return _report(spark, out, REPORT_GOLD)
 
 
