@@ -47,3 +47,13 @@ def test_copy_keyed_scans_read_only_used_columns(spark, sf_tiny):
 def test_join_filters_reach_the_scan(spark, sf_tiny):
     plan = physical_plan(q.fraud_transaction_match(spark, sf_tiny))
     assert "PushedFilters: [IsNotNull(transaction_id)]" in plan
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_customer_ids_match_cleaned_customer_keys(spark, folder):
+    import os
+    source = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    ids = q.customer_ids(spark, source)
+    keys = q.gold_customers(spark, source).select("Customer_Id")
+    assert ids.count() == keys.count()
+    assert ids.exceptAll(keys).count() == 0 and keys.exceptAll(ids).count() == 0
