@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 from vaultline.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component label (smallest ``node`` id) for each node of a bipartite
-    graph given as distinct ``(node, via)`` pairs."""
+    graph given as distinct ``(node, via)`` pairs.
+
+    Labels only ever get smaller, so the rounds end by themselves."""
     labels = cut_lineage(edges.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         via_label = edges.join(labels, "node").groupBy("via").agg(F.min("label").alias("label"))
-        hop = edges.join(via_label, "via").groupBy("node").agg(F.min("label").alias("label"))
+        hop = cut_lineage(edges.join(via_label, "via").groupBy("node").agg(F.min("label").alias("label")))
         jumped = (
             hop.alias("a")
             .join(hop.alias("b"), F.col("a.label") == F.col("b.node"), "left")
@@ -39,13 +41,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                     F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
         )
         new = cut_lineage(jumped)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
+        changed = not new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).isEmpty()
         labels = new
-        if changed == 0:
-            break
-    return labels
+        if not changed:
+            return labels
 
 
 def fraud_rings(fraud_raw: DataFrame) -> DataFrame:
