@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import bpe, langid, licenses, mixing, pii, quality
+from vaultline.llm import bpe, langid, licenses, mixing, near_dup, pii, quality
 
 MIX_WEIGHTS = [3.0, 1.0, 2.0]
 
@@ -58,3 +58,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times the corpus."""
     mix = mixing.mix(table(spark, folder, "documents"), MIX_WEIGHTS)
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "repeats", "part")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near copies that each document belongs to, and whether it stays."""
+    return near_dup.near_duplicates(table(spark, folder, "documents"))
