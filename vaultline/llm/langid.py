@@ -167,15 +167,20 @@ def train(labelled: DataFrame, sample_docs: int = 4_000) -> LanguageModel:
     return LanguageModel(languages, counts, {s: [x for x, n in by.items() if n * 100 >= max(by.values())] for s, by in scripts.items()})
 
 
+def labelled(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with ``language``: (lang_pred, score) of ``text``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    label = F.udf(lambda text: shared.value.label(text), "lang_pred string, score double", useArrow=False)
+    return docs.withColumn("language", label("text"))
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``docs`` (``doc_id, text``).
 
     ``score`` is the share of letters in spans of the predicted language.  A
     null text or one without letters gets ``und`` and 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    label = F.udf(lambda text: shared.value.label(text), "lang_pred string, score double", useArrow=False)
-    return docs.select("doc_id", label("text").alias("r")).select("doc_id", "r.*")
+    return labelled(docs.select("doc_id", "text"), model).select("doc_id", "language.*")
 
 
 def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import bpe, langid, licenses, mixing, near_dup, pii, quality
+from vaultline.llm import bpe, langid, licenses, mixing, near_dup, neighbours, pii, quality, search
 
 MIX_WEIGHTS = [3.0, 1.0, 2.0]
 
@@ -63,3 +63,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near copies that each document belongs to, and whether it stays."""
     return near_dup.near_duplicates(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def related_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most related to every fiftieth one."""
+    docs = table(spark, folder, "documents")
+    return search.search(docs, docs.filter("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text"))
