@@ -128,7 +128,7 @@ def is_held_out(doc_id: Column, folds: int, fold: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds == fold
 
 
-def train(labelled: DataFrame, sample_docs: int = 4_000) -> LanguageModel:
+def train(labelled: DataFrame, sample_docs: int = 2_000) -> LanguageModel:
     """A model from ``labelled`` (``doc_id, text, lang``).
 
     At most about ``sample_docs`` texts are used, picked by a hash of their id.

@@ -95,7 +95,7 @@ def mix(docs: DataFrame, weights: list[float], budget_share: float = 1.5, max_ep
 def first_words(text: Column, n: Column) -> Column:
     """The text up to the end of its ``n``-th word."""
     ws, word = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
-    return F.regexp_extract(text, F.concat(F.lit(f"^(?:{ws}*+{word}++){{"), n.cast("string"), F.lit("}+")), 0)
+    return F.regexp_substr(text, F.concat(F.lit(f"^(?:{ws}*+{word}++){{"), n.cast("string"), F.lit("}+")))
 
 
 def mixed(docs: DataFrame, weights: list[float], budget_share: float = 1.5, max_epochs: float = 2.0, seed: int = 7) -> DataFrame:
