@@ -9,10 +9,11 @@ other three.  All pairs under that distance share a key; a pair of similarity
 
 Documents with the same set are one class, of which only the smallest id goes
 on.  Within the documents of a key, a finer sketch tells how similar two of
-them are.  Clearly similar ones are linked along a tree instead of in all
-pairs; pairs near the threshold are all kept unless the tree connects them
-already.  Every link is then confirmed on the full shingle sets.  A key with
-very many documents is compared in tiles of bounded size.
+them are.  In a first round, those that seem similar are linked along a tree
+instead of in all pairs.  A second round takes every possible pair that the
+confirmed links of the first have not connected.  Each link is confirmed on the
+full shingle sets.  A key with very many documents is compared in tiles of
+bounded size.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ from vaultline.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 VALUES, CHUNK, BINS = 32, 4, 512
-#: Sketch estimates deviate by about 0.02: links below the first are ruled out, above the second taken as certain to be confirmed.
-POSSIBLE, CLEAR = 0.67, 0.83
+SIMILAR = 0.75
+#: A sketch estimate this many standard deviations below the threshold rules a link out.
+DEVIATIONS = 4
+#: Up to this many ids (about 50 MB) are sent to all executors instead of moving every text.
+BROADCAST_IDS = 2_000_000
 #: Documents of one key that are compared in one tile, at most about twice as many.
 TILE = 1_000
 
@@ -111,77 +115,99 @@ def fingerprint(text: str | None):
     return len(hashes), hashlib.blake2b(hashes.tobytes(), digest_size=16).digest(), keys, signature.tobytes(), sketch.tobytes()
 
 
-def links_within(key: int, ids: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs of one key's documents to confirm: a tree over clearly similar ones, and all others that may be similar."""
-    filled, tree, possible = sketches > 0, np.arange(len(ids)), []
-    chosen = []
+def links_within(key: int, rows: pd.DataFrame, first_round: bool) -> Iterator[tuple[int, int]]:
+    """Pairs of one key's documents to confirm.
+
+    First round: a tree over those that seem similar.  Then: all that may be
+    similar and have different labels.
+    """
+    ids, sizes, labels = (rows[c].to_numpy() for c in ("doc_id", "n_shingles", "label"))
+    sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, BINS)
+    signatures = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, VALUES)
+    filled, tree = sketches > 0, labels.copy()
     for i in range(len(ids) - 1):
-        rest = slice(i + 1, None)
-        fits = np.flatnonzero(np.minimum(sizes[i], sizes[rest]) * 4 >= np.maximum(sizes[i], sizes[rest]) * 3) + i + 1
-        if not len(fits):
+        fits = (np.minimum(sizes[i], sizes[i + 1:]) * 4 >= np.maximum(sizes[i], sizes[i + 1:]) * 3) & (tree[i + 1:] != tree[i])
+        others = np.flatnonzero(fits) + i + 1
+        if not len(others):
             continue
-        same = ((sketches[fits] == sketches[i]) & filled[i]).sum(axis=1)
-        alike = same / (filled[fits] | filled[i]).sum(axis=1)
-        for j in fits[alike >= CLEAR]:
-            if tree[i] != tree[j]:
-                chosen.append((i, j))
-                tree[tree == tree[j]] = tree[i]
-        possible += [(i, j) for j in fits[(alike >= POSSIBLE) & (alike < CLEAR)]]
-    if possible:
-        a, b = np.array(possible).T
-        apart = tree[a] != tree[b]
-        a, b = a[apart], b[apart]
-        # of all keys that a pair shares, only the first one reports it
-        equal = (signatures[a] == signatures[b]).reshape(len(a), VALUES // CHUNK, CHUNK)
-        chunk = (equal.sum(axis=2) >= CHUNK - 1).argmax(axis=1)
-        differs = ~equal[np.arange(len(a)), chunk]
-        mine = chunk * CHUNK + differs.argmax(axis=1) == key >> 48
-        chosen += zip(a[mine], b[mine])
-    return [(ids[i], ids[j]) for i, j in chosen if ids[i] != ids[j]]
-
-
-def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bins = (filled[others] | filled[i]).sum(axis=1)
+        alike = ((sketches[others] == sketches[i]) & filled[i]).sum(axis=1) / bins
+        if first_round:
+            for j in others[alike >= SIMILAR]:
+                if tree[i] != tree[j]:
+                    yield ids[i], ids[j]
+                    tree[tree == tree[j]] = tree[i]
+        else:
+            # the bins are a sample of both sets' shingles, often a large part of them
+            part = np.minimum(bins * (1 + SIMILAR) / (sizes[i] + sizes[others]), 1)
+            spread = np.sqrt(SIMILAR * (1 - SIMILAR) / bins * (1 - part))
+            others = others[alike >= SIMILAR - DEVIATIONS * spread - 0.01]
+            # of all keys that a pair shares, only the first one reports it
+            equal = (signatures[others] == signatures[i]).reshape(len(others), VALUES // CHUNK, CHUNK)
+            chunk = (equal.sum(axis=2) >= CHUNK - 1).argmax(axis=1)
+            wrong = (~equal[np.arange(len(others)), chunk]).argmax(axis=1)
+            yield from ((ids[i], ids[j]) for j in others[chunk * CHUNK + wrong == key >> 48])
+
+
+def compare(first_round: bool):
     """Applies ``links_within`` to each run of equal (key, tile) in sorted rows."""
-    def links(rows: pd.DataFrame) -> list[tuple[int, int]]:
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
         keys, tiles = rows["key"].to_numpy(), rows["tile"].to_numpy()
         cuts = [0, *(np.flatnonzero((np.diff(keys) != 0) | (np.diff(tiles) != 0)) + 1), len(rows)]
-        ids, sizes = rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy()
-        signatures = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, VALUES)
-        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, BINS)
-        return [pair for a, b in zip(cuts, cuts[1:]) for pair in links_within(int(keys[a]), ids[a:b], sizes[a:b], signatures[a:b], sketches[a:b])]
-
-    held = None
-    for batch in batches:
-        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        last = (held["key"] == held["key"].iloc[-1]) & (held["tile"] == held["tile"].iloc[-1])
-        if not last.all():
-            yield pd.DataFrame(links(held[~last]), columns=["a", "b"], dtype="int64")
-            held = held[last].reset_index(drop=True)
-    if held is not None and len(held):
-        yield pd.DataFrame(links(held), columns=["a", "b"], dtype="int64")
-
-
-def candidate_links(prints: DataFrame) -> DataFrame:
-    """Pairs (a, b), a before b, of documents that may be similar, from one row per class."""
-    keyed = prints.select("doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").count().filter("count > 1")
-    members = keyed.join(shared, "key").join(prints.select("doc_id", "n_shingles", "signature", "sketch"), "doc_id")
+        found = [pair for a, b in zip(cuts, cuts[1:]) for pair in links_within(int(keys[a]), rows.iloc[a:b], first_round)]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            last = (held["key"] == held["key"].iloc[-1]) & (held["tile"] == held["tile"].iloc[-1])
+            if not last.all():
+                yield links(held[~last])
+                held = held[last].reset_index(drop=True)
+        if held is not None and len(held):
+            yield links(held)
+
+    return run
+
+
+def candidate_links(prints: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Pairs (a, b), a before b, of documents that may be similar, from one row per class.
+
+    ``labels`` (``doc_id, label``) tells which documents are connected already.
+    """
+    label = F.col("doc_id") if labels is None else F.coalesce("label", "doc_id")
+    prints = (prints if labels is None else prints.join(labels, "doc_id", "left")).withColumn("label", label)
+    keyed = prints.select("doc_id", "label", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("count"), F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
+    members = keyed.select("doc_id", "key").join(shared.select("key", "count"), "key").join(prints.select("doc_id", "label", "n_shingles", "signature", "sketch"), "doc_id")
     # n documents in k blocks: every pair of blocks is a tile, and a document goes to the k tiles of its block
     blocks = F.ceil(F.col("count") / TILE).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     tiles = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
-    tiled = members.withColumn("blocks", blocks).withColumn("tile", F.explode(tiles)).select("key", "tile", "doc_id", "n_shingles", "signature", "sketch")
-    return tiled.repartition("key", "tile").sortWithinPartitions("key", "tile", "doc_id").mapInPandas(compare, "a long, b long").distinct()
+    tiled = members.withColumn("blocks", blocks).withColumn("tile", F.explode(tiles)).select("key", "tile", "doc_id", "label", "n_shingles", "signature", "sketch")
+    return tiled.repartition("key", "tile").sortWithinPartitions("key", "tile", "doc_id").mapInPandas(compare(labels is None), "a long, b long").distinct()
 
 
 def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets have a similarity of at least 0.75."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    pairs = stored(pairs)
+    involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    if involved.count() <= BROADCAST_IDS:
+        involved = F.broadcast(involved)
     shingles = F.udf(lambda text: shingle_hashes(text).view(np.int64).tolist(), "array<long>", useArrow=False)
-    sets = stored(docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", shingles("text").alias("hashes")))
+    sets = stored(docs.join(involved, "doc_id", "left_semi").select("doc_id", shingles("text").alias("hashes")))
     a, b = (sets.select(F.col("doc_id").alias(x), F.col("hashes").alias(f"set_{x}")) for x in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(a, "a").join(b, "b").filter(both * 100 >= (F.size("set_a") + F.size("set_b") - both) * 75).select("a", "b")
+    return stored(pairs.join(a, "a").join(b, "b").filter(both * 100 >= (F.size("set_a") + F.size("set_b") - both) * 75).select("a", "b").distinct())
+
+
+def labelled(links: DataFrame) -> DataFrame:
+    """``doc_id, label``: the smallest id reachable from each linked document."""
+    # both ends of a link meet at its first document
+    ends = F.array(*[F.struct(F.col(end).alias("node"), F.col("a").alias("via")) for end in "ab"])
+    edges = stored(links.select(F.explode(ends).alias("e")).select("e.*").distinct())
+    return connected_components(edges).select(F.col("node").alias("doc_id"), "label")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -197,10 +223,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     prints = stored(docs.select("doc_id", F.udf(fingerprint, "n_shingles long, set_id binary, keys array<long>, signature binary, sketch binary", useArrow=False)("text").alias("f")).select("doc_id", "f.*"))
     classes = prints.filter("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     firsts = prints.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    links = stored(confirmed(docs, stored(candidate_links(firsts))))
-    # both ends of a link meet at its first document
-    edges = stored(links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("a").alias("via")), F.struct(F.col("b").alias("node"), F.col("a").alias("via")))).alias("e")).select("e.*").distinct())
-    labels = connected_components(edges).select(F.col("node").alias("first_id"), "label")
+    links = confirmed(docs, candidate_links(firsts))
+    links = links.unionByName(confirmed(docs, candidate_links(firsts, labelled(links))))
+    labels = labelled(links).withColumnRenamed("doc_id", "first_id")
     of_class = classes.join(labels, "first_id", "left").select("set_id", F.coalesce("label", "first_id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return prints.select("doc_id", "n_shingles", "set_id").join(of_class, "set_id", "left").select(
