@@ -25,6 +25,9 @@ def test_convert_types_refuses_booleans_as_numbers(spark):
     df = spark.createDataFrame([(True,)], "flag boolean")
     with pytest.raises(TypeError):
         convert_types(df, T.StructType([T.StructField("flag", T.IntegerType())]))
+    with pytest.raises(TypeError):
+        convert_types(spark.createDataFrame([(1,)], "flag int"), T.StructType([T.StructField("flag", T.BooleanType())]))
+    assert convert_types(df, T.StructType([T.StructField("flag", T.StringType())])).first()["flag"] == "true"
 
 
 def test_discovery_queries_name_the_schema():

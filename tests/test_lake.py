@@ -101,9 +101,9 @@ def test_incremental_merge_equals_full_summary(spark, sf_small, lake):
     incremental.merge_daily_transactions(spark, lake, early, D1)
     once = incremental.merge_daily_transactions(spark, lake, late, D2)
     assert_same(once, sf_small, summaries.DAILY_TRANSACTIONS_SQL)
-    versions = len(lake._commits("state", incremental.STATE_TABLE))
+    versions = lake.commits("state", incremental.STATE_TABLE).count()
     again = incremental.merge_daily_transactions(spark, lake, late, D2)
-    assert len(lake._commits("state", incremental.STATE_TABLE)) == versions
+    assert lake.commits("state", incremental.STATE_TABLE).count() == versions
     assert again.exceptAll(once).count() == 0 and once.exceptAll(again).count() == 0
 
 
@@ -215,14 +215,13 @@ def test_incremental_merge_touches_only_new_months(spark, sf_small, lake):
         .select("Daily_Transaction_Count").collect()[0][0] == 1
 
 
-def test_log_consolidation_keeps_every_commit(spark, sf_tiny, lake):
-    L.land_source_tables(spark, sf_tiny, lake, D1)
-    L.land_landing_files(spark, sf_tiny, lake, D1)
-    before = sorted(tuple(r) for r in lake.log().collect())
-    assert lake.consolidate_log() == 1
-    fresh = L.Lake(spark, lake.root, lake.schema)
-    assert sorted(tuple(r) for r in fresh.log().collect()) == before
-    assert len([f for f in os.listdir(fresh.log_path) if f.endswith(".parquet")]) == 1
-    L.land_source_tables(spark, sf_tiny, fresh, D2, tables=("customers",))
-    assert fresh.log().count() == len(before) + 1
-    assert L.Lake(spark, lake.root, lake.schema).latest("bronze", "customers", D2) is not None
+def test_jobs_commit_at_the_same_time(spark, lake):
+    """Several writers with lakes of their own on one root: no error, no lost commit, no repeated version."""
+    def write(i):
+        own = L.Lake(spark, lake.root, lake.schema)
+        for j in range(3):
+            own.write(spark.range(i + j), "silver", "shared", D1)
+
+    L.in_parallel(write, range(4))
+    versions = [r["version"] for r in lake.commits("silver", "shared").collect()]
+    assert versions == list(range(11, -1, -1))

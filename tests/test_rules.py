@@ -206,3 +206,10 @@ def test_silver_without_repeatable_choice_keeps_whole_rows(spark):
     assert out & {("C1", "Pune", "MH"), ("C1", "Delhi", "DL")}
     fixed = {(r.Customer_Id, r.City) for r in silver_table(raw, "customers").collect()}
     assert fixed == {("C1", "Delhi"), ("C2", "Noida")}
+
+
+def test_percentages_round_exact_halves_up(spark):
+    from vaultline.functions.columns import pct
+
+    rows = spark.createDataFrame([(30270, 120000), (5517, 20000), (15999, 20000), (-30270, 120000), (1, 0), (None, 5)], "part int, whole int")
+    assert [r[0] for r in rows.select(pct("part", "whole")).collect()] == [25.23, 27.59, 80.0, -25.23, None, None]

@@ -90,16 +90,6 @@ def test_high_risk_alert_windows(spark, scratch):
     assert got == [("C9", "2025-05-01 08:00:00", "2025-05-01 08:10:00", 3, 300)]
 
 
-def test_bounded_dedup_state_drops_prompt_replays(spark, sf_small, scratch):
-    # with a generous bound every replay in the sample arrives in time, so the
-    # result equals the exact deduplication
-    root = os.path.join(scratch, f"bounded-{uuid.uuid4().hex[:8]}")
-    read_raw(spark, sf_small, "fraud_events").repartition(2).write.parquet(os.path.join(root, "feed", "a"))
-    df = fraud.fraud_to_silver(spark, os.path.join(root, "feed", "*"), os.path.join(root, "out"),
-                               os.path.join(root, "ckpt"), dedup_within="800 days")
-    assert_same(df, sf_small, SILVER_FRAUD_SQL)
-
-
 def test_stop_mid_stream_then_resume(spark, odd_dir, scratch):
     import time
 

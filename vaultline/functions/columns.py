@@ -83,5 +83,8 @@ def mask_tail(c: str | Column, prefix: str, start: int, length: int) -> Column:
 
 
 def pct(part: str | Column, whole: str | Column) -> Column:
-    """part / whole * 100 rounded half up to 2 decimals; null when whole is 0."""
-    return F.round(F.try_divide(col_(part), col_(whole)) * 100, 2)
+    """part / whole * 100 for whole numbers, rounded half up to 2 decimals; null when whole is 0.
+
+    Exact halves such as 25.225 have no exact double, so the division is decimal."""
+    exact = [col_(c).cast("decimal(12,0)") for c in (part, whole)]
+    return F.round(F.try_divide(exact[0] * 100, exact[1]), 2).cast("double")

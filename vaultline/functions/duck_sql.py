@@ -29,6 +29,12 @@ def half_up(x: str, digits: int) -> str:
     return f"round(({x})::varchar::decimal(38,18), {digits})::double"
 
 
+def percentage(part: str, whole: str) -> str:
+    """part / whole * 100 in whole hundredths, halves away from zero; null when whole is 0."""
+    hundredths = f"(20000 * abs({part})::hugeint + abs({whole})) // (2 * abs({whole})::hugeint)"
+    return f"CASE WHEN {whole} <> 0 THEN sign({part}) * sign({whole}) * ({hundredths})::double / 100 END"
+
+
 def date_lit(d: dt.date) -> str:
     return f"DATE '{d.isoformat()}'"
 

@@ -206,12 +206,12 @@ _GOLD_EXTRA = {
         "month(Transaction_Date)::int AS Month",
     ],
     "credit_card": [
-        f"CASE WHEN Credit_Limit <> 0 THEN {q.half_up('Outstanding_Balance::double / Credit_Limit * 100', 2)} END "
+        f"{q.percentage('Outstanding_Balance', 'Credit_Limit')} "
         "AS Credit_Utilization_Pct",
     ],
     "loans": [
         f"round({q.months_between(_D, 'Disbursement_Date')}, 0) AS Loan_Age_Months",
-        f"CASE WHEN Loan_Amount <> 0 THEN {q.half_up('Outstanding_Amount::double / Loan_Amount * 100', 2)} END "
+        f"{q.percentage('Outstanding_Amount', 'Loan_Amount')} "
         "AS Outstanding_Percentage",
         "(Loan_Amount - Outstanding_Amount)::int AS Paid_amount",
     ],
@@ -260,7 +260,7 @@ _GOLD_SECOND = {
         "CASE WHEN Outstanding_Balance > Credit_Limit THEN 1 ELSE 0 END AS Over_Limit_Flag",
     ],
     "loans": [
-        f"CASE WHEN Loan_Amount <> 0 THEN {q.half_up('Paid_amount::double / Loan_Amount * 100', 2)} END "
+        f"{q.percentage('Paid_amount', 'Loan_Amount')} "
         "AS Loan_Completion_Percentage",
         "CASE WHEN Loan_Amount >= 1000000 THEN 'Yes' ELSE 'No' END AS High_Value_Loan_Flag",
         f"CASE WHEN Next_Due_Date < {_D} THEN 'Yes' ELSE 'No' END AS Overdue_Flag",

@@ -75,27 +75,6 @@ def fraud_analytics(fraud: DataFrame, sessions: DataFrame, daily: DataFrame) ->
     )
 
 
-def customer_360(customers: DataFrame, accounts: DataFrame, daily: DataFrame, cards: DataFrame,
-                 loans: DataFrame, kyc: DataFrame, sessions: DataFrame, fraud: DataFrame) -> DataFrame:
-    """The wide customer mart: every gold table and summary attached to each customer.
-
-    The output multiplies per customer (accounts x daily rows x loans x KYC x
-    sessions x fraud events); ``customer_360_summary`` gives one row per
-    customer instead.
-    """
-    # card portfolio has one row per customer, loans and KYC about one, then
-    # accounts, daily summaries, sessions and fraud events multiply rows
-    return left_join_chain(customers, [
-        (accounts, {}),
-        (daily, {"City": "Txn_City", "State": "Txn_State"}),
-        (cards, {}),
-        (loans, {"Credit_Score_Category": "Loan_Credit_Score_Category"}),
-        (kyc, {}),
-        (sessions, {"Device_Type": "Session_Device_Type", "City": "Session_City"}),
-        (fraud, {}),
-    ], join_order=[2, 3, 4, 0, 1, 5, 6])
-
-
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results over the raw tables.
 
@@ -120,12 +99,3 @@ FRAUD_ANALYTICS_SQL = _chain_sql(
     _E["fraud_events"],
     [(_E["digital_logs"], {}), (DAILY_TRANSACTIONS_SQL, {"City": "Txn_City", "Device_Type": "Txn_Device_Type"})],
 )
-CUSTOMER_360_SQL = _chain_sql(_E["customers"], [
-    (_E["accounts"], {}),
-    (DAILY_TRANSACTIONS_SQL, {"City": "Txn_City", "State": "Txn_State"}),
-    (CARD_PORTFOLIO_SQL, {}),
-    (_E["loans"], {"Credit_Score_Category": "Loan_Credit_Score_Category"}),
-    (_E["kyc"], {}),
-    (_E["digital_logs"], {"Device_Type": "Session_Device_Type", "City": "Session_City"}),
-    (_E["fraud_events"], {}),
-])

@@ -142,7 +142,7 @@ def merge_daily_transactions(spark: SparkSession, lake: Lake, extract: DataFrame
     nothing new and writes nothing."""
     root = _state_root(lake)
     txn = enrich_transactions(silver_table(extract, "atm_pos")).withColumn(MONTH, _month("Transaction_Date")).cache()
-    merges = [os.path.basename(v["path"]) for v in lake._commits("state", STATE_TABLE)]
+    merges = [os.path.basename(v["path"]) for v in lake.commits("state", STATE_TABLE).collect()]
     parts = current_parts(spark, lake)
     fresh = txn
     if merges:

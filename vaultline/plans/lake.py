@@ -1,9 +1,10 @@
 """The bronze / silver / gold lake: versioned folders, a commit log, a catalog.
 
 Every write of a table goes to a new, never reused folder; the write becomes
-visible only when a row describing it is appended to the lake's commit log
-(``<root>/_log``).  A job appends the rows of all its writes at once, so its
-tables become visible together or not at all.  Readers resolve a table through the log (its newest
+visible only when a row describing it is in the lake's commit log
+(``<root>/_log``).  A job writes the rows of all its writes at once, as one
+folder of its own, so its tables become visible together or not at all and
+jobs that commit at the same time never touch each other's files.  Readers resolve a table through the log (its newest
 commit), and gold tables are also registered in the catalog, pointed at their
 newest folder.  So:
 
@@ -15,9 +16,7 @@ newest folder.  So:
   write cannot leave a half-written table behind;
 - the log doubles as the audit trail of gold writes and compactions, and it
   survives the session (the default catalog does not, so tables are
-  re-registered from the log);
-- the log grows by one small file per job; ``consolidate_log`` folds it into
-  one file of a new generation, so readers never list years of commits.
+  re-registered from the log).
 
 Layout: ``<root>/<layer>/<table>/[load_date=<d>/]v-<stamp>-<id>/`` with layers
 bronze, silver, gold, quarantine and market.
@@ -34,14 +33,14 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultline.functions.rules import DEFAULT_SNAPSHOT_DATE
 from vaultline.operators import enrich, quality, summaries
 from vaultline.operators.silver import silver_table
-from vaultline.session import lake_root, list_folders, path_exists
+from vaultline.session import lake_root, path_exists
 from vaultline.sources import bronze, market
 from vaultline.sources.raw import read_raw
 from vaultline.sources.schemas import (
@@ -52,7 +51,6 @@ LOG_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()),
     T.StructField("table_name", T.StringType()),
     T.StructField("load_date", T.DateType()),
-    T.StructField("version", T.LongType()),
     T.StructField("operation", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("row_count", T.LongType()),
@@ -82,7 +80,6 @@ class Lake:
         self.spark = spark
         self.root = root
         self.schema = schema
-        self._entries: list | None = None
         self._pending: list | None = None
         self._lock = threading.Lock()
 
@@ -96,56 +93,30 @@ class Lake:
     def log_root(self) -> str:
         return os.path.join(self.root, "_log")
 
-    def _generation(self) -> int:
-        gens = [int(n.split("=", 1)[1]) for n in list_folders(self.spark, self.log_root) if n.startswith("gen=")]
-        return max(gens, default=0)
-
-    @property
-    def log_path(self) -> str:
-        """Folder of the current log generation; commits append files here."""
-        return os.path.join(self.log_root, f"gen={self._generation()}")
-
     def log(self) -> DataFrame:
-        """The commit log as a DataFrame (empty when nothing was committed)."""
-        path = self.log_path
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(path)
-
-    def consolidate_log(self) -> int:
-        """Copy the whole log into one file of a new generation, which readers
-        and later commits then use; older generations are left in place and
-        no longer read.  Returns the new generation number."""
-        nxt = self._generation() + 1
-        rows = self.log().collect()
-        target = os.path.join(self.log_root, f"gen={nxt}")
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(target)
-        return nxt
-
-    def _all(self) -> list:
-        # The log holds one small row per table write; it is read once per
-        # Lake object and kept current by ``commit``.
-        if self._entries is None:
-            self._entries = self.log().collect()
-        return self._entries
-
-    def _commits(self, layer: str, table: str, load_date: dt.date | None = None) -> list:
-        rows = [r for r in self._all() if r["layer"] == layer and r["table_name"] == table
-                and (load_date is None or r["load_date"] == load_date)]
-        return sorted(rows, key=lambda r: r["version"], reverse=True)
-
-    def _next_version(self, layer: str, table: str) -> int:
-        pending = [r for r in self._pending or [] if r[0] == layer and r[1] == table]
-        return len(self._commits(layer, table)) + len(pending)
+        """All commits; ``version`` numbers those of each table from 0, by time."""
+        if path_exists(self.spark, self.log_root):
+            rows = self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(self.log_root)
+        else:
+            rows = self.spark.createDataFrame([], LOG_SCHEMA)
+        order = Window.partitionBy("layer", "table_name").orderBy("committed_at", "path")
+        return rows.withColumn("version", (F.row_number().over(order) - 1).cast("long"))
+
+    def commits(self, layer: str, table: str, load_date: dt.date | None = None) -> DataFrame:
+        """Commits of one table (for one load date when given), newest first."""
+        rows = self.log().where((F.col("layer") == layer) & (F.col("table_name") == table))
+        if load_date is not None:
+            rows = rows.where(F.col("load_date") == F.lit(load_date))
+        return rows.orderBy(F.desc("version"))
 
     def _append(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._all().extend(Row(**dict(zip(LOG_SCHEMA.names, r))) for r in rows)
+        folder = os.path.join(self.log_root, f"commit-{uuid.uuid4().hex}")
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(folder)
 
     @contextmanager
     def transaction(self):
-        """Commit every write made inside the block with one log append at
-        its end; if the block raises, none of them becomes visible."""
+        """Commit every write made inside the block together at its end; if
+        the block raises, none of them becomes visible."""
         if self._pending is not None:
             yield self
             return
@@ -159,8 +130,7 @@ class Lake:
 
     def latest(self, layer: str, table: str, load_date: dt.date | None = None):
         """Newest commit of a table (for one load date when given), or None."""
-        rows = self._commits(layer, table, load_date)
-        return rows[0] if rows else None
+        return self.commits(layer, table, load_date).first()
 
     def latest_path(self, layer: str, table: str, load_date: dt.date | None = None) -> str:
         c = self.latest(layer, table, load_date)
@@ -169,16 +139,13 @@ class Lake:
         return c["path"]
 
     def commit(self, layer: str, table: str, load_date: dt.date | None, operation: str,
-               path: str, row_count: int) -> int:
+               path: str, row_count: int) -> None:
+        row = (layer, table, load_date, operation, path, int(row_count), dt.datetime.now(dt.timezone.utc))
         with self._lock:
-            version = self._next_version(layer, table)
-            row = (layer, table, load_date, version, operation, path, int(row_count),
-                   dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
             if self._pending is not None:
                 self._pending.append(row)
-            else:
-                self._append([row])
-        return version
+                return
+        self._append([row])
 
     # --- writes ----------------------------------------------------------------
 

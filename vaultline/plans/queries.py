@@ -196,15 +196,6 @@ def fraud_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.customer_360(
-        gold_customers(spark, source_dir), gold_accounts(spark, source_dir),
-        daily_transactions(spark, source_dir), card_portfolio(spark, source_dir),
-        gold_loans(spark, source_dir), gold_kyc(spark, source_dir),
-        gold_sessions(spark, source_dir), gold_fraud(spark, source_dir),
-    )
-
-
 # --- analytics ------------------------------------------------------------------
 
 def customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,10 +22,6 @@ from pyspark.sql import types as T
 
 # Catalog queries listing (SchemaName, TableName) of one schema's base tables.
 DISCOVERY_QUERIES = {
-    "sqlserver": (
-        "SELECT s.name AS SchemaName, t.name AS TableName FROM sys.tables t "
-        "INNER JOIN sys.schemas s ON t.schema_id = s.schema_id WHERE s.name = '{schema}'"
-    ),
     "derby": (
         "SELECT s.SCHEMANAME AS SchemaName, t.TABLENAME AS TableName FROM SYS.SYSTABLES t "
         "INNER JOIN SYS.SYSSCHEMAS s ON t.SCHEMAID = s.SCHEMAID "
@@ -76,17 +72,15 @@ def convert_types(df: DataFrame, target: T.StructType) -> DataFrame:
     Booleans are not numbers: a boolean column cast to a numeric target, or
     the reverse, is refused."""
     by_lower = {c.lower(): c for c in df.columns}
-    src_types = dict(df.dtypes)
     cols = []
     for f in target.fields:
         src = by_lower.get(f.name.lower())
         if src is None:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
             continue
-        is_bool_src = src_types[src] == "boolean"
-        is_bool_dst = isinstance(f.dataType, T.BooleanType)
-        if is_bool_src != is_bool_dst and (is_bool_src or isinstance(f.dataType, T.NumericType)):
-            raise TypeError(f"column {src}: cannot convert {src_types[src]} to {f.dataType.simpleString()}")
+        kinds = {type(df.schema[src].dataType), type(f.dataType)}
+        if T.BooleanType in kinds and any(issubclass(k, T.NumericType) for k in kinds):
+            raise TypeError(f"column {src}: cannot convert {df.schema[src].dataType.simpleString()} to {f.dataType.simpleString()}")
         cols.append(F.col(src).cast(f.dataType).alias(f.name))
     return df.select(*cols)
 

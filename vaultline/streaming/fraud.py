@@ -1,14 +1,10 @@
 """Streaming jobs over the fraud event feed.
 
 Replays of an event are exact copies, so every job drops repeated
-``event_id`` values with streaming deduplication.  By default no watermark is
-set: late events are never dropped, and the deduplication state keeps every
-id seen (keyed and spread across the shuffle partitions; a RocksDB state
-store keeps it off the heap on large feeds).  ``dedup_within`` (for example
-``"3 days"``) bounds that state instead with an event-time watermark: ids are
-forgotten once event time has moved that far past them, and events arriving
-more than that behind the newest event time are treated as late and dropped,
-so choose it above the feed's worst lateness.
+``event_id`` values with streaming deduplication.  No watermark is set, so late
+events are never dropped; the deduplication state keeps every id seen (keyed and
+spread across the shuffle partitions; a RocksDB state store keeps it off the
+heap on large feeds).
 """
 
 from __future__ import annotations
@@ -22,35 +18,29 @@ from vaultline.operators.summaries import FRAUD_BY_DAY_SQL
 from vaultline.streaming.feeds import read_feed, read_snapshot, run_available, snapshot_writer
 
 
-def distinct_events(raw: DataFrame, dedup_within: str | None = None) -> DataFrame:
+def distinct_events(raw: DataFrame) -> DataFrame:
     """The feed with replays of an event id dropped (see the module notes)."""
-    if dedup_within is None:
-        return raw.dropDuplicates(["event_id"])
-    timed = raw.withColumn("_event_time", strict_utc_timestamp("timestamp"))
-    return (timed.withWatermark("_event_time", dedup_within)
-            .dropDuplicatesWithinWatermark(["event_id"]).drop("_event_time"))
+    return raw.dropDuplicates(["event_id"])
 
 
-def silver_fraud_stream(raw: DataFrame, dedup_within: str | None = None) -> DataFrame:
+def silver_fraud_stream(raw: DataFrame) -> DataFrame:
     """Streaming form of the silver fraud table: one row per event id."""
-    return distinct_events(raw, dedup_within).select(*silver_columns("fraud_events"))
+    return distinct_events(raw).select(*silver_columns("fraud_events"))
 
 
 def fraud_to_silver(spark: SparkSession, feed_dir: str, table_dir: str, checkpoint: str,
-                    fmt: str = "parquet", max_files_per_trigger: int | None = None,
-                    dedup_within: str | None = None) -> DataFrame:
+                    fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest all files now in the feed folder into the silver fraud table and
     return the table.  The file sink commits each batch once; a rerun with the
     same checkpoint continues after the last committed batch."""
-    stream = silver_fraud_stream(read_feed(spark, feed_dir, "fraud_events", fmt, max_files_per_trigger),
-                                 dedup_within)
+    stream = silver_fraud_stream(read_feed(spark, feed_dir, "fraud_events", fmt, max_files_per_trigger))
     run_available(stream.writeStream.format("parquet").option("path", table_dir).outputMode("append"), checkpoint)
     return spark.read.parquet(table_dir)
 
 
-def fraud_by_day_stream(raw: DataFrame, dedup_within: str | None = None) -> DataFrame:
+def fraud_by_day_stream(raw: DataFrame) -> DataFrame:
     """Running per-day totals; a late event updates its own day."""
-    events = distinct_events(raw, dedup_within).select(
+    events = distinct_events(raw).select(
         F.when(strict_utc_timestamp("timestamp").isNotNull(), F.to_date(F.substring("timestamp", 1, 10))).alias("Date"),
         "event_id", "amount", "fraud_score",
     )
@@ -62,12 +52,10 @@ def fraud_by_day_stream(raw: DataFrame, dedup_within: str | None = None) -> Data
 
 
 def fraud_by_day(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str,
-                 fmt: str = "parquet", max_files_per_trigger: int | None = None,
-                 dedup_within: str | None = None) -> DataFrame:
+                 fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-day totals of all files now in the feed folder, kept as a committed
     snapshot that every micro-batch replaces."""
-    agg = fraud_by_day_stream(read_feed(spark, feed_dir, "fraud_events", fmt, max_files_per_trigger),
-                              dedup_within)
+    agg = fraud_by_day_stream(read_feed(spark, feed_dir, "fraud_events", fmt, max_files_per_trigger))
     run_available(agg.writeStream.outputMode("complete").foreachBatch(snapshot_writer(out_dir)), checkpoint)
     return read_snapshot(spark, out_dir)
 
