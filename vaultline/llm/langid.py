@@ -148,6 +148,8 @@ def train(labelled: DataFrame, sample_docs: int = 2_000) -> LanguageModel:
                 for text in texts:
                     for word in WORD.findall(text.lower()):
                         seen[word] = seen.get(word, 0) + 1
+                if not seen:
+                    continue
                 scripts: dict[str, int] = {}
                 for word, n in seen.items():
                     np.add.at(counted, slots(word), n)

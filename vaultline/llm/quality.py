@@ -94,4 +94,6 @@ def train(labelled: DataFrame, rounds: int = 8, seed: int = 11) -> QualityModel:
     scores = rows.select("label", model.raw(F.col("features")).alias("raw"))
     poor = scores.agg(F.avg(1 - F.col("label"))).first()[0]
     low, threshold, high = scores.agg(F.percentile_approx("raw", [0.1, float(poor), 0.9], 10_000)).first()[0]
-    return QualityModel(model.weights, threshold, max((high - low) / 8, 1e-6))
+    # halfway to the next score, so that the document at the quantile itself stays below
+    above = scores.filter(F.col("raw") > threshold).agg(F.min("raw")).first()[0]
+    return QualityModel(model.weights, threshold if above is None else (threshold + above) / 2, max((high - low) / 8, 1e-6))
