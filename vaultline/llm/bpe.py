@@ -31,7 +31,7 @@ CHUNK_BREAK = re.compile(r" (?=\S)")
 #: Above every id; two ids make one key.
 PAIR_BASE = 1 << 24
 #: Entries that a worker keeps of each memo; a full memo starts afresh.
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 700_000
 
 
 def merge_bytes(piece: str, ranks: dict[str, int]) -> list[str]:

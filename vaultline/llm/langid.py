@@ -10,6 +10,7 @@ one language make a span.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -24,27 +25,37 @@ SCRIPTS = {
     "tamil": ((0xB80, 0xBFF),), "thai": ((0xE00, 0xE7F),), "georgian": ((0x10A0, 0x10FF),), "hangul": ((0x1100, 0x11FF), (0xAC00, 0xD7AF)),
     "kana": ((0x3040, 0x30FF),), "han": ((0x3400, 0x9FFF), (0x20000, 0x3134F)),
 }
+STARTS, ENDS, NAMES = zip(*sorted((a, b, name) for name, ranges in SCRIPTS.items() for a, b in ranges))
+SCRIPT_NAMES = [*SCRIPTS, "other"]
 NGRAM_SLOTS = 1 << 16
+LONGEST_NGRAM = 4
 SWITCH_PENALTY = 8.0
 UNKNOWN = "und"
-MEMO_WORDS = 300_000
 
 
-def script_of(word: str) -> str:
-    point = ord(word[0])
-    return next((name for name, ranges in SCRIPTS.items() if any(a <= point <= b for a, b in ranges)), "other")
+def ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of all letter n-grams of lower-case words, with marked word ends, and the place of each one's word."""
+    points = np.frombuffer(f"${'$'.join(words)}$".encode("utf-32-le"), np.uint32)
+    marks = np.cumsum(points == ord("$"), dtype=np.int32)
+    slots, places, h = [], [], np.zeros(len(points), np.uint32)
+    for n in range(1, LONGEST_NGRAM + 1):
+        h = h[:len(points) - n + 1] * np.uint32(1_000_003) + points[n - 1:] + np.uint32(1)
+        starts = marks[:len(h)]
+        if n == 1:
+            inside = points != ord("$")
+        else:  # a mark may only be the first or the last character
+            inside = marks[n - 2:len(points) - 1] == starts
+        slots.append(((h ^ h >> np.uint32(15)) % np.uint32(NGRAM_SLOTS))[inside])
+        places.append(starts[inside] - 1)
+    return np.concatenate(slots), np.concatenate(places)
 
 
-def slots(word: str) -> list[int]:
-    """Slots of a word's letter n-grams of length 1 to 4, with marked word ends."""
-    raw, out = f"^{word}$", []
-    points = list(map(ord, raw))
-    for i in range(len(points)):
-        h = 0
-        for p in points[i:i + 4]:
-            h = (h * 1_000_003 + p + 1) & 0xFFFFFFFF
-            out.append((h ^ h >> 15) % NGRAM_SLOTS)
-    return out
+def scripts_of(words: list[str]) -> np.ndarray:
+    """The script of each word's first letter, as a place in ``SCRIPT_NAMES``."""
+    first = np.frombuffer("".join(w[0] for w in words).encode("utf-32-le"), np.uint32)
+    at = np.maximum(np.searchsorted(STARTS, first, side="right") - 1, 0)
+    known = (first >= np.array(STARTS)[at]) & (first <= np.array(ENDS)[at])
+    return np.where(known, np.array([SCRIPT_NAMES.index(name) for name in NAMES])[at], len(SCRIPT_NAMES) - 1)
 
 
 class LanguageModel:
@@ -53,35 +64,17 @@ class LanguageModel:
     def __init__(self, languages: list[str], counts: np.ndarray, scripts: dict[str, list[str]]):
         self.languages = languages
         smooth = counts + 0.5
-        self.logs = np.log(smooth / smooth.sum(axis=0)).astype(np.float32)
-        self.scripts = scripts
-        self.memo: dict[str, int] = {}
-        self.table = np.empty((0, len(languages)), np.float32)
-        self.filled = 0
-
-    def word_scores(self, word: str) -> np.ndarray:
-        """Mean log probability of the word's n-grams times its length; languages of other scripts are far behind."""
-        grams = slots(word)
-        scores = self.logs[grams].mean(axis=0) * min(len(word), 12)
-        if known := self.scripts.get(script_of(word)):
-            scores = scores - np.float32(50) * ~np.isin(self.languages, known)
-        return scores - scores.max()
+        self.logs = np.log(smooth / smooth.sum(axis=0)).T.copy()
+        # how far behind a language is for words of a script that it does not use
+        self.behind = np.array([[50.0 * (name in scripts and language not in scripts[name]) for language in languages] for name in SCRIPT_NAMES])
 
     def scores(self, words: list[str]) -> np.ndarray:
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-            self.filled = 0
-        memo, rows = self.memo, []
-        for word in words:
-            row = memo.get(word)
-            if row is None:
-                if self.filled == len(self.table):
-                    self.table = np.concatenate([self.table, np.empty((max(1024, len(self.table)), len(self.languages)), np.float32)])
-                row = memo[word] = self.filled
-                self.table[row] = self.word_scores(word)
-                self.filled += 1
-            rows.append(row)
-        return self.table[rows]
+        """For each word and language the mean log probability of the word's n-grams times its length, up to 12."""
+        slots, places = ngrams(words)
+        sums = np.stack([np.bincount(places, logs[slots], len(words)) for logs in self.logs], axis=1)
+        lengths = np.minimum(np.fromiter(map(len, words), np.int64, len(words)), 12)
+        scores = sums * (lengths / np.bincount(places, minlength=len(words)))[:, None] - self.behind[scripts_of(words)]
+        return scores - scores.max(axis=1, keepdims=True)
 
     def best_path(self, scores: np.ndarray) -> np.ndarray:
         """Language of each word: the highest sum of scores less the penalty for each switch."""
@@ -93,7 +86,7 @@ class LanguageModel:
         if (gain - np.minimum.accumulate(np.append(0.0, gain[:-1]))).max() <= SWITCH_PENALTY:
             return np.full(len(scores), first)
         back = np.empty(scores.shape, np.int32)
-        value, stay = scores[0].astype(np.float64), np.arange(scores.shape[1])
+        value, stay = scores[0].copy(), np.arange(scores.shape[1])
         for i in range(1, len(scores)):
             top = int(value.argmax())
             switch = value[top] - SWITCH_PENALTY > value
@@ -144,16 +137,14 @@ def train(labelled: DataFrame, sample_docs: int = 2_000) -> LanguageModel:
     def count(batches):
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                counted, seen = np.zeros(NGRAM_SLOTS, np.int64), {}
-                for text in texts:
-                    for word in WORD.findall(text.lower()):
-                        seen[word] = seen.get(word, 0) + 1
+                seen = Counter(word for text in texts for word in WORD.findall(text.lower()))
                 if not seen:
                     continue
-                scripts: dict[str, int] = {}
-                for word, n in seen.items():
-                    np.add.at(counted, slots(word), n)
-                    scripts[script_of(word)] = scripts.get(script_of(word), 0) + n
+                words, times = list(seen), np.fromiter(seen.values(), np.int64, len(seen))
+                slots, places = ngrams(words)
+                counted = np.bincount(slots, times[places], NGRAM_SLOTS).astype(np.int64)
+                by_script = np.bincount(scripts_of(words), times, len(SCRIPT_NAMES)).astype(np.int64)
+                scripts = {name: n for name, n in zip(SCRIPT_NAMES, by_script) if n}
                 used = np.flatnonzero(counted)
                 yield pd.DataFrame({"lang": lang, "item": [*map(str, used), *scripts], "n": [*counted[used], *scripts.values()]})
 

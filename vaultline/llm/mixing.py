@@ -22,7 +22,7 @@ from vaultline.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents per ordering group; a source of any size is ordered in groups of about this many.
-GROUP_DOCS = 20_000
+GROUP_DOCS = 4_000
 
 
 def word_count(text: Column) -> Column:
