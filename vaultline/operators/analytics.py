@@ -174,6 +174,24 @@ def transaction_velocity(txn: DataFrame, days: int = 7) -> DataFrame:
     ).select("Transaction_Id", KEY, "Transaction_Date", "Txn_Count_7d", "Amount_7d")
 
 
+def transaction_amount_anomalies(txn: DataFrame, days: int = 90, min_history: int = 5, factor: float = 3) -> DataFrame:
+    """Transactions above ``factor`` times the customer's mean amount over the
+    ``days`` days before, given at least ``min_history`` earlier ones.
+
+    ``txn`` may hold several tables, told apart by ``Source_Table``.  Only
+    amounts above 0 count.  As in ``transaction_velocity``, the window runs
+    over daily sums."""
+    base = txn.where(F.col(KEY).isNotNull() & F.col("Transaction_Date").isNotNull() & (F.col("Amount") > 0))
+    daily = base.groupBy(KEY, "Transaction_Date").agg(F.count(F.lit(1)).alias("n"), F.sum("Amount").cast("long").alias("amt"))
+    w = Window.partitionBy(KEY).orderBy(F.unix_date(F.col("Transaction_Date"))).rangeBetween(-days, -1)
+    history = daily.select(KEY, "Transaction_Date", F.sum("n").over(w).alias("Prior_Transactions"), F.sum("amt").over(w).alias("_total"))
+    known = history.where(F.col("Prior_Transactions") >= min_history)
+    return base.join(known, [KEY, "Transaction_Date"]).where(
+        F.col("Amount") * F.col("Prior_Transactions") > F.col("_total") * factor
+    ).select("Source_Table", "Transaction_Id", KEY, "Transaction_Date", "Amount", "Prior_Transactions",
+             (F.col("_total") / F.col("Prior_Transactions")).alias("Prior_Average_Amount"))
+
+
 def login_failure_streaks(sessions: DataFrame, min_length: int = 3, bucket_seconds: int = 3600) -> DataFrame:
     """Maximal runs of consecutive 'Failed' logins per customer, ``min_length`` or longer.
 

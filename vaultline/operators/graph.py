@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultline.functions.columns import strict_utc_timestamp
 from vaultline.session import cut_lineage
 
 
@@ -72,3 +73,19 @@ def fraud_rings(fraud_raw: DataFrame) -> DataFrame:
             F.coalesce(F.col("Shared_Devices"), F.lit(0)).cast("long").alias("Shared_Devices"),
         )
     )
+
+
+def shared_device_report(fraud_raw: DataFrame) -> DataFrame:
+    """One row per device of the fraud events: its customers, events, amount
+    and first and last event, and the ring that its customers belong to."""
+    events = fraud_raw.dropDuplicates(["event_id"]).where(F.col("device_id").isNotNull())
+    time = strict_utc_timestamp("timestamp")
+    # first per device and customer, so that a busy device is summed up before it meets in one task
+    used = events.groupBy("device_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("amount").alias("amount"), F.min(time).alias("first"), F.max(time).alias("last"))
+    devices = used.groupBy("device_id").agg(
+        F.count("customer_id").alias("Customers"), F.sum("events").alias("Events"), F.sum("amount").alias("Total_Amount"),
+        F.min("first").alias("First_Event"), F.max("last").alias("Last_Event"), F.min("customer_id").alias("Customer_Id"))
+    return devices.join(fraud_rings(fraud_raw).select("Customer_Id", "Ring_Id"), "Customer_Id", "left").select(
+        F.col("device_id").alias("Device_Id"), "Customers", "Events", "Total_Amount", "First_Event", "Last_Event",
+        (F.col("Customers") >= 2).alias("Links_Ring"), "Ring_Id")

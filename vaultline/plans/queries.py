@@ -22,7 +22,7 @@ from vaultline.operators.silver import silver_table
 from vaultline.session import cut_lineage, fresh_folder, lake_root
 from vaultline.sources import market
 from vaultline.sources.raw import read_raw
-from vaultline.sources.schemas import BANKING_TABLES, LANDING_TABLES
+from vaultline.sources.schemas import BANKING_TABLES, LANDING_TABLES, RAW_SCHEMAS
 
 AS_OF = DEFAULT_SNAPSHOT_DATE
 
@@ -353,3 +353,16 @@ def dormant_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 def merchant_spend_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly point-of-sale spend per merchant category."""
     return analytics.merchant_spend_by_category(enrich_transactions(spark, source_dir))
+
+
+def transaction_amount_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Own and partner-network transactions far above the customer's usual amounts."""
+    partner = spark.read.schema(RAW_SCHEMAS["atm_pos"]).parquet(os.path.join(source_dir, "partner_atm_pos.parquet"))
+    tables = {"atm_pos": silver_transactions(spark, source_dir), "partner_atm_pos": silver_table(partner, "atm_pos")}
+    own, other = (df.withColumn("Source_Table", F.lit(name)) for name, df in tables.items())
+    return analytics.transaction_amount_anomalies(own.unionByName(other))
+
+
+def shared_device_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Devices of the fraud events, with their customers and the ring they link."""
+    return graph.shared_device_report(read_raw(spark, source_dir, "fraud_events"))
