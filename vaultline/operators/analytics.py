@@ -450,9 +450,12 @@ def dormant_accounts(accounts: DataFrame, transactions: DataFrame, sessions: Dat
     )
 
 
+# KYC matches and success codes as they are recorded (``Rules.corrected``)
+_RECORDED_KYC = _E["kyc"].replace("_Match = 'Y'", "_Match IN ('Y', 'Yes')").replace("_Match <> 'Y'", "_Match NOT IN ('Y', 'Yes')")
+
 CUSTOMER_RISK_PROFILE_SQL = f"""
 WITH k AS (SELECT Customer_Id, max(CASE KYC_Risk_Category WHEN 'High Risk' THEN 3 WHEN 'Medium Risk' THEN 2
-             WHEN 'Low Risk' THEN 1 END) AS r FROM ({_E['kyc']}) WHERE Customer_Id IS NOT NULL GROUP BY 1),
+             WHEN 'Low Risk' THEN 1 END) AS r FROM ({_RECORDED_KYC}) WHERE Customer_Id IS NOT NULL GROUP BY 1),
 f AS (SELECT Customer_Id, count(*) FILTER (WHERE High_Risk_Fraud_Flag = 'Yes') AS h, max(Fraud_Score) AS m
       FROM ({_E['fraud_events']}) WHERE Customer_Id IS NOT NULL GROUP BY 1),
 l AS (SELECT Customer_Id, count(*) FILTER (WHERE Overdue_Flag = 'Yes' AND NOT coalesce(Loan_Status = 'Closed', false)) AS o
@@ -503,6 +506,6 @@ def merchant_spend_by_category(txn: DataFrame) -> DataFrame:
 
 MERCHANT_SPEND_BY_CATEGORY_SQL = f"""
 SELECT Year, Month, Merchant_Category, count(Transaction_Id) AS Purchases, sum(Amount)::bigint AS Spend,
-  avg(Amount) AS Average_Ticket, sum(Failed_Transaction_Flag)::bigint AS Failed_Purchases
+  avg(Amount) AS Average_Ticket, (count(*) FILTER (WHERE Response_Code NOT IN ('00', 'Success')))::bigint AS Failed_Purchases
 FROM ({_E['atm_pos']}) WHERE Transaction_Type = 'POS Purchase' GROUP BY Year, Month, Merchant_Category
 """

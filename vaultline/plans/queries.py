@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.columns import strict_utc_timestamp
-from vaultline.functions.rules import DEFAULT_SNAPSHOT_DATE
+from vaultline.functions.rules import DEFAULT_SNAPSHOT_DATE, Rules
 from vaultline.operators import analytics, enrich, graph, marts, models, quality, sketches, summaries
 from vaultline.operators.cleaning import dedup_by_key
 from vaultline.operators.silver import silver_table
@@ -337,8 +337,8 @@ def loan_default_model(spark: SparkSession, source_dir: str, model_dir: str | No
 def customer_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Risk signals of every product per customer, with a High/Medium/Low tier."""
     return analytics.customer_risk_profile(
-        customer_ids(spark, source_dir), gold_kyc(spark, source_dir), gold_fraud(spark, source_dir),
-        gold_loans(spark, source_dir), enrich_cards(spark, source_dir), gold_sessions(spark, source_dir),
+        customer_ids(spark, source_dir), enrich.enrich_kyc(silver_kyc(spark, source_dir), AS_OF, Rules.corrected()),
+        gold_fraud(spark, source_dir), gold_loans(spark, source_dir), enrich_cards(spark, source_dir), gold_sessions(spark, source_dir),
     )
 
 
@@ -352,7 +352,8 @@ def dormant_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def merchant_spend_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly point-of-sale spend per merchant category."""
-    return analytics.merchant_spend_by_category(enrich_transactions(spark, source_dir))
+    return analytics.merchant_spend_by_category(
+        enrich.enrich_transactions(silver_transactions(spark, source_dir), Rules.corrected()))
 
 
 def transaction_amount_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
