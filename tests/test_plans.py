@@ -3,6 +3,7 @@
 import contextlib
 import inspect
 import io
+import re
 
 import pytest
 
@@ -57,3 +58,9 @@ def test_customer_ids_match_cleaned_customer_keys(spark, folder):
     keys = q.gold_customers(spark, source).select("Customer_Id")
     assert ids.count() == keys.count()
     assert ids.exceptAll(keys).count() == 0 and keys.exceptAll(ids).count() == 0
+
+
+def test_summaries_read_only_their_columns(spark, sf_small):
+    for query, columns in ((q.logins_by_city, {"log_id", "session_id", "city"}), (q.kyc_by_status, {"kyc_id", "customer_id", "verification_status"})):
+        (schema,) = re.findall(r"ReadSchema: struct<(.*?)>", physical_plan(query(spark, sf_small)))
+        assert {c.split(":")[0] for c in schema.split(",")} == columns

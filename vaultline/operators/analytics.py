@@ -18,10 +18,12 @@ from vaultline.functions import duck_sql as q
 from vaultline.functions.rules import DEFAULT_SNAPSHOT_DATE
 from vaultline.functions.time import utc_date
 from vaultline.operators.enrich import ENRICHED_SQL
-from vaultline.operators.silver import SILVER_SQL
+from vaultline.operators.silver import LOGIN_COLUMNS, SILVER_SQL, silver_sql
 from vaultline.operators.summaries import FRAUD_BY_CUSTOMER_SQL
 
 KEY = "Customer_Id"
+# Raw columns of accounts that ``dormant_accounts`` reads.
+ACCOUNT_COLUMNS = ("customer_id", "account_type", "account_status")
 
 
 # --- one row per customer ---------------------------------------------------
@@ -324,7 +326,7 @@ WHERE k.KYC_Validity_Status = 'Expiring Soon'
 
 OVERDUE_LOANS_BY_CITY_SQL = f"""
 SELECT c.City, count(l.Loan_Id) AS Overdue_Loans, sum(l.Outstanding_Amount)::bigint AS Overdue_Outstanding
-FROM ({_E['loans']}) l LEFT JOIN ({_E['customers']}) c ON l.Customer_Id = c.Customer_Id
+FROM ({_E['loans']}) l LEFT JOIN ({silver_sql('customers', ("city",))}) c ON l.Customer_Id = c.Customer_Id
 WHERE l.Overdue_Flag = 'Yes' GROUP BY c.City
 """
 
@@ -362,7 +364,7 @@ LOGIN_FAILURE_STREAKS_SQL = f"""
 WITH s AS (
   SELECT Customer_Id, Login_Time, coalesce(Status = 'Failed', false) AS failed,
     row_number() OVER (PARTITION BY Customer_Id ORDER BY Login_Time, Log_Id ASC NULLS FIRST) AS rn
-  FROM ({_S['digital_logs']}) WHERE Customer_Id IS NOT NULL AND Login_Time IS NOT NULL),
+  FROM ({silver_sql('digital_logs', LOGIN_COLUMNS)}) WHERE Customer_Id IS NOT NULL AND Login_Time IS NOT NULL),
 f AS (SELECT *, rn - row_number() OVER (PARTITION BY Customer_Id ORDER BY rn) AS grp FROM s WHERE failed)
 SELECT Customer_Id, min(Login_Time) AS Streak_Start, max(Login_Time) AS Streak_End, count(*) AS Failed_Attempts
 FROM f GROUP BY Customer_Id, grp HAVING count(*) >= 3
@@ -373,7 +375,7 @@ WITH e AS (
   SELECT event_id AS Event_Id, customer_id AS Customer_Id, {q.strict_timestamp('"timestamp"')} AS Event_Time
   FROM (SELECT DISTINCT * FROM fraud_events)),
 e2 AS (SELECT * FROM e WHERE Customer_Id IS NOT NULL AND Event_Time IS NOT NULL),
-s AS (SELECT Customer_Id, Login_Time, Log_Id FROM ({_S['digital_logs']})
+s AS (SELECT Customer_Id, Login_Time, Log_Id FROM ({silver_sql('digital_logs', LOGIN_COLUMNS)})
       WHERE Customer_Id IS NOT NULL AND Login_Time IS NOT NULL),
 m AS (SELECT e2.Event_Id, s.Log_Id, s.Login_Time
       FROM e2 JOIN s ON e2.Customer_Id = s.Customer_Id AND s.Login_Time <= e2.Event_Time
@@ -480,9 +482,9 @@ FROM j
 DORMANT_ACCOUNTS_SQL = f"""
 WITH t AS (SELECT Customer_Id, max(Transaction_Date) AS Last_Transaction_Date FROM ({_S['atm_pos']})
            WHERE Customer_Id IS NOT NULL AND Transaction_Date <= {q.date_lit(DEFAULT_SNAPSHOT_DATE)} GROUP BY 1),
-s AS (SELECT Customer_Id, max(Login_Time::date) AS Last_Login_Date FROM ({_S['digital_logs']})
+s AS (SELECT Customer_Id, max(Login_Time::date) AS Last_Login_Date FROM ({silver_sql('digital_logs', LOGIN_COLUMNS)})
       WHERE Customer_Id IS NOT NULL AND Login_Time::date <= {q.date_lit(DEFAULT_SNAPSHOT_DATE)} GROUP BY 1),
-a AS (SELECT Account_Number, Customer_Id, Account_Type FROM ({_E['accounts']}) WHERE Account_Status = 'Active'),
+a AS (SELECT Account_Number, Customer_Id, Account_Type FROM ({silver_sql('accounts', ACCOUNT_COLUMNS)}) WHERE Account_Status = 'Active'),
 j AS (SELECT a.Account_Number, a.Customer_Id, a.Account_Type, t.Last_Transaction_Date, s.Last_Login_Date,
         (greatest(t.Last_Transaction_Date, s.Last_Login_Date) IS NULL) AS never,
         ({q.date_lit(DEFAULT_SNAPSHOT_DATE)} - greatest(t.Last_Transaction_Date, s.Last_Login_Date))::int AS d

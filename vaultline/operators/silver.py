@@ -8,6 +8,8 @@ through unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +29,20 @@ TITLE_CASED = {
 }
 DATE_TEXT = {"kyc": ("issue_date", "expiry_date", "uploaded_date")}
 TIMESTAMP_TEXT = {"digital_logs": ("login_time", "logout_time")}
+# Raw columns that queries about logins in order of time read.
+LOGIN_COLUMNS = ("customer_id", "login_time", "status")
+
+
+def columns_read(table: str, columns: Sequence[str] | None) -> list[str]:
+    """The key and the given raw columns of a table, or all of them."""
+    return list(dict.fromkeys([RAW_KEYS[table], *columns])) if columns else list(RENAMES[table])
 
 
-def silver_columns(table: str, rules: Rules = DEFAULT_RULES) -> list[Column]:
+def silver_columns(table: str, rules: Rules = DEFAULT_RULES, columns: Sequence[str] | None = None) -> list[Column]:
     """The silver projection of a raw table: renamed, parsed and cleaned columns."""
     cols = []
-    for raw, name in RENAMES[table].items():
+    for raw in columns_read(table, columns):
+        name = RENAMES[table][raw]
         c = F.col(raw)
         if raw in TITLE_CASED.get(table, ()):
             c = title_case(c)
@@ -51,17 +61,20 @@ def silver_columns(table: str, rules: Rules = DEFAULT_RULES) -> list[Column]:
     return cols
 
 
-def silver_table(raw: DataFrame, table: str, rules: Rules = DEFAULT_RULES, repeatable: bool = True) -> DataFrame:
+def silver_table(raw: DataFrame, table: str, rules: Rules = DEFAULT_RULES, repeatable: bool = True,
+                 columns: Sequence[str] | None = None) -> DataFrame:
     """Silver snapshot of one raw table: dedup on its key, then clean.
 
     Where rows of one key differ, ``repeatable=True`` keeps the smallest whole
-    row, the same on every run, which needs every column of the table;
+    row, the same on every run, which needs every column of the table, or
+    those named in ``columns`` (raw names; the key is always among them) where
+    a query uses no others;
     ``repeatable=False`` keeps any one whole row and lets a query read only
     the columns it uses.  Tables whose same-key rows are copies always take
     the cheaper path, since every choice is the same row."""
     any_row = table in KEY_ROWS_ARE_COPIES or not repeatable
-    deduped = dedup_by_key(raw, RAW_KEYS[table], rows_are_copies=any_row)
-    return deduped.select(*silver_columns(table, rules))
+    deduped = dedup_by_key(raw.select(*columns_read(table, columns)), RAW_KEYS[table], rows_are_copies=any_row)
+    return deduped.select(*silver_columns(table, rules, columns))
 
 
 def silver_customers(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -108,9 +121,10 @@ def silver_fraud(raw: DataFrame) -> DataFrame:
 # DuckDB statements of the same results, over views named like the raw tables.
 
 
-def _silver_sql(table: str, rules: Rules = DEFAULT_RULES) -> str:
+def silver_sql(table: str, columns: Sequence[str] | None = None, rules: Rules = DEFAULT_RULES) -> str:
     cols = []
-    for raw, name in RENAMES[table].items():
+    for raw in columns_read(table, columns):
+        name = RENAMES[table][raw]
         c = f'"{raw}"'
         if raw in TITLE_CASED.get(table, ()):
             c = q.title(c)
@@ -128,18 +142,18 @@ def _silver_sql(table: str, rules: Rules = DEFAULT_RULES) -> str:
         elif table == "fraud_events" and raw == "timestamp":
             c = f"{q.strict_timestamp(c)}::date"
         cols.append(f'{c} AS "{name}"')
-    src = q.first_row_per_key(table, RAW_KEYS[table], RAW_SCHEMAS[table].fieldNames())
+    src = q.first_row_per_key(table, RAW_KEYS[table], columns or RAW_SCHEMAS[table].fieldNames())
     return f"SELECT {', '.join(cols)} FROM {src}"
 
 
-SILVER_CUSTOMERS_SQL = _silver_sql("customers")
-SILVER_ACCOUNTS_SQL = _silver_sql("accounts")
-SILVER_TRANSACTIONS_SQL = _silver_sql("atm_pos")
-SILVER_CARDS_SQL = _silver_sql("credit_card")
-SILVER_LOANS_SQL = _silver_sql("loans")
-SILVER_KYC_SQL = _silver_sql("kyc")
-SILVER_SESSIONS_SQL = _silver_sql("digital_logs")
-SILVER_FRAUD_SQL = _silver_sql("fraud_events")
+SILVER_CUSTOMERS_SQL = silver_sql("customers")
+SILVER_ACCOUNTS_SQL = silver_sql("accounts")
+SILVER_TRANSACTIONS_SQL = silver_sql("atm_pos")
+SILVER_CARDS_SQL = silver_sql("credit_card")
+SILVER_LOANS_SQL = silver_sql("loans")
+SILVER_KYC_SQL = silver_sql("kyc")
+SILVER_SESSIONS_SQL = silver_sql("digital_logs")
+SILVER_FRAUD_SQL = silver_sql("fraud_events")
 
 SILVER_SQL = {
     "customers": SILVER_CUSTOMERS_SQL,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.functions.time import utc_date
-from vaultline.operators.silver import SILVER_SQL
+from vaultline.operators.silver import LOGIN_COLUMNS, SILVER_SQL, silver_sql
 
 
 def distinct_estimate(c: str, lg_k: int) -> F.Column:
@@ -59,7 +59,7 @@ FROM fraud_events WHERE customer_id IS NOT NULL GROUP BY 1
 
 EXACT_DAILY_ACTIVE_CUSTOMERS_SQL = f"""
 SELECT Login_Time::date AS Login_Date, count(DISTINCT Customer_Id) AS Customers
-FROM ({SILVER_SQL['digital_logs']}) WHERE Customer_Id IS NOT NULL AND Login_Time IS NOT NULL GROUP BY 1
+FROM ({silver_sql('digital_logs', LOGIN_COLUMNS)}) WHERE Customer_Id IS NOT NULL AND Login_Time IS NOT NULL GROUP BY 1
 """
 
 DAILY_SCORES_SQL = f"""

@@ -16,6 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.operators.enrich import ENRICHED_SQL
+from vaultline.operators.silver import silver_sql
+
+# Raw columns, beside the key, that a summary reads.
+KYC_STATUS_COLUMNS = ("customer_id", "verification_status")
+KYC_DOCUMENT_COLUMNS = ("document_type",)
+LOGIN_DEVICE_COLUMNS = ("customer_id", "device_type")
+LOGIN_CITY_COLUMNS = ("session_id", "city")
 
 DAILY_KEYS = ["Customer_Id", "Transaction_Date", "City", "State", "Device_Type"]
 
@@ -222,8 +229,8 @@ SELECT Customer_Id, count(Loan_Id) AS Number_Of_Loans, sum(Loan_Amount)::bigint
 FROM ({_E['loans']}) GROUP BY Customer_Id
 """
 
-KYC_BY_STATUS_SQL = f"SELECT Verification_Status, count(Customer_Id) AS Customer_Count FROM ({_E['kyc']}) GROUP BY 1"
-KYC_BY_DOCUMENT_SQL = f"SELECT Document_Type, count(KYC_Id) AS Total_Documents FROM ({_E['kyc']}) GROUP BY 1"
+KYC_BY_STATUS_SQL = f"SELECT Verification_Status, count(Customer_Id) AS Customer_Count FROM ({silver_sql('kyc', KYC_STATUS_COLUMNS)}) GROUP BY 1"
+KYC_BY_DOCUMENT_SQL = f"SELECT Document_Type, count(KYC_Id) AS Total_Documents FROM ({silver_sql('kyc', KYC_DOCUMENT_COLUMNS)}) GROUP BY 1"
 KYC_BY_RISK_SQL = f"SELECT KYC_Risk_Category, count(Customer_Id) AS Customer_Count FROM ({_E['kyc']}) GROUP BY 1"
 
 LOGINS_BY_CUSTOMER_SQL = f"""
@@ -235,11 +242,11 @@ FROM ({_E['digital_logs']}) GROUP BY Customer_Id
 """
 
 LOGINS_BY_DEVICE_SQL = f"""
-SELECT Device_Type, count(Customer_Id) AS Total_Users FROM ({_E['digital_logs']})
+SELECT Device_Type, count(Customer_Id) AS Total_Users FROM ({silver_sql('digital_logs', LOGIN_DEVICE_COLUMNS)})
 GROUP BY 1 ORDER BY Total_Users DESC, Device_Type ASC NULLS FIRST
 """
 
-LOGINS_BY_CITY_SQL = f"SELECT City, count(Session_Id) AS Total_Logins FROM ({_E['digital_logs']}) GROUP BY 1"
+LOGINS_BY_CITY_SQL = f"SELECT City, count(Session_Id) AS Total_Logins FROM ({silver_sql('digital_logs', LOGIN_CITY_COLUMNS)}) GROUP BY 1"
 
 PEAK_LOGIN_HOURS_SQL = f"""
 SELECT Login_Hour, count(Session_Id) AS Login_Count FROM ({_E['digital_logs']})

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from vaultline.functions.columns import strict_utc_timestamp
 from vaultline.functions.rules import DEFAULT_SNAPSHOT_DATE, Rules
 from vaultline.operators import analytics, enrich, graph, marts, models, quality, sketches, summaries
 from vaultline.operators.cleaning import dedup_by_key
-from vaultline.operators.silver import silver_table
+from vaultline.operators.silver import LOGIN_COLUMNS, silver_table
 from vaultline.session import cut_lineage, fresh_folder, lake_root
 from vaultline.sources import market
 from vaultline.sources.raw import read_raw
@@ -27,8 +28,9 @@ from vaultline.sources.schemas import BANKING_TABLES, LANDING_TABLES, RAW_SCHEMA
 AS_OF = DEFAULT_SNAPSHOT_DATE
 
 
-def silver(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    return silver_table(read_raw(spark, source_dir, table), table)
+def silver(spark: SparkSession, source_dir: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """A silver table, or only its key and the named raw ``columns``."""
+    return silver_table(read_raw(spark, source_dir, table), table, columns=columns)
 
 
 def gold(spark: SparkSession, source_dir: str, table: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -127,11 +129,11 @@ def loans_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kyc_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summaries.kyc_by_status(gold_kyc(spark, source_dir))
+    return summaries.kyc_by_status(silver(spark, source_dir, "kyc", summaries.KYC_STATUS_COLUMNS))
 
 
 def kyc_by_document(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summaries.kyc_by_document(gold_kyc(spark, source_dir))
+    return summaries.kyc_by_document(silver(spark, source_dir, "kyc", summaries.KYC_DOCUMENT_COLUMNS))
 
 
 def kyc_by_risk(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,11 +145,11 @@ def logins_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def logins_by_device(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summaries.logins_by_device(gold_sessions(spark, source_dir))
+    return summaries.logins_by_device(silver(spark, source_dir, "digital_logs", summaries.LOGIN_DEVICE_COLUMNS))
 
 
 def logins_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summaries.logins_by_city(gold_sessions(spark, source_dir))
+    return summaries.logins_by_city(silver(spark, source_dir, "digital_logs", summaries.LOGIN_CITY_COLUMNS))
 
 
 def peak_login_hours(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -221,7 +223,7 @@ def kyc_expiring_soon(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def overdue_loans_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.overdue_loans_by_city(gold_loans(spark, source_dir), gold_customers(spark, source_dir))
+    return analytics.overdue_loans_by_city(gold_loans(spark, source_dir), silver(spark, source_dir, "customers", ("city",)))
 
 
 def monthly_transaction_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -240,8 +242,13 @@ def transaction_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.transaction_velocity(silver_transactions(spark, source_dir))
 
 
+def login_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer, time and status of each login."""
+    return silver(spark, source_dir, "digital_logs", LOGIN_COLUMNS)
+
+
 def login_failure_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.login_failure_streaks(silver_sessions(spark, source_dir))
+    return analytics.login_failure_streaks(login_times(spark, source_dir))
 
 
 def fraud_prior_session(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -251,7 +258,7 @@ def fraud_prior_session(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("event_id").alias("Event_Id"), F.col("customer_id").alias("Customer_Id"),
         strict_utc_timestamp("timestamp").alias("Event_Time"),
     )
-    return analytics.prior_session(events, silver_sessions(spark, source_dir))
+    return analytics.prior_session(events, login_times(spark, source_dir))
 
 
 # --- data quality -----------------------------------------------------------------
@@ -293,7 +300,7 @@ def approx_distinct_devices_per_customer(spark: SparkSession, source_dir: str) -
 
 
 def approx_daily_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sketches.approx_daily_active_customers(silver_sessions(spark, source_dir))
+    return sketches.approx_daily_active_customers(login_times(spark, source_dir))
 
 
 def approx_fraud_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -345,8 +352,8 @@ def customer_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def dormant_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active accounts without a transaction or login in the 90 days up to the snapshot date."""
     return analytics.dormant_accounts(
-        gold_accounts(spark, source_dir), silver_transactions(spark, source_dir), silver_sessions(spark, source_dir),
-        AS_OF,
+        silver(spark, source_dir, "accounts", analytics.ACCOUNT_COLUMNS), silver_transactions(spark, source_dir),
+        login_times(spark, source_dir), AS_OF,
     )
 
 
