@@ -31,6 +31,8 @@ NGRAM_SLOTS = 1 << 16
 LONGEST_NGRAM = 4
 SWITCH_PENALTY = 8.0
 UNKNOWN = "und"
+#: Letters of all words whose scores a worker keeps; beyond that it starts afresh.
+MEMO_LETTERS = 2_000_000
 
 
 def ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -67,8 +69,26 @@ class LanguageModel:
         self.logs = np.log(smooth / smooth.sum(axis=0)).T.copy()
         # how far behind a language is for words of a script that it does not use
         self.behind = np.array([[50.0 * (name in scripts and language not in scripts[name]) for language in languages] for name in SCRIPT_NAMES])
+        self.forget()
+
+    def forget(self) -> None:
+        self.rows, self.letters, self.table = {}, 0, np.empty((1024, len(self.languages)))
 
     def scores(self, words: list[str]) -> np.ndarray:
+        """The scores of each word for every language; those of words seen before are kept."""
+        if self.letters > MEMO_LETTERS:
+            self.forget()
+        new = [word for word in dict.fromkeys(words) if word not in self.rows]
+        if new:
+            start, end = len(self.rows), len(self.rows) + len(new)
+            if end > len(self.table):
+                self.table = np.concatenate([self.table[:start], np.empty((2 * end - start, len(self.languages)))])
+            self.table[start:end] = self.word_scores(new)
+            self.rows.update(zip(new, range(start, end)))
+            self.letters += sum(map(len, new))
+        return self.table[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))]
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
         """For each word and language the mean log probability of the word's n-grams times its length, up to 12."""
         slots, places = ngrams(words)
         sums = np.stack([np.bincount(places, logs[slots], len(words)) for logs in self.logs], axis=1)
@@ -85,18 +105,19 @@ class LanguageModel:
         gain = np.cumsum(np.maximum(others.max(axis=1) - scores[:, first], -1e6), dtype=np.float64)
         if (gain - np.minimum.accumulate(np.append(0.0, gain[:-1]))).max() <= SWITCH_PENALTY:
             return np.full(len(scores), first)
-        back = np.empty(scores.shape, np.int32)
-        value, stay = scores[0].copy(), np.arange(scores.shape[1])
-        for i in range(1, len(scores)):
-            top = int(value.argmax())
-            switch = value[top] - SWITCH_PENALTY > value
-            back[i] = np.where(switch, top, stay)
-            value = np.where(switch, value[top] - SWITCH_PENALTY, value) + scores[i]
-        path = np.empty(len(scores), np.int64)
-        path[-1] = value.argmax()
-        for i in range(len(scores) - 1, 0, -1):
-            path[i - 1] = back[i, path[i]]
-        return path
+        first_row, *rows = scores.tolist()
+        value, before = first_row, []
+        for row in rows:
+            before.append(value)
+            switched = max(value) - SWITCH_PENALTY
+            value = [(v if v >= switched else switched) + score for v, score in zip(value, row)]
+        at = value.index(max(value))
+        path = [at]
+        for value in reversed(before):
+            if value[at] < (top := max(value)) - SWITCH_PENALTY:
+                at = value.index(top)
+            path.append(at)
+        return np.array(path[::-1])
 
     def spans(self, text: str) -> list[tuple[int, int, str]]:
         """(start, end, language) of each span, in characters."""
