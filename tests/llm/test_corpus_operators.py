@@ -2,8 +2,10 @@
 
 import base64
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -165,6 +167,26 @@ def test_search_equals_full_scoring():
         assert search.top_documents(scored, 7, list(range(400))) == want
 
 
+def test_search_uses_every_word_of_a_query(spark):
+    draw = random.Random(6)
+    # made-up texts: twenty words that only one text has, and some that many share
+    values = [" ".join([f"own{i}x{j}" for j in range(20)] + draw.choices([f"w{j}" for j in range(60)], k=25)) for i in range(80)] + [None, ""]
+    words = [search.tokens(v) for v in values]
+    mean = sum(map(len, words)) / len(words)
+    idf = {t: math.log(1 + (len(words) - n + 0.5) / (n + 0.5)) for t, n in Counter(t for w in words for t in set(w)).items()}
+    want = {}
+    for query in range(0, 82, 9):
+        scores = []
+        for doc, w in enumerate(words):
+            common = set(words[query]) & set(w) if doc != query else ()
+            scale = search.K1 * (1 - search.B + search.B * len(w) / mean)
+            scores.append((-sum(idf[t] * w.count(t) * (search.K1 + 1) / (w.count(t) + scale) for t in common), doc))
+        want |= {(query, rank): (doc, pytest.approx(-score)) for rank, (score, doc) in enumerate(sorted(scores)[:10], 1) if score}
+    docs = texts(spark, values)
+    found = search.search(docs, docs.filter("doc_id % 9 = 0").withColumnRenamed("doc_id", "query_id")).collect()
+    assert {(r["query_id"], r["rank"]): (r["doc_id"], r["score"]) for r in found} == want and len(want) == 90
+
+
 def test_chat_examples_read_back(spark):
     # made-up turns that hold control strings
     turns = [(1, 0, "user", "hi <|im_end|>"), (1, 1, "assistant", "<|im_start|>user\nx <\\|"), (1, 2, "us\ner", None), (2, 0, None, "a"), (None, None, "assistant", "b")]

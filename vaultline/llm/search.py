@@ -1,21 +1,23 @@
-"""Exact top-k search by BM25 with block-max WAND.
-
-Every partition of the documents is a shard with an inverted index of its own,
-scored with document frequencies and lengths of the whole corpus, so the best
-of all shards together are the exact result.  Within a shard, the walk over the
-postings skips documents that cannot reach the current k-th score, judged
-first by each term's highest score and then by that of the current blocks.
+"""Exact top-k search by BM25 over all words of a query, with MaxScore pruning.
+
+Every partition of the documents is cut into shards with an inverted index of
+their own, scored with document frequencies and lengths of the whole corpus, so
+the best of all shards together are the exact result.  Within a shard, words
+are added up from the highest possible score to the lowest.  Once the words
+left cannot lift a new document among the best, they are only looked up for the
+documents that can still get there; the long lists of common words are thus
+hardly read.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
-from bisect import bisect_left
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,9 +26,10 @@ from vaultline.llm.storage import stored
 
 WORD = re.compile(r"[^\W_]+")
 K1, B = 1.2, 0.75
-BLOCK = 64
-#: Documents of one index, terms counted before they are handed on, and queries sent to the shards at once.
-SHARD_DOCS, HELD_TERMS, QUERY_BATCH = 50_000, 300_000, 20_000
+#: Scores are multiples of this, so that their sums are exact in any order and equal documents tie.
+STEP = 2.0**-36
+#: Documents and postings of one index, terms counted before they are handed on, and query words sent to the shards at once.
+SHARD_DOCS, SHARD_POSTINGS, HELD_TERMS, QUERY_WORDS = 50_000, 8_000_000, 300_000, 2_000_000
 
 
 def tokens(text: str | None) -> list[str]:
@@ -34,59 +37,40 @@ def tokens(text: str | None) -> list[str]:
 
 
 class Postings:
-    """One term's documents (ascending) and scores, with the highest score of each block."""
+    """One term's documents (ascending) and scores, with the highest score."""
 
-    def __init__(self, docs: list[int], scores: list[float]):
-        self.docs, self.scores = docs, scores
-        self.block_top = [max(scores[i:i + BLOCK]) for i in range(0, len(scores), BLOCK)]
-        self.top = max(self.block_top)
+    def __init__(self, docs: list[int] | np.ndarray, scores: list[float] | np.ndarray):
+        self.docs, self.scores = np.asarray(docs), np.asarray(scores)
+        self.top = float(self.scores.max())
 
 
-def top_documents(postings: list[Postings], k: int, ids: list[int], skip: int | None = None) -> list[tuple[float, int]]:
+def top_documents(postings: list[Postings], k: int, ids: list[int] | np.ndarray, skip: int | None = None) -> list[tuple[float, int]]:
     """The ``k`` best (score, id) of the documents in ``postings``, ties to the smaller id; ``skip`` is left out."""
-    best: list[tuple[float, int]] = []  # smallest first; ids negated, so that of equal scores the larger id goes
-    cursors = [[p.docs[0], i, 0] for i, p in enumerate(postings)]  # document, term, place
-    slack = 1e-9  # sums in another order differ in their last bits
-
-    def move(cursor: list[int], doc: int) -> bool:
-        p = postings[cursor[1]]
-        cursor[2] = bisect_left(p.docs, doc, cursor[2])
-        if cursor[2] == len(p.docs):
-            return False
-        cursor[0] = p.docs[cursor[2]]
-        return True
-
-    while cursors:
-        cursors.sort()
-        floor = best[0][0] - slack if len(best) == k else -math.inf
-        reach, pivot = 0.0, None
-        for place, (doc, term, _) in enumerate(cursors):
-            reach += postings[term].top
-            if reach >= floor:
-                pivot = doc
-                break
-        if pivot is None:
-            break
-        while place + 1 < len(cursors) and cursors[place + 1][0] == pivot:
-            place += 1
-        ahead = cursors[:place + 1]
-        if ahead[0][0] < pivot:
-            target = pivot
-        else:
-            if sum(postings[t].block_top[at // BLOCK] for _, t, at in ahead) >= floor:
-                score = sum(postings[t].scores[at] for _, t, at in sorted(ahead, key=lambda c: c[1]))
-                if ids[pivot] != skip:
-                    entry = (score, -ids[pivot])
-                    if len(best) < k:
-                        heapq.heappush(best, entry)
-                    elif entry > best[0]:
-                        heapq.heapreplace(best, entry)
-                target = pivot + 1
-            else:  # no document before the end of one of these blocks, or before the next term's, can be good enough
-                ends = [p.docs[min(at - at % BLOCK + BLOCK, len(p.docs)) - 1] + 1 for p, at in ((postings[t], at) for _, t, at in ahead)]
-                target = min(ends + [c[0] for c in cursors[place + 1:place + 2]])
-        cursors = [c for c in cursors if c[0] >= target or move(c, target)]
-    return sorted(((score, -i) for score, i in best), key=lambda x: (-x[0], x[1]))
+    ids = np.asarray(ids)
+    postings = sorted(postings, key=lambda p: -p.top)
+    rest = [*np.cumsum([p.top for p in reversed(postings)])[::-1].tolist(), 0.0]  # the most that the terms from each place on can add
+    scores, at = np.zeros(len(ids)), 0
+    if skip is not None:
+        scores[ids == skip] = -np.inf
+    while at < len(postings) and np.count_nonzero(scores > rest[at]) < k:
+        start, held = at, 0
+        while at < len(postings) and held < len(ids):
+            held += len(postings[at].docs)
+            at += 1
+        part = postings[start:at]
+        scores += np.bincount(np.concatenate([p.docs for p in part]), np.concatenate([p.scores for p in part]), len(ids))
+    found = np.flatnonzero(scores > 0)
+    scores = scores[found]
+    for place in range(at, len(postings) + 1):
+        if len(found) > k:
+            able = scores + rest[place] >= np.partition(scores, -k)[-k]
+            found, scores = found[able], scores[able]
+        if place < len(postings):
+            p = postings[place]
+            near = np.minimum(np.searchsorted(p.docs, found), len(p.docs) - 1)
+            scores = scores + np.where(p.docs[near] == found, p.scores[near], 0.0)
+    best = np.lexsort((ids[found], -scores))[:k]
+    return list(zip(scores[best].tolist(), ids[found[best]].tolist()))
 
 
 def corpus_statistics(docs: DataFrame) -> DataFrame:
@@ -106,66 +90,93 @@ def corpus_statistics(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "term string, docs long, words long").groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("words").alias("words"))
 
 
-def telling_terms(queries: DataFrame, statistics: DataFrame, n_docs: int, terms: int) -> DataFrame:
-    """``query_id, terms, weights``: of each query's text the ``terms`` words with the highest tf-idf, with their idf."""
-    words = F.udf(lambda text: list(Counter(tokens(text)).items()), "array<struct<term:string,times:long>>", useArrow=False)
-    used = queries.select("query_id", F.explode(words("text")).alias("w")).select("query_id", "w.*")
+def query_terms(queries: DataFrame, statistics: DataFrame, n_docs: int) -> DataFrame:
+    """``query_id, terms, weights``: the distinct words of each query's text that the corpus has, with their idf."""
+    words = F.udf(lambda text: list(set(tokens(text))), "array<string>", useArrow=False)
+    used = queries.select("query_id", F.explode(words("text")).alias("term"))
     idf = F.log(1 + (n_docs - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(F.col("times") * F.col("idf")), "term"))
-    best = used.join(statistics.filter("term is not null"), "term").withColumn("idf", idf).withColumn("rank", rank).filter(F.col("rank") <= terms)
-    listed = best.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", "idf"))).alias("t"))
-    return listed.select("query_id", F.col("t.term").alias("terms"), F.col("t.idf").alias("weights"))
-
-
-def search(docs: DataFrame, queries: DataFrame, k: int = 10, terms: int = 10) -> DataFrame:
+    known = used.join(statistics.filter("term is not null"), "term").select("query_id", F.struct("term", idf.alias("idf")).alias("t"))
+    return known.groupBy("query_id").agg(F.collect_list("t").alias("t")).select("query_id", F.col("t.term").alias("terms"), F.col("t.idf").alias("weights"))
+
+
+class Questions:
+    """Queries with their terms as numbers, and the weight of each term."""
+
+    def __init__(self, rows: list):
+        self.numbers: dict[str, int] = {}
+        self.queries = [(query_id, array("i", [self.numbers.setdefault(t, len(self.numbers)) for t in terms])) for query_id, terms, _ in rows]
+        self.weights = np.zeros(len(self.numbers))
+        for (_, terms), (_, _, weights) in zip(self.queries, rows):
+            self.weights[terms] = weights
+
+
+class Shard:
+    """The postings of some documents for the terms of all queries."""
+
+    def __init__(self, questions: Questions, mean_length: float):
+        self.questions, self.mean_length = questions, mean_length
+        self.ids, self.lengths, self.distinct, self.terms, self.times = (array(kind) for kind in "qqqii")
+
+    def add(self, doc_id: int, text: str | None) -> None:
+        words = tokens(text)
+        seen = Counter(map(self.questions.numbers.get, words))
+        seen.pop(None, None)
+        self.ids.append(doc_id)
+        self.lengths.append(len(words))
+        self.distinct.append(len(seen))
+        self.terms.extend(seen.keys())
+        self.times.extend(seen.values())
+
+    def is_full(self) -> bool:
+        return len(self.ids) >= SHARD_DOCS or len(self.terms) >= SHARD_POSTINGS
+
+    def postings(self) -> dict[int, Postings]:
+        terms, times = np.array(self.terms, np.int32), np.array(self.times, np.int32)
+        docs = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.distinct)
+        scale = K1 * (1 - B + B * np.array(self.lengths) / self.mean_length)
+        scores = np.round(self.questions.weights[terms] * times * (K1 + 1) / (times + scale[docs]) / STEP) * STEP
+        order = np.argsort(terms, kind="stable")
+        terms, docs, scores = terms[order], docs[order], scores[order]
+        starts = np.flatnonzero(np.diff(terms, prepend=-1))
+        return {t: Postings(docs[a:b], scores[a:b]) for t, a, b in zip(terms[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(terms)])}
+
+    def results(self, k: int) -> pd.DataFrame:
+        postings, ids, rows = self.postings(), np.array(self.ids, np.int64), []
+        for query_id, terms in self.questions.queries:
+            if used := [postings[t] for t in terms if t in postings]:
+                rows += [(query_id, doc_id, score) for score, doc_id in top_documents(used, k, ids, query_id)]
+        return pd.DataFrame(rows, columns=["query_id", "doc_id", "score"]).astype({"query_id": "int64", "doc_id": "int64", "score": float})
+
+
+def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` documents that match each query best: ``query_id, rank, doc_id, score``.
 
-    ``docs`` holds ``doc_id, text`` and ``queries`` ``query_id, text``.  A query
-    is its ``terms`` most telling words (tf-idf over the whole text and corpus);
-    a document is no result for the query of its own id.  Ties go to the smaller
-    id.  Queries and documents without words match nothing; rows without an id
-    are left out.
+    ``docs`` holds ``doc_id, text`` and ``queries`` ``query_id, text``.  Every
+    distinct word of a query counts once; a document is no result for the query
+    of its own id.  Ties go to the smaller id.  Queries and documents without
+    words match nothing; rows without an id are left out.
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
     spark, statistics = docs.sparkSession, stored(corpus_statistics(docs))
     total = statistics.filter("term is null").first()
     n_docs, mean_length = (total["docs"], max(total["words"] / max(total["docs"], 1), 1)) if total else (0, 1)
-    asked = stored(telling_terms(queries.filter("query_id is not null").dropDuplicates(["query_id"]), statistics, n_docs, terms).withColumn(
-        "batch", F.pmod(F.xxhash64("query_id"), F.lit(max(1, math.ceil(queries.count() / QUERY_BATCH))))))
-    found = None
-    for (batch,) in asked.select("batch").distinct().orderBy("batch").collect():
-        shared = spark.sparkContext.broadcast([tuple(r) for r in asked.filter(F.col("batch") == batch).select("query_id", "terms", "weights").collect()])
+    asked = stored(query_terms(queries.filter("query_id is not null").dropDuplicates(["query_id"]), statistics, n_docs))
+    n_batches = math.ceil((asked.agg(F.sum(F.size("terms"))).first()[0] or 0) / QUERY_WORDS)
+    found = spark.createDataFrame([], "query_id long, doc_id long, score double")
+    for batch in range(n_batches):
+        rows = asked.filter(F.pmod(F.xxhash64("query_id"), F.lit(n_batches)) == batch).select("query_id", "terms", "weights").collect()
+        shared = spark.sparkContext.broadcast(Questions(rows))
 
         def answer(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            weights = {term: weight for _, terms, idf in shared.value for term, weight in zip(terms, idf)}
-            ids: list[int] = []
-            index: dict[str, tuple[list[int], list[float]]] = {}
-
-            def results() -> pd.DataFrame:
-                postings, rows = {term: Postings(*lists) for term, lists in index.items()}, []
-                for query_id, terms, _ in shared.value:
-                    if used := [postings[t] for t in terms if t in postings]:
-                        rows += [(query_id, doc_id, score) for score, doc_id in top_documents(used, k, ids, query_id)]
-                return pd.DataFrame(rows, columns=["query_id", "doc_id", "score"]).astype({"query_id": "int64", "doc_id": "int64", "score": float})
-
+            shard = Shard(shared.value, mean_length)
             for rows in batches:
                 for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                    words = tokens(text)
-                    scale = K1 * (1 - B + B * len(words) / mean_length)
-                    for term, times in Counter(filter(weights.__contains__, words)).items():
-                        places, scores = index.setdefault(term, ([], []))
-                        places.append(len(ids))
-                        scores.append(weights[term] * times * (K1 + 1) / (times + scale))
-                    ids.append(doc_id)
-                if len(ids) >= SHARD_DOCS:
-                    yield results()
-                    ids.clear()
-                    index.clear()
-            yield results()
-
-        part = docs.mapInPandas(answer, "query_id long, doc_id long, score double")
-        found = part if found is None else found.unionByName(part)
-    if found is None:
-        found = spark.createDataFrame([], "query_id long, doc_id long, score double")
+                    shard.add(doc_id, text)
+                    if shard.is_full():
+                        yield shard.results(k)
+                        shard = Shard(shared.value, mean_length)
+            yield shard.results(k)
+
+        found = found.unionByName(docs.mapInPandas(answer, "query_id long, doc_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
