@@ -67,6 +67,14 @@ def test_license_rules():
     assert licenses.scan("They issued a license to drive.")["labels"] == ""
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Released under the GPL v3", "gpl-3"), ("Distributed under the MPL 2.0.", "mpl-2"), ("available under CC BY-SA 4.0", "cc-by-sa"), ("Released under MIT", "mit"),
+    ("Published by the W3C, used by Apache and available under Ruby", ""),
+])
+def test_licenses_named_without_the_word_license(text, labels):
+    assert licenses.scan(text)["labels"] == labels
+
+
 def test_quality_is_learned_from_preferences(spark):
     draw = random.Random(1)
     words = "river stone light garden window morning letter quiet road table".split()

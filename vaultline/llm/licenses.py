@@ -1,8 +1,8 @@
 """License scan: ordered signature rules over the words of a text.
 
 A text is cut into lower-case words, and every rule is a regular expression
-over the words joined by single spaces.  A rule runs only where its keyword
-occurs, which one pass of a keyword automaton finds out.  Where detections
+over the words joined by single spaces.  A rule runs only where one of its
+keywords occurs, which one pass of a keyword automaton finds out.  Where detections
 overlap, one that lies within another of the same or a higher priority is
 dropped.  Three plain phrases (``BASE_PHRASES``) are always reported.
 """
@@ -22,27 +22,31 @@ WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: label: keyword, name as a pattern over words, versions (empty: none is named).
+#: label: keywords (one of them is in every name), name as a pattern over words, versions (empty: none is named).
 LICENSES = {
-    "mit": ("mit", "(?:expat|mit)", ""), "apache": ("apache", "apache", "1 1.1 2"), "isc": ("isc", "isc", ""),
+    "mit": (" mit | expat ", "(?:expat|mit)", ""), "apache": ("apache", "apache", "1 1.1 2"), "isc": ("isc", "isc", ""),
     "bsd-2-clause": ("bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)", ""),
     "bsd-3-clause": ("bsd", "(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)", ""),
     "bsd-4-clause": ("bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)", ""), "0bsd": ("bsd", "(?:0bsd|zero clause bsd)", ""),
-    "gpl": ("g", "(?:gnu general public|gnu gpl|gpl)", "1 2 3"), "lgpl": ("l", "(?:gnu (?:lesser|library) general public|gnu lgpl|lgpl)", "2 2.1 3"),
-    "agpl": ("a", "(?:gnu affero general public|affero general public|gnu agpl|agpl)", "1 3"),
-    "gfdl": ("documentation", "(?:gnu )?free documentation", "1.1 1.2 1.3"), "mpl": ("m", "(?:mozilla public|mpl)", "1 1.1 2"),
-    "epl": ("e", "(?:eclipse public|epl)", "1 2"), "cpl": ("common public", "common public", "1"), "eupl": ("eu", "(?:european union public|eupl)", "1.1 1.2"),
-    "cddl": ("d", "(?:common development and distribution|cddl)", "1 1.1"), "artistic": ("artistic", "(?:perl )?artistic", "1 2"),
+    "gpl": ("general public| gpl ", "(?:gnu general public|gnu gpl|gpl)", "1 2 3"), "lgpl": ("general public| lgpl ", "(?:gnu (?:lesser|library) general public|gnu lgpl|lgpl)", "2 2.1 3"),
+    "agpl": ("affero| agpl ", "(?:gnu affero general public|affero general public|gnu agpl|agpl)", "1 3"),
+    "gfdl": ("documentation", "(?:gnu )?free documentation", "1.1 1.2 1.3"), "mpl": ("mozilla| mpl ", "(?:mozilla public|mpl)", "1 1.1 2"),
+    "epl": ("eclipse| epl ", "(?:eclipse public|epl)", "1 2"), "cpl": ("common public", "common public", "1"), "eupl": ("european union| eupl ", "(?:european union public|eupl)", "1.1 1.2"),
+    "cddl": ("common development| cddl ", "(?:common development and distribution|cddl)", "1 1.1"), "artistic": ("artistic", "(?:perl )?artistic", "1 2"),
     "zlib": ("zlib", "(?:zlib libpng|zlib)", ""), "boost": ("boost", "boost software", "1"), "unlicense": ("unlicense", "unlicense", ""),
     "wtfpl": ("wtfpl", "wtfpl", "2"), "postgresql": ("postgresql", "postgresql", ""), "python": ("python", "python software foundation", "2"),
-    "php": ("php", "php", "3 3.01"), "ruby": ("ruby", "ruby", ""), "ofl": ("o", "(?:sil open font|ofl)", "1 1.1"), "afl": ("academic", "academic free", "2.1 3"),
+    "php": ("php", "php", "3 3.01"), "ruby": ("ruby", "ruby", ""), "ofl": ("sil open| ofl ", "(?:sil open font|ofl)", "1 1.1"), "afl": ("academic", "academic free", "2.1 3"),
     "osl": ("open software", "open software", "1 2 2.1 3"), "ms-pl": ("microsoft", "microsoft public", ""), "ms-rl": ("microsoft", "microsoft reciprocal", ""),
     "upl": ("universal", "universal permissive", "1"), "ncsa": ("ncsa", "(?:university of illinois )?ncsa(?: open source)?", ""), "vim": ("vim", "vim", ""),
     "openssl": ("openssl", "openssl", ""), "x11": ("x11", "x11", ""), "curl": ("curl", "curl", ""), "icu": ("icu", "icu", ""), "ecl": ("educational", "educational community", "1 2"),
     "cecill": ("cecill", "cecill(?: [bc])?", "1 2 2.1"), "odbl": ("database", "open(?: data commons open)? database", "1"), "bsl": ("business", "business source", "1 1.1"),
-    "sspl": ("s", "(?:server side public|sspl)", "1"), "elastic": ("elastic", "elastic", "1 2"), "json": ("json", "json", ""), "lppl": ("latex", "latex project public", "1 1.2 1.3"),
+    "sspl": ("server side| sspl ", "(?:server side public|sspl)", "1"), "elastic": ("elastic", "elastic", "1 2"), "json": ("json", "json", ""), "lppl": ("latex", "latex project public", "1 1.2 1.3"),
     "qpl": ("q public", "q public", "1"), "ibm-pl": ("ibm", "ibm public", "1"), "apsl": ("apple", "apple public source", "1 2"), "w3c": ("w3c", "w3c(?: software)?", ""), "zpl": ("zope", "zope public", "2 2.1"),
 }
+#: Names that also mean a program, a format or an organisation; only a text that speaks of licenses can mean the license.
+AMBIGUOUS = {
+    "apache", "isc", "zlib", "postgresql", "python", "python-2", "php", "php-3", "php-3.01", "ruby", "ncsa", "vim", "openssl", "x11", "curl", "icu", "elastic", "elastic-1", "elastic-2", "json", "w3c",
+}
 #: Creative Commons terms, short and in full.
 COMMONS = {
     "by": "attribution", "by-sa": "attribution share ?alike", "by-nd": "attribution no ?deriv(?:ative)?s", "by-nc": "attribution non ?commercial",
@@ -56,6 +60,8 @@ FORMS = (
     (0.8, "{0} licen[cs]e{1}"),
     (0.6, "{0}{1} licen[cs]ed?"),
 )
+#: The second form in texts without the word license, where "published by" a name says nothing of a license.
+BARE_GRANT = "(?:released|distributed|available|provided|published|covered|used) (?:only )?(?:under|subject to) (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{0}{1}"
 
 
 @dataclass(frozen=True)
@@ -63,8 +69,9 @@ class Rule:
     label: str
     priority: int  # 0 is the highest
     confidence: float
-    keyword: str
+    keywords: tuple[str, ...]
     pattern: re.Pattern
+    says_license: bool = True  # runs in texts with the word license, else in those without it
 
 
 @lru_cache(maxsize=1)
@@ -75,20 +82,21 @@ def rules() -> tuple[Rule, ...]:
         for version in versions.split():
             names.append((f"{label}-{version}", keyword, name, f" (?:only )?(?:version |v ?)?{version.replace('.', ' ')}(?: 0)?"))
         names.append((label, keyword, name, ""))
-    names += [(f"cc-{short}", "c", f"(?:cc {short.replace('-', ' ')}|creative commons {full})", "(?: (?:international|unported|[1-4] 0))*") for short, full in COMMONS.items()]
+    names += [(f"cc-{short}", "cc by|creative commons", f"(?:cc {short.replace('-', ' ')}|creative commons {full})", "(?: (?:international|unported|[1-4] 0))*") for short, full in COMMONS.items()]
     made = []
-    for place, (confidence, form) in enumerate(FORMS):
+    for place, confidence, form, says_license in [*((i, *f, True) for i, f in enumerate(FORMS)), (1, 0.9, BARE_GRANT, False)]:
         for label, keyword, name, version in names:
-            pattern = re.compile(f"(?<= ){form.format(name, version)}(?= )".encode())
-            made.append(Rule(label, 2 * place + (not version), confidence, keyword, pattern))
+            if says_license or label not in AMBIGUOUS:
+                pattern = re.compile(f"(?<= ){form.format(name, version)}(?= )".encode())
+                made.append(Rule(label, 2 * place + (not version), confidence, tuple(keyword.split("|")), pattern, says_license))
     return tuple(made)
 
 
 @lru_cache(maxsize=1)
 def keywords() -> ahocorasick.Automaton:
-    """Finds keywords of rules and ``licen``, without which only base phrases can match."""
+    """Finds the keywords of all rules."""
     automaton = ahocorasick.Automaton()
-    for word in {r.keyword for r in rules()} | {"licen", "cc by nc"}:
+    for word in {k for r in rules() for k in r.keywords}:
         automaton.add_word(word, word)
     automaton.make_automaton()
     return automaton
@@ -99,14 +107,14 @@ def scan(text: str | None) -> dict:
     words = WORD.findall((text or "").encode("utf-8", "replace").lower())
     joined = b" " + b" ".join(words) + b" "
     base, found = [], []
-    if b"licen" in joined or b" cc by nc " in joined:
-        for phrase, label in BASE_PHRASES.items():
-            bare, at = f" {phrase} ".encode(), -1
-            while (at := joined.find(bare, at + 1)) >= 0:
-                base.append((at + 1, at + len(bare) - 1, label))
-        present = {word for _, word in keywords().iter(joined.decode("latin-1"))}
+    for phrase, label in BASE_PHRASES.items():
+        bare, at = f" {phrase} ".encode(), -1
+        while (at := joined.find(bare, at + 1)) >= 0:
+            base.append((at + 1, at + len(bare) - 1, label))
+    if present := {word for _, word in keywords().iter(joined.decode("latin-1"))}:
+        says_license = b"licen" in joined
         for rule in rules():
-            if rule.keyword in present:
+            if rule.says_license == says_license and not present.isdisjoint(rule.keywords):
                 found += [(rule.priority, m.start(), m.end(), rule) for m in rule.pattern.finditer(joined)]
     kept: list[tuple[int, int, Rule]] = []
     for _, start, end, rule in sorted(found, key=lambda d: (d[0], d[1] - d[2], d[1], d[3].label)):
