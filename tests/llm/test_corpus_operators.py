@@ -113,6 +113,14 @@ def test_languages_of_spans(spark):
         assert value(model.best_path(scores)) == pytest.approx(max(map(value, grid)), abs=1e-3)
 
 
+def test_rare_languages_are_learned(spark):
+    english, german = "the house and the garden with flowers ", "das haus und der garten mit blumen "
+    known = spark.createDataFrame([(i, english * 40, "en") for i in range(400)] + [(400, german * 20, "de")], "doc_id long, text string, lang string")
+    for sample_docs in (5, 2_000):
+        model = langid.train(known, sample_docs)
+        assert (model.label(german)[0], model.label(english)[0]) == ("de", "en")
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i * 7 % 50), None, "abc"[min(i % 10, 2)], 0.0) for i in range(600)]
     mix = mixing.mix(spark.createDataFrame(rows, DOCS), [3.0, 1.0, 2.0])

@@ -145,15 +145,16 @@ def is_held_out(doc_id: Column, folds: int, fold: int) -> Column:
 def train(labelled: DataFrame, sample_docs: int = 2_000) -> LanguageModel:
     """A model from ``labelled`` (``doc_id, text, lang``).
 
-    At most about ``sample_docs`` texts are used, picked by a hash of their id.
+    At most about ``sample_docs`` texts of each language are used, picked by a
+    hash, so that a rare language is learned as well as a frequent one.
     Counts go to the driver as one row per language and n-gram slot.  Rows
     without text or language are left out; without any row left, every text is
     labelled ``und``.
     """
     usable = labelled.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
-    total = usable.count()
-    if total > sample_docs:
-        usable = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * sample_docs / total))
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("n_texts"))
+    draw = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**40 - 1)) / F.lit(float(2**40))
+    usable = usable.join(F.broadcast(sizes), "lang").filter(draw * F.col("n_texts") < sample_docs)
 
     def count(batches):
         for batch in batches:
@@ -177,8 +178,11 @@ def train(labelled: DataFrame, sample_docs: int = 2_000) -> LanguageModel:
             counts[int(item), languages.index(lang)] = n
         else:
             scripts.setdefault(item, {})[lang] = n
-    # a language uses a script if it has a hundredth of what the script's main language has
-    return LanguageModel(languages, counts, {s: [x for x, n in by.items() if n * 100 >= max(by.values())] for s, by in scripts.items()})
+    # a language uses a script if a hundredth of its own words are written in it
+    words = Counter()
+    for by in scripts.values():
+        words.update(by)
+    return LanguageModel(languages, counts, {s: [x for x, n in by.items() if n * 100 >= words[x]] for s, by in scripts.items()})
 
 
 def labelled(docs: DataFrame, model: LanguageModel) -> DataFrame:
