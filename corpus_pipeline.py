@@ -25,8 +25,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return found.withColumn("lang", F.col("language.lang_pred")).select(docs.columns)
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One row for each id and text; different texts without an id or with the same one all stay."""
+    # few ids repeat, so that only their rows are moved
+    repeated = stored(docs.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("repeated_id")))
+    same = F.col("doc_id").eqNullSafe(F.col("repeated_id"))
+    return docs.join(repeated, same, "left_anti").unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies, the one with the smallest id."""
+    docs = without_repeated_rows(docs)
     return docs.join(near_dup.near_duplicates(docs).filter("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

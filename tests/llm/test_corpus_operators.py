@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vaultline.llm import bpe, chat, langid, licenses, mixing, near_dup, neighbours, pii, quality, search
 from vaultline.llm.queries import vocabulary
 
@@ -131,6 +132,18 @@ def test_mix_meets_its_targets(spark):
     assert out.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(r[1] for r in taken)
 
 
+def test_mix_takes_rows_without_or_with_repeated_ids(spark):
+    rows = [(None, f"a{i} b c", None, "s", 0.0) for i in range(5)] + [(7, "x y z", None, "s", 0.0)] * 3
+    out = mixing.mixed(spark.createDataFrame(rows, DOCS), [1.0], budget_share=2.0)
+    assert Counter(r["text"] for r in out.collect()) == {**{f"a{i} b c": 2 for i in range(5)}, "x y z": 6}
+
+
+def test_repeated_rows_are_dropped_with_near_copies(spark):
+    rows = [(None, "one text", None, "s", 0.0), (None, "another", None, "s", 0.0), (7, "x y z", None, "s", 0.0), (7, "x y z", None, "s", 0.0), (8, "x y z", None, "s", 0.0)]
+    out = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "")
+    assert Counter((r["doc_id"], r["text"]) for r in out.collect()) == {(None, "one text"): 1, (None, "another"): 1, (7, "x y z"): 1}
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     draw, values = random.Random(3), []
     for size in (6, 40, 200):

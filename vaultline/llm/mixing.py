@@ -57,23 +57,23 @@ def water_fill(sources: DataFrame, budget_share: float, max_epochs: float) -> Da
         "cap", "fill", "budget", "capped", "open_weight", "place", "level")
 
 
-def mix(docs: DataFrame, weights: list[float], budget_share: float = 1.5, max_epochs: float = 2.0, seed: int = 7) -> DataFrame:
+def mix(docs: DataFrame, weights: list[float], budget_share: float = 1.5, max_epochs: float = 2.0, seed: int = 7, keep: tuple[str, ...] = ()) -> DataFrame:
     """How often each document goes into the mix.
 
     ``docs`` holds ``doc_id, text, source``.  Returns per row ``doc_id, source, size,
     source_size, target, repeats, part, taken``: whole repetitions, the words of
-    a last partial one, and all words taken.  Null texts and texts without
+    a last partial one, and all words taken, then the columns ``keep``.  Null texts and texts without
     words have size 0 and are repeated with the whole repetitions of their
     source.  A null source is a source of its own.  The same rows give the same
     mix, however they are partitioned; equal rows (id, source and size) are
     told apart by an arbitrary order.
     """
     draw = (F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("size")).bitwiseAND(F.lit(2**40 - 1)) / F.lit(float(2**40))).alias("draw")
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).select("*", draw))
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *keep).select("*", draw))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     targets = stored(water_fill(cyclic_weights(sources, weights), budget_share, max_epochs))
     placed = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
-        "doc_id", sized["source"], "size", "draw", "source_size", "target",
+        "doc_id", sized["source"], "size", "draw", "source_size", "target", *keep,
         F.floor(F.col("draw") * F.ceil(F.col("n_docs") / GROUP_DOCS)).alias("part_no"))
     groups = placed.groupBy("source", "part_no").agg(F.sum("size").alias("words"))
     offsets = groups.select("source", "part_no", F.coalesce(F.sum("words").over(
@@ -89,7 +89,7 @@ def mix(docs: DataFrame, weights: list[float], budget_share: float = 1.5, max_ep
     whole = (F.col("size") > 0) & (F.col("part") == F.col("size"))
     out = out.withColumn("repeats", F.col("repeats") + whole.cast("long")).withColumn("part", F.when(whole, F.lit(0)).otherwise(F.col("part")))
     return out.select("doc_id", "source", "size", "source_size", "target", "repeats", "part",
-                      (F.col("repeats") * F.col("size") + F.col("part")).alias("taken"))
+                      (F.col("repeats") * F.col("size") + F.col("part")).alias("taken"), *keep)
 
 
 def first_words(text: Column, n: Column) -> Column:
@@ -101,13 +101,15 @@ def first_words(text: Column, n: Column) -> Column:
 def mixed(docs: DataFrame, weights: list[float], budget_share: float = 1.5, max_epochs: float = 2.0, seed: int = 7) -> DataFrame:
     """``docs`` as the mix takes them: a row for each repetition, a partial one with its first words.
 
-    ``doc_id`` must be unique and not null.  Documents that the mix leaves out
-    and those without words are missing.
+    Every row counts for itself, also without an id or with that of another
+    row.  Documents that the mix leaves out and those without words are missing.
     """
-    plan = mix(docs, weights, budget_share, max_epochs, seed)
+    # stored, so that a row has the same number in the plan and in the documents
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    plan = mix(rows, weights, budget_share, max_epochs, seed, keep=("_row",))
     last = (F.col("part") > 0).cast("long")
     plan = plan.filter("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.struct("repeats", "part", (F.col("repeats") + last).alias("copies")).alias("_mix"))
-    copies = docs.join(plan, docs["doc_id"] == plan["_id"]).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_mix.copies"))))
-    text = F.when(F.col("_copy") > F.col("_mix.repeats"), first_words(docs["text"], F.col("_mix.part"))).otherwise(docs["text"])
-    return copies.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+        F.col("_row").alias("_planned"), F.struct("repeats", "part", (F.col("repeats") + last).alias("copies")).alias("_mix"))
+    copies = rows.join(plan, rows["_row"] == plan["_planned"]).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_mix.copies"))))
+    text = F.when(F.col("_copy") > F.col("_mix.repeats"), first_words(rows["text"], F.col("_mix.part"))).otherwise(rows["text"])
+    return copies.select(*[text.alias(c) if c == "text" else rows[c] for c in docs.columns])
