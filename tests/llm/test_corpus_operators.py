@@ -76,6 +76,26 @@ def test_licenses_named_without_the_word_license(text, labels):
     assert licenses.scan(text)["labels"] == labels
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice. 2. Redistributions in binary form must reproduce the above copyright notice. """
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, and to permit persons to whom the Software is furnished to do so"""
+NOTICE = ", subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies. "
+ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+ADVERTISING = "3. All advertising materials mentioning features or use of this software must display a notice. "
+NAMES = "Neither the name of the holder nor the names of its contributors may be used to endorse products."
+
+
+@pytest.mark.parametrize("text, labels", [
+    (BSD, "bsd-2-clause"), (BSD + NAMES, "bsd-3-clause"), (BSD + ADVERTISING + NAMES, "bsd-4-clause"), (BSD + BSD + NAMES, "bsd-2-clause,bsd-3-clause"),
+    (MIT + NOTICE, "mit"), (MIT + ".", "mit-0"), (MIT + NOTICE + "Except as contained in this notice, the name of the holder shall not be used.", "x11"),
+    (ISC + ", provided that the above copyright notice and this permission notice appear in all copies.", "isc"), (ISC + ".", "0bsd"),
+    ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License", "gpl-3"),
+])
+def test_licenses_known_by_their_clauses(text, labels):
+    assert licenses.scan(text)["labels"] == labels
+
+
 def test_quality_is_learned_from_preferences(spark):
     draw = random.Random(1)
     words = "river stone light garden window morning letter quiet road table".split()

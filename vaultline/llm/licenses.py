@@ -63,6 +63,45 @@ FORMS = (
 #: The second form in texts without the word license, where "published by" a name says nothing of a license.
 BARE_GRANT = "(?:released|distributed|available|provided|published|covered|used) (?:only )?(?:under|subject to) (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{0}{1}"
 
+#: Up to 250 words in between, but not past the start of another license of the same kind.
+BSD_START = "redistribution and use in source and binary forms"
+BSD_REST = f"(?:(?! {BSD_START} ) [^ ]+){{0,250}}?"
+MIT_START = "permission is hereby granted free of charge to any person obtaining a copy"
+MIT_REST = f"(?:(?! {MIT_START} ) [^ ]+){{0,250}}?"
+ISC_START = "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+NO_ENDORSEMENT = "(?:neither the names? of|may not be used to endorse or promote)"
+#: Licenses by their own clauses and notices: label, priority, keyword, pattern.  A variant with a further clause goes before those without it.
+CLAUSES = (
+    ("bsd-4-clause", 0, BSD_START, f"{BSD_START}{BSD_REST} all advertising materials mentioning features or use of this software(?:{BSD_REST} {NO_ENDORSEMENT})?"),
+    ("bsd-3-clause-clear", 0, BSD_START, f"{BSD_START}{BSD_REST} {NO_ENDORSEMENT}{BSD_REST} no express or implied licenses to any party s patent rights"),
+    ("bsd-3-clause", 1, BSD_START, f"{BSD_START}{BSD_REST} {NO_ENDORSEMENT}"),
+    ("bsd-2-clause", 2, BSD_START, f"{BSD_START}{BSD_REST} redistributions in binary form must reproduce"),
+    ("bsd-1-clause", 3, BSD_START, f"{BSD_START}{BSD_REST} redistributions of source code must retain"),
+    ("bsd", 4, BSD_START, BSD_START),
+    ("json", 0, MIT_START, f"{MIT_START}{MIT_REST} shall be used for good not evil"),
+    ("ncsa", 0, MIT_START, f"{MIT_START}{MIT_REST} to deal with the software without restriction{MIT_REST} neither the names? of"),
+    ("x11", 0, MIT_START, f"{MIT_START}{MIT_REST} except as contained in this notice the names? of"),
+    ("mit", 1, MIT_START, f"{MIT_START}{MIT_REST} (?:the above|this) copyright notice and this permission notice"),
+    ("mit-0", 2, MIT_START, f"{MIT_START}{MIT_REST} to permit persons to whom the software is furnished to do so(?! subject to)"),
+    ("mit", 3, MIT_START, MIT_START),
+    ("isc", 0, "permission to use copy modify", f"{ISC_START} provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0bsd", 1, "permission to use copy modify", f"{ISC_START}(?! provided)"),
+    ("postgresql", 0, "permission to use copy modify", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("hpnd", 1, "permission to use copy modify", "permission to use copy modify(?: and)? distribute(?: and sell)? this software and its documentation for any purpose(?: and without fee| without fee)? is hereby granted"),
+    ("boost-1", 0, "any person or organization obtaining", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("zlib", 0, "altered source versions", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("unlicense", 0, "free and unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", 0, "do what the fuck", "you just do what the fuck you want to"),
+    ("beerware", 0, "buy me a beer", "if we meet some day and you think this stuff is worth it you can buy me a beer"),
+    ("fsf-all-permissive", 0, "copying and distribution", "copying and distribution of this file with or without modification are permitted in any medium without royalty"),
+    ("apache-2", 0, "you may not use this file except", "you may not use this file except in compliance with the license you may obtain a copy of the license at (?:https? )?www apache org licenses license 2 0"),
+    ("mpl-2", 0, "this source code form", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    *((f"{label}-{version}", 0, "it under the terms of the gnu", f"you can redistribute it and or modify it under the terms of the gnu {name} general public license as published by the free software foundation (?:either )?version {version.replace('.', ' ')}(?: 0)?".replace("  ", " "))
+      for label, name, versions in (("gpl", "", "1 2 3"), ("lgpl", "(?:lesser|library)", "2 2.1 3"), ("agpl", "affero", "3")) for version in versions.split()),
+    ("cc0-1", 0, "affirmer", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+    ("ofl-1.1", 0, "font software", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -71,12 +110,12 @@ class Rule:
     confidence: float
     keywords: tuple[str, ...]
     pattern: re.Pattern
-    says_license: bool = True  # runs in texts with the word license, else in those without it
+    says_license: bool | None = None  # runs in texts with the word license, in those without it, or (None) in all
 
 
 @lru_cache(maxsize=1)
 def rules() -> tuple[Rule, ...]:
-    """All rules: each license in each version and form, named versions before unnamed ones."""
+    """All rules: each license in each version and form, named versions before unnamed ones, and the licenses' own clauses."""
     names = []
     for label, (keyword, name, versions) in LICENSES.items():
         for version in versions.split():
@@ -89,6 +128,7 @@ def rules() -> tuple[Rule, ...]:
             if says_license or label not in AMBIGUOUS:
                 pattern = re.compile(f"(?<= ){form.format(name, version)}(?= )".encode())
                 made.append(Rule(label, 2 * place + (not version), confidence, tuple(keyword.split("|")), pattern, says_license))
+    made += [Rule(label, priority, 1.0, (keyword,), re.compile(f"(?<= ){pattern}(?= )".encode())) for label, priority, keyword, pattern in CLAUSES]
     return tuple(made)
 
 
@@ -114,7 +154,7 @@ def scan(text: str | None) -> dict:
     if present := {word for _, word in keywords().iter(joined.decode("latin-1"))}:
         says_license = b"licen" in joined
         for rule in rules():
-            if rule.says_license == says_license and not present.isdisjoint(rule.keywords):
+            if rule.says_license in (None, says_license) and not present.isdisjoint(rule.keywords):
                 found += [(rule.priority, m.start(), m.end(), rule) for m in rule.pattern.finditer(joined)]
     kept: list[tuple[int, int, Rule]] = []
     for _, start, end, rule in sorted(found, key=lambda d: (d[0], d[1] - d[2], d[1], d[3].label)):
