@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import bpe, langid, licenses, mixing, near_dup, neighbours, pii, quality, search
+from vaultline.llm import bpe, langid, licenses, mixing, near_dup, neighbours, perplexity, pii, quality, resampling, search
 
 MIX_WEIGHTS = [3.0, 1.0, 2.0]
 
@@ -75,3 +75,13 @@ def related_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents most related to every fiftieth one."""
     docs = table(spark, folder, "documents")
     return search.search(docs, docs.filter("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts on each document's words and lines, and whether it passes the quality rules."""
+    return perplexity.check_quality(table(spark, folder, "documents"))
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of the documents that looks most like the benchmark texts, drawn by importance."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
