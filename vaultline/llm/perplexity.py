@@ -140,7 +140,7 @@ def with_log_probability(docs: DataFrame, model: DataFrame) -> DataFrame:
     parts = math.ceil(model.count() / PART)
     docs = docs.withColumn("log_p", F.lit(0.0))
     for number in range(parts):
-        part = model.filter(F.pmod(F.xxhash64("key"), F.lit(parts)) == number).toPandas().sort_values("key")
+        part = model.filter(F.pmod(F.xxhash64("key"), F.lit(parts)) == number).toArrow().sort_by("key")
         shared = docs.sparkSession.sparkContext.broadcast((part["key"].to_numpy(), part["log_p"].to_numpy()))
 
         def log_probability(text, shared=shared):
