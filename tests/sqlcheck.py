@@ -7,7 +7,7 @@ import duckdb
 
 RAW_TABLES = (
     "customers", "accounts", "atm_pos", "credit_card", "loans", "kyc",
-    "digital_logs", "fraud_events", "market_quotes",
+    "digital_logs", "fraud_events", "market_quotes", "partner_atm_pos", "partner_fraud_events",
 )
 
 

@@ -4,7 +4,7 @@ the sf0.01 sample and on the odd sample (nulls, repeated rows, repeated keys).""
 import pytest
 
 from sqlcheck import assert_same
-from vaultline.operators import analytics, enrich, marts, quality, silver, summaries
+from vaultline.operators import analytics, enrich, identity, marts, quality, repayments, silver, summaries
 from vaultline.plans import queries as q
 from vaultline.sources import market
 
@@ -63,6 +63,8 @@ CASES = {
     "orphan_references": (q.orphan_references, quality.ORPHAN_REFERENCES_SQL),
     "validate_landing_files": (q.validate_landing_files, quality.VALIDATE_LANDING_FILES_SQL),
     "flatten_market_quotes": (q.flatten_market_quotes, market.FLATTEN_MARKET_QUOTES_SQL),
+    "resolve_customer_identities": (q.resolve_customer_identities, identity.CUSTOMER_IDENTITIES_SQL),
+    "loan_repayment_calendar": (q.loan_repayment_calendar, repayments.LOAN_REPAYMENT_CALENDAR_SQL),
     "latest_market_quotes": (q.latest_market_quotes, market.LATEST_MARKET_QUOTES_SQL),
 }
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultline.functions.rules import DEFAULT_SNAPSHOT_DATE
 from vaultline.operators.silver import silver_table
 from vaultline.plans import lake as L
+from vaultline.plans import masking
 from vaultline.sources import market
 from vaultline.sources.raw import read_raw
 from vaultline.sources.schemas import SILVER_NAMES
@@ -56,6 +57,14 @@ def register_gold_tables(spark: SparkSession, source_dir: str, load_date: dt.dat
     return L.register_gold_tables(spark, lake)
 
 
+def publish_masked_gold(spark: SparkSession, source_dir: str, load_date: dt.date = LOAD_DATE, secret: bytes | None = None) -> DataFrame:
+    """Publish gold from ``source_dir`` for the date, then its masked copy; returns the masked customers."""
+    lake = L.Lake.for_session(spark)
+    L.refresh_silver(spark, lake, load_date, source_dir=source_dir)
+    L.publish_gold(spark, lake, load_date, load_date)
+    return masking.publish_masked_gold(spark, lake, secret)
+
+
 def daily_batch_run(spark: SparkSession, source_dir: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
     return L.daily_batch_run(spark, source_dir, L.Lake.for_session(spark), load_date, load_date)
 

@@ -12,8 +12,8 @@ newest folder.  So:
   leaves other dates alone;
 - a job stopped partway leaves only uncommitted folders that nothing reads, so
   rerunning it gives the same visible tables as one uninterrupted run;
-- nothing is deleted or overwritten in place, and an executor lost during a
-  write cannot leave a half-written table behind;
+- nothing is overwritten in place, and an executor lost during a write cannot
+  leave a half-written table behind; only erasing customers deletes versions;
 - the log doubles as the audit trail of gold writes and compactions, and it
   survives the session (the default catalog does not, so tables are
   re-registered from the log).
@@ -30,7 +30,7 @@ import os
 import uuid
 import threading
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 from vaultline.functions.rules import DEFAULT_SNAPSHOT_DATE
 from vaultline.operators import enrich, quality, summaries
 from vaultline.operators.silver import silver_table
-from vaultline.session import lake_root, path_exists
+from vaultline.session import delete_folder, lake_root, path_exists
 from vaultline.sources import bronze, market
 from vaultline.sources.raw import read_raw
 from vaultline.sources.schemas import (
@@ -82,6 +82,7 @@ class Lake:
         self.schema = schema
         self._pending: list | None = None
         self._lock = threading.Lock()
+        self._made: set[str] = set()
 
     @classmethod
     def for_session(cls, spark: SparkSession, schema: str = "gold") -> Lake:
@@ -155,7 +156,15 @@ class Lake:
         if load_date is not None:
             parts.append(f"load_date={load_date.isoformat()}")
         parts.append(f"v-{stamp}-{uuid.uuid4().hex[:8]}")
-        return os.path.join(*parts)
+        path = os.path.join(*parts)
+        self._made.add(path)
+        return path
+
+    def remove_own(self, paths: Iterable[str]) -> None:
+        """Delete those of ``paths`` that this object wrote itself; all others are left alone."""
+        for path in self._made.intersection(paths):
+            delete_folder(self.spark, path)
+            self._made.discard(path)
 
     def write(self, df: DataFrame, layer: str, table: str, load_date: dt.date | None = None,
               fmt: str = "parquet", operation: str = "WRITE", max_records_per_file: int | None = None) -> tuple[str, int]:

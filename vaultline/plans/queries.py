@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.columns import strict_utc_timestamp
 from vaultline.functions.rules import DEFAULT_SNAPSHOT_DATE, Rules
-from vaultline.operators import analytics, enrich, graph, marts, models, quality, sketches, summaries
+from vaultline.operators import (
+    analytics, enrich, forecast, graph, identity, marts, models, quality, repayments, sketches, summaries,
+)
 from vaultline.operators.cleaning import dedup_by_key
 from vaultline.operators.silver import LOGIN_COLUMNS, silver_table
 from vaultline.session import cut_lineage, fresh_folder, lake_root
@@ -374,3 +376,20 @@ def transaction_amount_anomalies(spark: SparkSession, source_dir: str) -> DataFr
 def shared_device_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Devices of the fraud events, with their customers and the ring they link."""
     return graph.shared_device_report(read_raw(spark, source_dir, "fraud_events"))
+
+
+# --- identities, schedules and forecasts ----------------------------------------------
+
+def resolve_customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One person id for all customer ids registered for the same person."""
+    return identity.resolve_customer_identities(read_raw(spark, source_dir, "customers"), read_raw(spark, source_dir, "kyc"))
+
+
+def loan_repayment_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Instalments that running loans bring in each month."""
+    return repayments.loan_repayment_calendar(silver(spark, source_dir, "loans", repayments.SCHEDULE_COLUMNS))
+
+
+def atm_cash_forecast(spark: SparkSession, source_dir: str, month: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
+    """Each city's ATM withdrawals for every day of a month, forecast from the days before it."""
+    return forecast.atm_cash_forecast(daily_transactions(spark, source_dir), month)

@@ -82,6 +82,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all its files; callers pass only folders that they made themselves."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders directly under ``path`` (empty if it does not exist)."""
     jvm = spark.sparkContext._jvm
