@@ -4,7 +4,7 @@ the sf0.01 sample and on the odd sample (nulls, repeated rows, repeated keys).""
 import pytest
 
 from sqlcheck import assert_same
-from vaultline.operators import analytics, enrich, identity, marts, quality, repayments, silver, summaries
+from vaultline.operators import analytics, enrich, history, identity, marts, quality, repayments, silver, summaries
 from vaultline.plans import queries as q
 from vaultline.sources import market
 
@@ -65,6 +65,9 @@ CASES = {
     "flatten_market_quotes": (q.flatten_market_quotes, market.FLATTEN_MARKET_QUOTES_SQL),
     "resolve_customer_identities": (q.resolve_customer_identities, identity.CUSTOMER_IDENTITIES_SQL),
     "loan_repayment_calendar": (q.loan_repayment_calendar, repayments.LOAN_REPAYMENT_CALENDAR_SQL),
+    "customer_state_at_transaction": (q.customer_state_at_transaction, history.CUSTOMER_STATE_SQL),
+    "customer_timeline": (q.customer_timeline, history.CUSTOMER_TIMELINE_SQL),
+    "card_in_two_cities": (q.card_in_two_cities, history.CARD_IN_TWO_CITIES_SQL),
     "latest_market_quotes": (q.latest_market_quotes, market.LATEST_MARKET_QUOTES_SQL),
 }
 

@@ -9,7 +9,7 @@ import pytest
 
 from vaultline.plans import queries as q
 
-SKIP = {"customer_segments_kmeans", "loan_default_model", "fraud_rings", "resolve_customer_identities"}  # these train or iterate eagerly
+SKIP = {"customer_segments_kmeans", "loan_default_model", "fraud_rings", "resolve_customer_identities", "spread_fraud_risk"}  # these train or iterate eagerly
 READ_ONLY = sorted(
     name for name, fn in inspect.getmembers(q, inspect.isfunction)
     if fn.__module__ == q.__name__ and not name.startswith("_") and name not in SKIP

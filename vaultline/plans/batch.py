@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultline.functions.rules import DEFAULT_SNAPSHOT_DATE
 from vaultline.operators.silver import silver_table
 from vaultline.plans import lake as L
-from vaultline.plans import masking
+from vaultline.plans import clustering, masking
 from vaultline.sources import market
 from vaultline.sources.raw import read_raw
 from vaultline.sources.schemas import SILVER_NAMES
@@ -65,6 +65,13 @@ def publish_masked_gold(spark: SparkSession, source_dir: str, load_date: dt.date
     return masking.publish_masked_gold(spark, lake, secret)
 
 
+def cluster_transactions(spark: SparkSession, source_dir: str, load_date: dt.date = LOAD_DATE, files: int = 64) -> DataFrame:
+    """Store the cleaned transactions by customer and date; returns what each file holds."""
+    lake = L.Lake.for_session(spark)
+    rows = silver_table(read_raw(spark, source_dir, "atm_pos"), "atm_pos")
+    return clustering.file_ranges(clustering.read_clustered(lake, clustering.cluster_transactions(lake, rows, load_date, files), rows))
+
+
 def daily_batch_run(spark: SparkSession, source_dir: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
     return L.daily_batch_run(spark, source_dir, L.Lake.for_session(spark), load_date, load_date)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vaultline.functions.columns import strict_utc_timestamp
 from vaultline.functions.rules import DEFAULT_SNAPSHOT_DATE, Rules
 from vaultline.operators import (
-    analytics, enrich, forecast, graph, identity, marts, models, quality, repayments, sketches, summaries,
+    active_periods, analytics, enrich, forecast, graph, history, identity, marts, models, quality, repayments, risk_spread, sketches, summaries,
 )
 from vaultline.operators.cleaning import dedup_by_key
 from vaultline.operators.silver import LOGIN_COLUMNS, silver_table
@@ -393,3 +393,50 @@ def loan_repayment_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 def atm_cash_forecast(spark: SparkSession, source_dir: str, month: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
     """Each city's ATM withdrawals for every day of a month, forecast from the days before it."""
     return forecast.atm_cash_forecast(daily_transactions(spark, source_dir), month)
+
+
+# --- customers over time and among others ----------------------------------------------
+
+# Tables of the partner network, laid out like the bank's own.
+PARTNER_TABLES = {"partner_atm_pos": "atm_pos", "partner_fraud_events": "fraud_events"}
+
+
+def own_and_partner(spark: SparkSession, source_dir: str, tables: Iterable[str]) -> dict[str, DataFrame]:
+    """Raw tables by name, those of the partner network included."""
+    return {t: spark.read.schema(RAW_SCHEMAS[PARTNER_TABLES.get(t, t)]).parquet(os.path.join(source_dir, f"{t}.parquet")) for t in tables}
+
+
+def customer_state_at_transaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each transaction with the customer's document, accounts and loans as of its day."""
+    raw = own_and_partner(spark, source_dir, ("atm_pos", "partner_atm_pos", "kyc", "accounts", "loans"))
+    return history.customer_state_at_transaction({t: raw[t] for t in ("atm_pos", "partner_atm_pos")}, raw["kyc"], raw["accounts"], raw["loans"])
+
+
+def customer_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Everything dated about each customer in one numbered list."""
+    return history.customer_timeline(own_and_partner(spark, source_dir, history.DATED))
+
+
+def card_in_two_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Card transactions of one customer in two cities within an hour."""
+    raw = own_and_partner(spark, source_dir, ("atm_pos", "partner_atm_pos"))
+    return history.card_in_two_cities({t: silver_table(rows, "atm_pos", columns=history.CARD_USE_COLUMNS) for t, rows in raw.items()})
+
+
+def spread_fraud_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fraud score of each customer, spread over shared devices and IP addresses."""
+    columns = ["event_id", "customer_id", "fraud_score", "device_id", "ip"]
+    own, partner = (rows.select(columns).dropDuplicates(["event_id"]) for rows in own_and_partner(spark, source_dir, ("fraud_events", "partner_fraud_events")).values())
+    return risk_spread.spread_fraud_risk(own.unionByName(partner))
+
+
+def active_customers_any_period(spark: SparkSession, source_dir: str, periods: DataFrame | None = None) -> DataFrame:
+    """Distinct active customers in any periods, from daily summaries built table by table."""
+    summaries_dir = fresh_folder(os.path.join(lake_root(spark), "summaries"), "active-customers")
+    raw = own_and_partner(spark, source_dir, ("digital_logs", "atm_pos", "partner_atm_pos"))
+    for table, rows in raw.items():
+        day = F.to_date(F.substring("login_time", 1, 10)) if table == "digital_logs" else F.col("transaction_date")
+        if table == "digital_logs":
+            rows = rows.where(strict_utc_timestamp("login_time").isNotNull())
+        active_periods.add_active_days(rows.select("customer_id", day.alias("day")), summaries_dir)
+    return active_periods.active_customers(spark, summaries_dir, periods)
