@@ -126,6 +126,7 @@ def test_languages_of_spans(spark):
     model = langid.train(known)
     assert [s[2] for s in model.spans(english * 3 + german * 3 + greek)] == ["en", "de", "el"]
     assert model.label("12 34 !")[0] == "und" and model.label(None) == ("und", 0.0)
+    assert model.label("½ ² ① Ⅷ") == ("und", 0.0) and model.spans("½ Ⅷ") == []
     draw = np.random.default_rng(2)
     for _ in range(50):  # the short cut for texts of one language gives the same as trying every sequence
         scores = draw.normal(0, 6, (5, 3)).astype(np.float32)
@@ -149,7 +150,9 @@ def test_mix_meets_its_targets(spark):
     assert all(abs(r[1] - r[2]) <= 1 and r[2] <= 2 * r[3] for r in taken)
     assert sum(r[2] for r in taken) == pytest.approx(1.5 * sum(r[3] for r in taken))
     out = mixing.mixed(spark.createDataFrame(rows, DOCS), [3.0, 1.0, 2.0])
-    assert out.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(r[1] for r in taken)
+    # texts stay whole, so that each source may miss its target by half of its longest text
+    words = {r[0]: r[1] for r in out.groupBy("source").agg(F.sum(mixing.word_count(F.col("text")))).collect()}
+    assert all(abs(words[r[0]] - r[1]) <= 25 for r in taken) and {(r["doc_id"], r["text"]) for r in out.collect()} <= {(r[0], r[1]) for r in rows}
 
 
 def test_mix_takes_rows_without_or_with_repeated_ids(spark):

@@ -35,6 +35,11 @@ UNKNOWN = "und"
 MEMO_LETTERS = 2_000_000
 
 
+def has_letter(word: str) -> bool:
+    """Number signs such as ½ and Ⅷ look like letters to ``WORD``, but tell no language."""
+    return word.isalpha() or any(map(str.isalpha, word))
+
+
 def ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Slots of all letter n-grams of lower-case words, with marked word ends, and the place of each one's word."""
     points = np.frombuffer(f"${'$'.join(words)}$".encode("utf-32-le"), np.uint32)
@@ -121,7 +126,7 @@ class LanguageModel:
 
     def spans(self, text: str) -> list[tuple[int, int, str]]:
         """(start, end, language) of each span, in characters."""
-        found = list(WORD.finditer(text))
+        found = [m for m in WORD.finditer(text) if has_letter(m[0])]
         if not found:
             return []
         path = self.best_path(self.scores([m[0].lower() for m in found]))
@@ -130,7 +135,7 @@ class LanguageModel:
 
     def label(self, text: str | None) -> tuple[str, float]:
         """The language with most letters in its spans, and their share."""
-        words = WORD.findall((text or "").lower())
+        words = list(filter(has_letter, WORD.findall((text or "").lower())))
         if not words:
             return UNKNOWN, 0.0
         path = self.best_path(self.scores(words))

@@ -92,24 +92,18 @@ def mix(docs: DataFrame, weights: list[float], budget_share: float = 1.5, max_ep
                       (F.col("repeats") * F.col("size") + F.col("part")).alias("taken"), *keep)
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """The text up to the end of its ``n``-th word."""
-    ws, word = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
-    return F.regexp_substr(text, F.concat(F.lit(f"^(?:{ws}*+{word}++){{"), n.cast("string"), F.lit("}+")))
-
-
 def mixed(docs: DataFrame, weights: list[float], budget_share: float = 1.5, max_epochs: float = 2.0, seed: int = 7) -> DataFrame:
-    """``docs`` as the mix takes them: a row for each repetition, a partial one with its first words.
+    """``docs`` as the mix takes them: a row for each repetition.
 
-    Every row counts for itself, also without an id or with that of another
-    row.  Documents that the mix leaves out and those without words are missing.
+    Texts stay whole: one that the mix takes in part comes in if that part is at
+    least half of it.  Every row counts for itself, also without an id or with
+    that of another row.  Documents that the mix leaves out and those without
+    words are missing.
     """
     # stored, so that a row has the same number in the plan and in the documents
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
     plan = mix(rows, weights, budget_share, max_epochs, seed, keep=("_row",))
-    last = (F.col("part") > 0).cast("long")
-    plan = plan.filter("taken > 0").select(
-        F.col("_row").alias("_planned"), F.struct("repeats", "part", (F.col("repeats") + last).alias("copies")).alias("_mix"))
-    copies = rows.join(plan, rows["_row"] == plan["_planned"]).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_mix.copies"))))
-    text = F.when(F.col("_copy") > F.col("_mix.repeats"), first_words(rows["text"], F.col("_mix.part"))).otherwise(rows["text"])
-    return copies.select(*[text.alias(c) if c == "text" else rows[c] for c in docs.columns])
+    copies = F.col("repeats") + (2 * F.col("part") >= F.greatest("size", F.lit(1))).cast("long")
+    plan = plan.filter("size > 0").select(F.col("_row").alias("_planned"), copies.alias("_copies")).filter("_copies > 0")
+    repeated = rows.join(plan, rows["_row"] == plan["_planned"]).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    return repeated.select(*[rows[c] for c in docs.columns])
