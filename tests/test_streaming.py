@@ -90,6 +90,22 @@ def test_high_risk_alert_windows(spark, scratch):
     assert got == [("C9", "2025-05-01 08:00:00", "2025-05-01 08:10:00", 3, 300)]
 
 
+def test_each_alert_is_written_once(spark, scratch):
+    # made-up fraud events in three batches: an alert, an unrelated event, one more event of the alert
+    def event(i, customer, minute):
+        return (i, customer, None, 10, None, None, 90, f"2025-05-01 08:0{minute}:00", None)
+
+    root = os.path.join(scratch, f"once-{uuid.uuid4().hex[:8]}")
+    batches = [[event(f"{c}{i}", c, i) for c in ("A", "B") for i in range(3)], [event("C0", "C", 1), event("A0", "A", 0)], [event("A3", "A", 4)]]
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, RAW_SCHEMAS["fraud_events"]).coalesce(1).write.parquet(os.path.join(root, "feed", str(n)))
+        alerts = fraud.high_risk_alerts(spark, os.path.join(root, "feed", "*"), os.path.join(root, "out"), os.path.join(root, "ckpt"))
+    assert {(r["Customer_Id"], r["High_Risk_Events"]) for r in alerts.collect()} == {("A", 4), ("B", 3)} and alerts.count() == 2
+    written = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").schema("Customer_Id string, High_Risk_Events long, _epoch int").parquet(
+        *[os.path.join(root, "out", name) for name in os.listdir(os.path.join(root, "out")) if name.startswith("epoch=")])
+    assert sorted(tuple(r) for r in written.collect()) == [("A", 3, 0), ("A", 4, 2), ("B", 3, 0)]
+
+
 def test_stop_mid_stream_then_resume(spark, odd_dir, scratch):
     import time
 

@@ -1,13 +1,16 @@
 """Streaming sources and sinks shared by the streaming jobs.
 
 Sources are folders that receive files over time (the fraud feed, session
-logs), read with the declared raw schema.  Two sinks are used:
+logs), read with the declared raw schema.  Three sinks are used:
 
 - the file sink (append mode), exactly once through its own metadata log;
 - a snapshot sink for complete-mode results: each micro-batch writes the whole
   (small) result to a new folder and appends a commit row naming it, so a
   replayed batch after a restart simply commits again and readers always see
-  one complete snapshot.
+  one complete snapshot;
+- a change sink for alerts (update mode): each micro-batch writes only new and
+  changed rows, committed in the same way, and readers take the newest row of
+  each key.
 """
 
 from __future__ import annotations
@@ -40,7 +43,7 @@ def read_feed(spark: SparkSession, folder: str, table: str, fmt: str = "parquet"
 
 
 def snapshot_writer(out_dir: str):
-    """foreachBatch function writing each batch's full result as a committed snapshot."""
+    """foreachBatch function writing each batch's rows to a folder of its own and committing it."""
 
     def write(batch: DataFrame, epoch: int) -> None:
         path = os.path.join(out_dir, f"epoch={epoch}-{uuid.uuid4().hex[:8]}")
@@ -52,6 +55,21 @@ def snapshot_writer(out_dir: str):
     return write
 
 
+def change_writer(out_dir: str):
+    """``snapshot_writer`` for update mode: its rows also carry the batch they come from."""
+    write = snapshot_writer(out_dir)
+    return lambda batch, epoch: write(batch.withColumn("_epoch", F.lit(epoch)), epoch)
+
+
+def read_changes(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """The newest committed row of each key of a change sink."""
+    paths = [r["path"] for r in spark.read.schema(SNAPSHOT_LOG).parquet(os.path.join(out_dir, "_commits")).select("path").collect()]
+    rows = spark.read.parquet(*paths)
+    columns = [c for c in rows.columns if c != "_epoch"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "_epoch").alias("row"))
+    return newest.select(*[F.col("row")[c].alias(c) for c in columns])
+
+
 def read_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     """Newest committed snapshot of a snapshot sink."""
     log_dir = os.path.join(out_dir, "_commits")

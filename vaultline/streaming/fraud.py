@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vaultline.functions.columns import strict_utc_timestamp
 from vaultline.operators.silver import SILVER_SQL, silver_columns
 from vaultline.operators.summaries import FRAUD_BY_DAY_SQL
-from vaultline.streaming.feeds import read_feed, read_snapshot, run_available, snapshot_writer
+from vaultline.streaming.feeds import change_writer, read_changes, read_feed, read_snapshot, run_available, snapshot_writer
 
 
 def distinct_events(raw: DataFrame) -> DataFrame:
@@ -80,9 +80,10 @@ def high_risk_alerts_stream(raw: DataFrame, min_score: int = 80, min_events: int
 
 def high_risk_alerts(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str,
                      fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """All alerts so far.  Each batch writes only alerts that are new or whose counts changed."""
     alerts = high_risk_alerts_stream(read_feed(spark, feed_dir, "fraud_events", fmt, max_files_per_trigger))
-    run_available(alerts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(out_dir)), checkpoint)
-    return read_snapshot(spark, out_dir)
+    run_available(alerts.writeStream.outputMode("update").foreachBatch(change_writer(out_dir)), checkpoint)
+    return read_changes(spark, out_dir, ["Customer_Id", "Window_Start"])
 
 
 # DuckDB statements of the final results after the whole feed.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.columns import strict_utc_timestamp
-from vaultline.streaming.feeds import read_feed, read_snapshot, run_available, snapshot_writer
+from vaultline.streaming.feeds import change_writer, read_changes, read_feed, run_available
 
 
 def failed_login_alerts_stream(raw: DataFrame, min_failures: int = 3, window: str = "15 minutes") -> DataFrame:
@@ -28,9 +28,10 @@ def failed_login_alerts_stream(raw: DataFrame, min_failures: int = 3, window: st
 
 def failed_login_alerts(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str,
                         fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """All alerts so far.  Each batch writes only alerts that are new or whose counts changed."""
     alerts = failed_login_alerts_stream(read_feed(spark, feed_dir, "digital_logs", fmt, max_files_per_trigger))
-    run_available(alerts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(out_dir)), checkpoint)
-    return read_snapshot(spark, out_dir)
+    run_available(alerts.writeStream.outputMode("update").foreachBatch(change_writer(out_dir)), checkpoint)
+    return read_changes(spark, out_dir, ["Customer_Id", "Window_Start"])
 
 
 # DuckDB statement of the final result after the whole feed.
