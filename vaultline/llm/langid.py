@@ -32,7 +32,7 @@ LONGEST_NGRAM = 4
 SWITCH_PENALTY = 8.0
 UNKNOWN = "und"
 #: Letters of all words whose scores a worker keeps; beyond that it starts afresh.
-MEMO_LETTERS = 2_000_000
+MEMO_LETTERS = 500_000
 
 
 def has_letter(word: str) -> bool:
