@@ -189,17 +189,24 @@ def candidate_links(prints: DataFrame, labels: DataFrame | None = None) -> DataF
     return tiled.repartition("key", "tile").sortWithinPartitions("key", "tile", "doc_id").mapInPandas(compare(labels is None), "a long, b long").distinct()
 
 
+def similar(a: bytes, b: bytes) -> bool:
+    """Whether two shingle sets, as sorted hashes, have a similarity of at least 0.75."""
+    size = (len(a) + len(b)) // 8
+    both = len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
+    return both * 100 >= (size - both) * 75
+
+
 def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets have a similarity of at least 0.75."""
     pairs = stored(pairs)
     involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     if involved.count() <= BROADCAST_IDS:
         involved = F.broadcast(involved)
-    shingles = F.udf(lambda text: shingle_hashes(text).view(np.int64).tolist(), "array<long>", useArrow=False)
+    shingles = F.udf(lambda text: shingle_hashes(text).tobytes(), "binary", useArrow=False)
     sets = stored(docs.join(involved, "doc_id", "left_semi").select("doc_id", shingles("text").alias("hashes")))
     a, b = (sets.select(F.col("doc_id").alias(x), F.col("hashes").alias(f"set_{x}")) for x in "ab")
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    return stored(pairs.join(a, "a").join(b, "b").filter(both * 100 >= (F.size("set_a") + F.size("set_b") - both) * 75).select("a", "b").distinct())
+    alike = F.udf(similar, "boolean", useArrow=False)
+    return stored(pairs.join(a, "a").join(b, "b").filter(alike("set_a", "set_b")).select("a", "b").distinct())
 
 
 def labelled(links: DataFrame) -> DataFrame:
