@@ -29,6 +29,8 @@ def without_repeated_rows(docs: DataFrame) -> DataFrame:
     """One row for each id and text; different texts without an id or with the same one all stay."""
     # few ids repeat, so that only their rows are moved
     repeated = stored(docs.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("repeated_id")))
+    if repeated.isEmpty():
+        return docs
     same = F.col("doc_id").eqNullSafe(F.col("repeated_id"))
     return docs.join(repeated, same, "left_anti").unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
