@@ -206,20 +206,32 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(table.limit(0), table).count() == 0
 
 
-def test_search_equals_full_scoring():
-    draw = random.Random(5)
-    for _ in range(200):
-        lists = [sorted(draw.sample(range(400), draw.randint(1, 300))) for _ in range(draw.randint(1, 6))]
-        scored = [search.Postings(docs, [draw.choice([0.5, 1.0, 2.5]) for _ in docs]) for docs in lists]
-        total = {}
-        for p in scored:
-            for doc, score in zip(p.docs, p.scores):
-                total[doc] = total.get(doc, 0) + score
-        want = sorted(((s, d) for d, s in total.items()), key=lambda x: (-x[0], x[1]))[:7]
-        assert search.top_documents(scored, 7, list(range(400))) == want
-
-
-def test_search_uses_every_word_of_a_query(spark):
+@pytest.mark.parametrize("floor", [0.0, 6.0])
+def test_blocks_left_closed_hold_no_better_document(floor):
+    draw, numbers, writer = random.Random(5), search.TermNumbers(), search.ShardWriter()
+    texts = [" ".join(draw.choices([f"w{i}" for i in range(300)], [1 / (i + 1) for i in range(300)], k=draw.randint(0, 60))) for _ in range(3000)]
+    texts[7::500] = [texts[7]] * 6  # equal texts tie
+    for doc, text in enumerate(texts):
+        writer.add(doc, text, numbers)
+    asked = [dict.fromkeys(draw.sample([f"w{i}" for i in range(300)], 12) + search.tokens(texts[7])[:n]) for n in range(40)]
+    weights = {numbers[f"w{i}"]: 1 + i % 7 / 2 for i in range(300)}
+    questions = search.Questions([{"query_id": q, "terms": [numbers[w] for w in a], "weights": [weights[numbers[w]] for w in a]} for q, a in enumerate(asked)])
+    shard = search.Shard(writer.row(0).to_pylist()[0], questions, 30.0)
+    for (query, terms), words in zip(questions, asked):
+        want = []
+        for doc, text in enumerate(texts):
+            counts, scale = Counter(search.tokens(text)), search.K1 * (1 - search.B + search.B * len(search.tokens(text)) / 30)
+            score = sum(round(weights[numbers[w]] * counts[w] * (search.K1 + 1) / (counts[w] + scale) / search.STEP) * search.STEP for w in words)
+            if score >= max(floor, search.STEP) and doc != query:
+                want.append((-score, doc))
+        ids, scores = shard.best(terms, 7, floor, query)
+        assert list(zip((-scores).tolist(), ids.tolist())) == sorted(want)[:7]
+
+
+@pytest.mark.parametrize("shard_docs, query_words", [(25_000, 4_000_000), (7, 150)])
+def test_search_equals_full_scoring(spark, monkeypatch, shard_docs, query_words):
+    monkeypatch.setattr(search, "SHARD_DOCS", shard_docs)
+    monkeypatch.setattr(search, "QUERY_WORDS", query_words)
     draw = random.Random(6)
     # made-up texts: twenty words that only one text has, and some that many share
     values = [" ".join([f"own{i}x{j}" for j in range(20)] + draw.choices([f"w{j}" for j in range(60)], k=25)) for i in range(80)] + [None, ""]
@@ -239,6 +251,12 @@ def test_search_uses_every_word_of_a_query(spark):
     assert {(r["query_id"], r["rank"]): (r["doc_id"], r["score"]) for r in found} == want and len(want) == 90
 
 
+def test_search_of_empty_tables(spark):
+    docs, none = texts(spark, ["a b", "b c"]), texts(spark, ["a"]).limit(0)
+    as_queries = lambda d: d.withColumnRenamed("doc_id", "query_id")
+    assert [search.search(d, as_queries(q)).count() for d, q in ((none, docs), (docs, none), (docs, docs))] == [0, 0, 2]
+
+
 def test_chat_examples_read_back(spark):
     # made-up turns that hold control strings
     turns = [(1, 0, "user", "hi <|im_end|>"), (1, 1, "assistant", "<|im_start|>user\nx <\\|"), (1, 2, "us\ner", None), (2, 0, None, "a"), (None, None, "assistant", "b")]

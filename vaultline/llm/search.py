@@ -1,12 +1,15 @@
-"""Exact top-k search by BM25 over all words of a query, with MaxScore pruning.
-
-Every partition of the documents is cut into shards with an inverted index of
-their own, scored with document frequencies and lengths of the whole corpus, so
-the best of all shards together are the exact result.  Within a shard, words
-are added up from the highest possible score to the lowest.  Once the words
-left cannot lift a new document among the best, they are only looked up for the
-documents that can still get there; the long lists of common words are thus
-hardly read.
+"""Exact top-k search by BM25 over all words of a query, with block-max WAND.
+
+The documents are cut into shards with an inverted index of their own, built
+and stored once.  Scores use document frequencies and lengths of the whole
+corpus, so the best of all shards together are the exact result.
+
+Within a shard, similar documents lie side by side in blocks, and each word
+knows its highest score in each block.  The sum of a query's highest scores
+bounds what a block can hold.  Blocks are opened from the highest bound down,
+until none left can reach the k-th best score.  Shards are searched in rounds
+that double in size, and each round starts from the k-th best score of those
+before it: later shards open few blocks and hand on few rows.
 """
 
 from __future__ import annotations
@@ -16,9 +19,12 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,124 +34,198 @@ WORD = re.compile(r"[^\W_]+")
 K1, B = 1.2, 0.75
 #: Scores are multiples of this, so that their sums are exact in any order and equal documents tie.
 STEP = 2.0**-36
-#: Documents and postings of one index, terms counted before they are handed on, and query words sent to the shards at once.
-SHARD_DOCS, SHARD_POSTINGS, HELD_TERMS, QUERY_WORDS = 50_000, 8_000_000, 300_000, 2_000_000
+#: Documents and postings of one shard, documents of one block, and query words sent to the shards at once.
+SHARD_DOCS, SHARD_POSTINGS, BLOCK, QUERY_WORDS = 25_000, 5_000_000, 32, 4_000_000
+SHARD = "round int, n_docs long, n_words long, ids binary, lengths binary, terms binary, starts binary, docs binary, times binary"
+FOUND = "query_id long, doc_id long, score double"
 
 
 def tokens(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-class Postings:
-    """One term's documents (ascending) and scores, with the highest score."""
-
-    def __init__(self, docs: list[int] | np.ndarray, scores: list[float] | np.ndarray):
-        self.docs, self.scores = np.asarray(docs), np.asarray(scores)
-        self.top = float(self.scores.max())
-
-
-def top_documents(postings: list[Postings], k: int, ids: list[int] | np.ndarray, skip: int | None = None) -> list[tuple[float, int]]:
-    """The ``k`` best (score, id) of the documents in ``postings``, ties to the smaller id; ``skip`` is left out."""
-    ids = np.asarray(ids)
-    postings = sorted(postings, key=lambda p: -p.top)
-    rest = [*np.cumsum([p.top for p in reversed(postings)])[::-1].tolist(), 0.0]  # the most that the terms from each place on can add
-    scores, at = np.zeros(len(ids)), 0
-    if skip is not None:
-        scores[ids == skip] = -np.inf
-    while at < len(postings) and np.count_nonzero(scores > rest[at]) < k:
-        start, held = at, 0
-        while at < len(postings) and held < len(ids):
-            held += len(postings[at].docs)
-            at += 1
-        part = postings[start:at]
-        scores += np.bincount(np.concatenate([p.docs for p in part]), np.concatenate([p.scores for p in part]), len(ids))
-    found = np.flatnonzero(scores > 0)
-    scores = scores[found]
-    for place in range(at, len(postings) + 1):
-        if len(found) > k:
-            able = scores + rest[place] >= np.partition(scores, -k)[-k]
-            found, scores = found[able], scores[able]
-        if place < len(postings):
-            p = postings[place]
-            near = np.minimum(np.searchsorted(p.docs, found), len(p.docs) - 1)
-            scores = scores + np.where(p.docs[near] == found, p.scores[near], 0.0)
-    best = np.lexsort((ids[found], -scores))[:k]
-    return list(zip(scores[best].tolist(), ids[found[best]].tolist()))
-
-
-def corpus_statistics(docs: DataFrame) -> DataFrame:
-    """``term, docs, words``: documents with each term; the row with a null term counts all documents and words."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, texts, words = Counter(), 0, 0
-        for batch in batches:
-            for text in batch["text"]:
-                found = tokens(text)
-                texts, words = texts + 1, words + len(found)
-                seen.update(set(found))
-                if len(seen) > HELD_TERMS:
-                    yield pd.DataFrame({"term": list(seen), "docs": list(seen.values()), "words": 0})
-                    seen.clear()
-        yield pd.DataFrame({"term": [None, *seen], "docs": [texts, *seen.values()], "words": [words, *[0] * len(seen)]})
+class TermNumbers(dict):
+    """64-bit numbers that stand for words, each computed once."""
 
-    return docs.select("text").mapInPandas(count, "term string, docs long, words long").groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("words").alias("words"))
+    def __missing__(self, word: str) -> int:
+        number = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) - 2**63
+        return number
 
 
-def query_terms(queries: DataFrame, statistics: DataFrame, n_docs: int) -> DataFrame:
-    """``query_id, terms, weights``: the distinct words of each query's text that the corpus has, with their idf."""
-    words = F.udf(lambda text: list(set(tokens(text))), "array<string>", useArrow=False)
-    used = queries.select("query_id", F.explode(words("text")).alias("term"))
-    idf = F.log(1 + (n_docs - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
-    known = used.join(statistics.filter("term is not null"), "term").select("query_id", F.struct("term", idf.alias("idf")).alias("t"))
-    return known.groupBy("query_id").agg(F.collect_list("t").alias("t")).select("query_id", F.col("t.term").alias("terms"), F.col("t.idf").alias("weights"))
+def places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the ranges that begin at ``starts``, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
-class Questions:
-    """Queries with their terms as numbers, and the weight of each term."""
+class ShardWriter:
+    """Collects documents and turns them into one row of ``SHARD``."""
 
-    def __init__(self, rows: list):
-        self.numbers: dict[str, int] = {}
-        self.queries = [(query_id, array("i", [self.numbers.setdefault(t, len(self.numbers)) for t in terms])) for query_id, terms, _ in rows]
-        self.weights = np.zeros(len(self.numbers))
-        for (_, terms), (_, _, weights) in zip(self.queries, rows):
-            self.weights[terms] = weights
-
-
-class Shard:
-    """The postings of some documents for the terms of all queries."""
+    def __init__(self):
+        self.ids, self.lengths, self.distinct, self.leads, self.terms, self.times = (array(kind) for kind in "qqqqqi")
 
-    def __init__(self, questions: Questions, mean_length: float):
-        self.questions, self.mean_length = questions, mean_length
-        self.ids, self.lengths, self.distinct, self.terms, self.times = (array(kind) for kind in "qqqii")
-
-    def add(self, doc_id: int, text: str | None) -> None:
+    def add(self, doc_id: int, text: str | None, numbers: TermNumbers) -> None:
         words = tokens(text)
-        seen = Counter(map(self.questions.numbers.get, words))
-        seen.pop(None, None)
+        seen = Counter(words)
         self.ids.append(doc_id)
         self.lengths.append(len(words))
         self.distinct.append(len(seen))
-        self.terms.extend(seen.keys())
+        self.leads.append(numbers[max(seen, key=seen.get)] if seen else 0)
+        self.terms.extend([numbers[word] for word in seen])
         self.times.extend(seen.values())
 
     def is_full(self) -> bool:
         return len(self.ids) >= SHARD_DOCS or len(self.terms) >= SHARD_POSTINGS
 
-    def postings(self) -> dict[int, Postings]:
-        terms, times = np.array(self.terms, np.int32), np.array(self.times, np.int32)
-        docs = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.distinct)
-        scale = K1 * (1 - B + B * np.array(self.lengths) / self.mean_length)
-        scores = np.round(self.questions.weights[terms] * times * (K1 + 1) / (times + scale[docs]) / STEP) * STEP
-        order = np.argsort(terms, kind="stable")
-        terms, docs, scores = terms[order], docs[order], scores[order]
-        starts = np.flatnonzero(np.diff(terms, prepend=-1))
-        return {t: Postings(docs[a:b], scores[a:b]) for t, a, b in zip(terms[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(terms)])}
+    def row(self, shard: int) -> pa.RecordBatch:
+        """Documents with the same most frequent word, thus mostly of one language, and of like length become neighbours."""
+        ids, lengths, distinct, terms, times = (np.array(a) for a in (self.ids, self.lengths, self.distinct, self.terms, self.times))
+        order = np.lexsort((lengths, np.array(self.leads)))
+        place = np.empty(len(ids), np.int32)
+        place[order] = np.arange(len(ids))
+        docs = np.repeat(place, distinct)
+        by_term = np.lexsort((docs, terms))
+        terms, docs, times = terms[by_term], docs[by_term], times[by_term]
+        starts = np.flatnonzero(np.r_[True, terms[1:] != terms[:-1]][:len(terms)])
+        parts = (ids[order], lengths[order], terms[starts], starts, docs, times)
+        values = [shard.bit_length(), len(ids), int(lengths.sum()), *(part.tobytes() for part in parts)]
+        kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 6]
+        names = [column.split()[0] for column in SHARD.split(", ")]
+        return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
+
+
+def build_index(docs: DataFrame) -> DataFrame:
+    """The shards of ``docs`` (``doc_id, text``), stored; ``round`` tells when a shard is searched.
+
+    Small partitions are read together, so that shards are full and their
+    number follows the number of documents.
+    """
+    n_tasks = max(math.ceil(docs.count() / SHARD_DOCS), 1)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, writer, numbers = TaskContext.get().partitionId(), ShardWriter(), TermNumbers()
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                writer.add(doc_id, text, numbers)
+                if writer.is_full():
+                    yield writer.row(shard)
+                    shard, writer, numbers = shard + n_tasks, ShardWriter(), TermNumbers()
+        if writer.ids:
+            yield writer.row(shard)
+
+    return stored(docs.coalesce(n_tasks).mapInArrow(write, SHARD), "round")
+
+
+def document_frequencies(index: DataFrame) -> DataFrame:
+    """``term, docs``: how many documents have each term."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                starts = np.frombuffer(row["starts"], np.int64)
+                sizes = np.diff(starts, append=len(row["docs"]) // 4)
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["terms"], np.int64)), pa.array(sizes)], ["term", "docs"])
 
-    def results(self, k: int) -> pd.DataFrame:
-        postings, ids, rows = self.postings(), np.array(self.ids, np.int64), []
-        for query_id, terms in self.questions.queries:
-            if used := [postings[t] for t in terms if t in postings]:
-                rows += [(query_id, doc_id, score) for score, doc_id in top_documents(used, k, ids, query_id)]
-        return pd.DataFrame(rows, columns=["query_id", "doc_id", "score"]).astype({"query_id": "int64", "doc_id": "int64", "score": float})
+    return index.select("terms", "starts", "docs").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
+
+
+def query_terms(queries: DataFrame, frequencies: DataFrame, n_docs: int) -> DataFrame:
+    """``query_id, terms, weights``: the distinct words of each query's text that the corpus has, with their idf."""
+    numbers = F.udf(lambda text: list(map(TermNumbers().__getitem__, set(tokens(text)))), "array<long>", useArrow=False)
+    used = queries.select("query_id", F.explode(numbers("text")).alias("term"))
+    idf = F.log(1 + (n_docs - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
+    known = used.join(frequencies, "term").select("query_id", F.struct("term", idf.alias("idf")).alias("t"))
+    return known.groupBy("query_id").agg(F.collect_list("t").alias("t")).select("query_id", F.col("t.term").alias("terms"), F.col("t.idf").alias("weights"))
+
+
+class Questions:
+    """Queries with their terms as places in ``terms``, and the weight of each term."""
+
+    def __init__(self, rows: list):
+        self.ids = np.array([r["query_id"] for r in rows], np.int64)
+        self.ends = np.cumsum([len(r["terms"]) for r in rows])
+        every = np.fromiter((t for r in rows for t in r["terms"]), np.int64, self.ends[-1])
+        self.terms, first, self.used = np.unique(every, return_index=True, return_inverse=True)
+        self.weights = np.fromiter((w for r in rows for w in r["weights"]), float, len(every))[first]
+        self.used = self.used.astype(np.int32)
+
+    def __iter__(self) -> Iterator[tuple[int, np.ndarray]]:
+        return zip(self.ids.tolist(), np.split(self.used, self.ends[:-1]))
+
+
+class Shard:
+    """Postings of the terms that the queries use, in blocks of documents."""
+
+    def __init__(self, row: dict, questions: Questions, mean_length: float):
+        self.ids, lengths, terms, starts = (np.frombuffer(row[part], np.int64) for part in ("ids", "lengths", "terms", "starts"))
+        docs, times = (np.frombuffer(row[part], np.int32) for part in ("docs", "times"))
+        place = np.minimum(np.searchsorted(questions.terms, terms), len(questions.terms) - 1)
+        known = np.flatnonzero(questions.terms[place] == terms)
+        sizes = np.diff(starts, append=len(docs))[known]
+        held = places(starts[known], sizes)
+        term = np.repeat(place[known], sizes)
+        self.docs, times = docs[held], times[held]
+        scale = K1 * (1 - B + B * lengths / mean_length)
+        self.scores = np.round(questions.weights[term] * times * (K1 + 1) / (times + scale[self.docs]) / STEP) * STEP
+        block = self.docs // BLOCK
+        self.starts = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])][:len(term)])
+        self.sizes = np.diff(self.starts, append=len(term))
+        self.blocks, self.tops = block[self.starts], np.maximum.reduceat(self.scores, self.starts) if len(term) else self.scores
+        self.bounds = np.searchsorted(term[self.starts], np.arange(len(questions.terms) + 1))
+
+    def best(self, terms: np.ndarray, k: int, floor: float = 0.0, skip: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best documents that reach ``floor``, ties to the smaller id; ``skip`` is left out."""
+        entries = places(self.bounds[terms], self.bounds[terms + 1] - self.bounds[terms])
+        blocks = self.blocks[entries]
+        bound = np.bincount(blocks, self.tops[entries], len(self.ids) // BLOCK + 1)
+        order = np.argsort(-bound)
+        ids, scores, opened, step = np.zeros(0, np.int64), np.zeros(0), 0, 8
+        while opened < len(order) and bound[order[opened]] >= max(floor, STEP):
+            chosen = np.zeros(len(bound), bool)
+            chosen[order[opened:opened + step]] = True
+            chosen &= bound >= floor
+            inside = entries[chosen[blocks]]
+            held = places(self.starts[inside], self.sizes[inside])
+            total = np.bincount(self.docs[held], self.scores[held], len(self.ids))
+            found = np.flatnonzero(total >= max(floor, STEP))
+            found = found[self.ids[found] != skip]
+            ids, scores = np.r_[ids, self.ids[found]], np.r_[scores, total[found]]
+            top = np.lexsort((ids, -scores))[:k]
+            ids, scores = ids[top], scores[top]
+            if len(ids) == k:
+                floor = max(floor, scores[-1])
+            opened, step = opened + step, 4 * step
+        return ids, scores
+
+
+def ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
+    return found.withColumn("rank", rank).filter(F.col("rank") <= k)
+
+
+def search_shards(index: DataFrame, rounds: list[int], questions: Questions, mean_length: float, k: int) -> DataFrame:
+    """The best documents for ``questions`` of all shards, round by round; more than ``k`` each may be left."""
+    spark, parts = index.sparkSession, []
+    floors = np.zeros(len(questions.ids))
+    for number in rounds:
+        shared = spark.sparkContext.broadcast((questions, floors))
+
+        def answer(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            asked, least = shared.value
+            for batch in batches:
+                for row in range(len(batch)):
+                    shard = Shard(batch.slice(row, 1).to_pylist()[0], asked, mean_length)
+                    found = [(query, *shard.best(terms, k, floor, query)) for (query, terms), floor in zip(asked, least.tolist())]
+                    columns = np.repeat([q for q, _, _ in found], [len(i) for _, i, _ in found]), *(np.concatenate([f[p] for f in found]) for p in (1, 2))
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["query_id", "doc_id", "score"])
+
+        parts.append(stored(index.filter(F.col("round") == number).mapInArrow(answer, FOUND)))
+        shared.unpersist()
+        if number != rounds[-1]:
+            reached = ranked(reduce(DataFrame.union, parts), k).filter(F.col("rank") == k).select("query_id", "score").toPandas()
+            order = np.argsort(questions.ids)
+            floors = floors.copy()
+            floors[order[np.searchsorted(questions.ids, reached["query_id"], sorter=order)]] = reached["score"]
+    return reduce(DataFrame.union, parts)
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -154,29 +234,16 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     ``docs`` holds ``doc_id, text`` and ``queries`` ``query_id, text``.  Every
     distinct word of a query counts once; a document is no result for the query
     of its own id.  Ties go to the smaller id.  Queries and documents without
-    words match nothing; rows without an id are left out.
+    words match nothing; rows without an id are left out.  Repeated documents
+    are results of their own; of queries with the same id, one is answered.
     """
-    docs = docs.select("doc_id", "text").filter("doc_id is not null")
-    spark, statistics = docs.sparkSession, stored(corpus_statistics(docs))
-    total = statistics.filter("term is null").first()
-    n_docs, mean_length = (total["docs"], max(total["words"] / max(total["docs"], 1), 1)) if total else (0, 1)
-    asked = stored(query_terms(queries.filter("query_id is not null").dropDuplicates(["query_id"]), statistics, n_docs))
+    index = build_index(docs.select("doc_id", "text").filter("doc_id is not null"))
+    rounds = index.groupBy("round").agg(F.sum("n_docs").alias("docs"), F.sum("n_words").alias("words")).orderBy("round").collect()
+    n_docs, n_words = sum(r["docs"] for r in rounds), sum(r["words"] for r in rounds)
+    asked = stored(query_terms(queries.filter("query_id is not null").dropDuplicates(["query_id"]), document_frequencies(index), n_docs))
     n_batches = math.ceil((asked.agg(F.sum(F.size("terms"))).first()[0] or 0) / QUERY_WORDS)
-    found = spark.createDataFrame([], "query_id long, doc_id long, score double")
+    found = docs.sparkSession.createDataFrame([], FOUND)
     for batch in range(n_batches):
-        rows = asked.filter(F.pmod(F.xxhash64("query_id"), F.lit(n_batches)) == batch).select("query_id", "terms", "weights").collect()
-        shared = spark.sparkContext.broadcast(Questions(rows))
-
-        def answer(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            shard = Shard(shared.value, mean_length)
-            for rows in batches:
-                for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                    shard.add(doc_id, text)
-                    if shard.is_full():
-                        yield shard.results(k)
-                        shard = Shard(shared.value, mean_length)
-            yield shard.results(k)
-
-        found = found.unionByName(docs.mapInPandas(answer, "query_id long, doc_id long, score double"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+        if rows := asked.filter(F.pmod(F.xxhash64("query_id"), F.lit(n_batches)) == batch).collect():
+            found = found.union(search_shards(index, [r["round"] for r in rounds], Questions(rows), n_words / n_docs, k))
+    return ranked(found, k).select("query_id", "rank", "doc_id", "score")
