@@ -207,21 +207,21 @@ def test_nearest_vectors(spark):
 
 
 @pytest.mark.parametrize("floor", [0.0, 6.0])
-def test_blocks_left_closed_hold_no_better_document(floor):
-    draw, numbers, writer = random.Random(5), search.TermNumbers(), search.ShardWriter()
+def test_documents_below_the_bound_are_no_result(floor):
+    draw, writer = random.Random(5), search.ShardWriter()
     texts = [" ".join(draw.choices([f"w{i}" for i in range(300)], [1 / (i + 1) for i in range(300)], k=draw.randint(0, 60))) for _ in range(3000)]
     texts[7::500] = [texts[7]] * 6  # equal texts tie
     for doc, text in enumerate(texts):
-        writer.add(doc, text, numbers)
+        writer.add(doc, text)
     asked = [dict.fromkeys(draw.sample([f"w{i}" for i in range(300)], 12) + search.tokens(texts[7])[:n]) for n in range(40)]
-    weights = {numbers[f"w{i}"]: 1 + i % 7 / 2 for i in range(300)}
-    questions = search.Questions([{"query_id": q, "terms": [numbers[w] for w in a], "weights": [weights[numbers[w]] for w in a]} for q, a in enumerate(asked)])
+    weights = {search.term_number(f"w{i}"): 1 + i % 7 / 2 for i in range(300)}
+    questions = search.Questions([{"query_id": q, "terms": [search.term_number(w) for w in a], "weights": [weights[search.term_number(w)] for w in a]} for q, a in enumerate(asked)])
     shard = search.Shard(writer.row(0).to_pylist()[0], questions, 30.0)
     for (query, terms), words in zip(questions, asked):
         want = []
         for doc, text in enumerate(texts):
             counts, scale = Counter(search.tokens(text)), search.K1 * (1 - search.B + search.B * len(search.tokens(text)) / 30)
-            score = sum(round(weights[numbers[w]] * counts[w] * (search.K1 + 1) / (counts[w] + scale) / search.STEP) * search.STEP for w in words)
+            score = sum(round(weights[search.term_number(w)] * counts[w] * (search.K1 + 1) / (counts[w] + scale) / search.STEP) * search.STEP for w in words)
             if score >= max(floor, search.STEP) and doc != query:
                 want.append((-score, doc))
         ids, scores = shard.best(terms, 7, floor, query)

@@ -4,12 +4,13 @@ The documents are cut into shards with an inverted index of their own, built
 and stored once.  Scores use document frequencies and lengths of the whole
 corpus, so the best of all shards together are the exact result.
 
-Within a shard, similar documents lie side by side in blocks, and each word
-knows its highest score in each block.  The sum of a query's highest scores
-bounds what a block can hold.  Blocks are opened from the highest bound down,
-until none left can reach the k-th best score.  Shards are searched in rounds
-that double in size, and each round starts from the k-th best score of those
-before it: later shards open few blocks and hand on few rows.
+Within a shard, similar documents lie side by side in blocks.  A query first
+adds up its rarer words.  For its common words, whose lists are long, only the
+highest score in each block is added: no document can score more than this
+bound.  Only documents whose bound reaches the k-th best score are scored in
+full.  Shards are searched in rounds that double in size, and each round starts
+from the k-th best score of those before it: later shards score few documents
+and hand on few rows.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from __future__ import annotations
 import math
 import re
 from array import array
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,26 +32,25 @@ from pyspark.sql import functions as F
 
 from vaultline.llm.storage import stored
 
-WORD = re.compile(r"[^\W_]+")
+WORD = re.compile(r"\w+")
 K1, B = 1.2, 0.75
 #: Scores are multiples of this, so that their sums are exact in any order and equal documents tie.
 STEP = 2.0**-36
-#: Documents and postings of one shard, documents of one block, and query words sent to the shards at once.
-SHARD_DOCS, SHARD_POSTINGS, BLOCK, QUERY_WORDS = 25_000, 5_000_000, 32, 4_000_000
+#: Documents and words of one shard, documents of one block, and query words sent to the shards at once.
+SHARD_DOCS, SHARD_WORDS, BLOCK, QUERY_WORDS = 25_000, 8_000_000, 64, 4_000_000
+#: Share of a shard's documents from which on a word is common.
+COMMON = 0.2
 SHARD = "round int, n_docs long, n_words long, ids binary, lengths binary, terms binary, starts binary, docs binary, times binary"
 FOUND = "query_id long, doc_id long, score double"
 
 
 def tokens(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    return WORD.findall((text or "").lower().replace("_", " "))
 
 
-class TermNumbers(dict):
-    """64-bit numbers that stand for words, each computed once."""
-
-    def __missing__(self, word: str) -> int:
-        number = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) - 2**63
-        return number
+def term_number(word: str) -> int:
+    """The 64-bit number that stands for a word."""
+    return xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) - 2**63
 
 
 def places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -62,33 +63,34 @@ class ShardWriter:
     """Collects documents and turns them into one row of ``SHARD``."""
 
     def __init__(self):
-        self.ids, self.lengths, self.distinct, self.leads, self.terms, self.times = (array(kind) for kind in "qqqqqi")
+        self.ids, self.lengths, self.words = array("q"), array("q"), array("i")
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
 
-    def add(self, doc_id: int, text: str | None, numbers: TermNumbers) -> None:
+    def add(self, doc_id: int, text: str | None) -> None:
         words = tokens(text)
-        seen = Counter(words)
         self.ids.append(doc_id)
         self.lengths.append(len(words))
-        self.distinct.append(len(seen))
-        self.leads.append(numbers[max(seen, key=seen.get)] if seen else 0)
-        self.terms.extend([numbers[word] for word in seen])
-        self.times.extend(seen.values())
+        self.words.extend(map(self.numbers.__getitem__, words))
 
     def is_full(self) -> bool:
-        return len(self.ids) >= SHARD_DOCS or len(self.terms) >= SHARD_POSTINGS
+        return len(self.ids) >= SHARD_DOCS or len(self.words) >= SHARD_WORDS
 
     def row(self, shard: int) -> pa.RecordBatch:
         """Documents with the same most frequent word, thus mostly of one language, and of like length become neighbours."""
-        ids, lengths, distinct, terms, times = (np.array(a) for a in (self.ids, self.lengths, self.distinct, self.terms, self.times))
-        order = np.lexsort((lengths, np.array(self.leads)))
-        place = np.empty(len(ids), np.int32)
-        place[order] = np.arange(len(ids))
-        docs = np.repeat(place, distinct)
-        by_term = np.lexsort((docs, terms))
-        terms, docs, times = terms[by_term], docs[by_term], times[by_term]
-        starts = np.flatnonzero(np.r_[True, terms[1:] != terms[:-1]][:len(terms)])
-        parts = (ids[order], lengths[order], terms[starts], starts, docs, times)
-        values = [shard.bit_length(), len(ids), int(lengths.sum()), *(part.tobytes() for part in parts)]
+        ids, lengths, n_docs, n_terms = np.array(self.ids), np.array(self.lengths), len(self.ids), max(len(self.numbers), 1)
+        pairs, times = np.unique(np.repeat(np.arange(n_docs), lengths) * n_terms + np.array(self.words), return_counts=True)
+        docs, words = np.divmod(pairs, n_terms)
+        first, leads = np.flatnonzero(lengths), np.zeros(n_docs, np.int64)
+        if len(first):
+            leads[first] = np.maximum.reduceat(times << 32 | words, np.searchsorted(docs, first)) & 0xFFFFFFFF
+        order = np.lexsort((lengths, leads))
+        place = np.argsort(order)
+        terms = np.fromiter(map(term_number, self.numbers), np.int64, len(self.numbers))
+        by_term = np.argsort(np.argsort(np.argsort(terms))[words] * n_docs + place[docs])
+        starts = np.cumsum(np.bincount(words, minlength=len(terms))[np.argsort(terms)])
+        starts = np.r_[0, starts[:-1]][:len(terms)]
+        parts = (ids[order], lengths[order], np.sort(terms), starts.astype(np.int64), place[docs][by_term].astype(np.int32), times[by_term].astype(np.int32))
+        values = [shard.bit_length(), n_docs, int(lengths.sum()), *(part.tobytes() for part in parts)]
         kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 6]
         names = [column.split()[0] for column in SHARD.split(", ")]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
@@ -103,13 +105,13 @@ def build_index(docs: DataFrame) -> DataFrame:
     n_tasks = max(math.ceil(docs.count() / SHARD_DOCS), 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, writer, numbers = TaskContext.get().partitionId(), ShardWriter(), TermNumbers()
+        shard, writer = TaskContext.get().partitionId(), ShardWriter()
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                writer.add(doc_id, text, numbers)
+                writer.add(doc_id, text)
                 if writer.is_full():
                     yield writer.row(shard)
-                    shard, writer, numbers = shard + n_tasks, ShardWriter(), TermNumbers()
+                    shard, writer = shard + n_tasks, ShardWriter()
         if writer.ids:
             yield writer.row(shard)
 
@@ -118,19 +120,19 @@ def build_index(docs: DataFrame) -> DataFrame:
 
 def document_frequencies(index: DataFrame) -> DataFrame:
     """``term, docs``: how many documents have each term."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 starts = np.frombuffer(row["starts"], np.int64)
-                sizes = np.diff(starts, append=len(row["docs"]) // 4)
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["terms"], np.int64)), pa.array(sizes)], ["term", "docs"])
+                docs = np.diff(starts, append=len(row["docs"]) // 4)
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["terms"], np.int64)), pa.array(docs)], ["term", "docs"])
 
-    return index.select("terms", "starts", "docs").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
+    return index.select("terms", "starts", "docs").mapInArrow(sizes, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
 
 
 def query_terms(queries: DataFrame, frequencies: DataFrame, n_docs: int) -> DataFrame:
     """``query_id, terms, weights``: the distinct words of each query's text that the corpus has, with their idf."""
-    numbers = F.udf(lambda text: list(map(TermNumbers().__getitem__, set(tokens(text)))), "array<long>", useArrow=False)
+    numbers = F.udf(lambda text: list(map(term_number, set(tokens(text)))), "array<long>", useArrow=False)
     used = queries.select("query_id", F.explode(numbers("text")).alias("term"))
     idf = F.log(1 + (n_docs - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
     known = used.join(frequencies, "term").select("query_id", F.struct("term", idf.alias("idf")).alias("t"))
@@ -153,7 +155,7 @@ class Questions:
 
 
 class Shard:
-    """Postings of the terms that the queries use, in blocks of documents."""
+    """Scores of the terms that the queries use: lists for rare terms, one row each for common ones."""
 
     def __init__(self, row: dict, questions: Questions, mean_length: float):
         self.ids, lengths, terms, starts = (np.frombuffer(row[part], np.int64) for part in ("ids", "lengths", "terms", "starts"))
@@ -162,39 +164,42 @@ class Shard:
         known = np.flatnonzero(questions.terms[place] == terms)
         sizes = np.diff(starts, append=len(docs))[known]
         held = places(starts[known], sizes)
-        term = np.repeat(place[known], sizes)
         self.docs, times = docs[held], times[held]
         scale = K1 * (1 - B + B * lengths / mean_length)
-        self.scores = np.round(questions.weights[term] * times * (K1 + 1) / (times + scale[self.docs]) / STEP) * STEP
-        block = self.docs // BLOCK
-        self.starts = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])][:len(term)])
-        self.sizes = np.diff(self.starts, append=len(term))
-        self.blocks, self.tops = block[self.starts], np.maximum.reduceat(self.scores, self.starts) if len(term) else self.scores
-        self.bounds = np.searchsorted(term[self.starts], np.arange(len(questions.terms) + 1))
+        self.scores = np.round(np.repeat(questions.weights[place[known]], sizes) * times * (K1 + 1) / (times + scale[self.docs]) / STEP) * STEP
+        self.starts, self.ends = np.zeros((2, len(questions.terms)), np.int64)
+        self.ends[place[known]] = np.cumsum(sizes)
+        self.starts[place[known]] = np.cumsum(sizes) - sizes
+        common = np.flatnonzero(self.ends - self.starts > COMMON * len(self.ids))
+        self.row = np.full(len(questions.terms), -1)
+        self.row[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), -(-len(self.ids) // BLOCK) * BLOCK))
+        for line, term in zip(self.common, common):
+            line[self.docs[self.starts[term]:self.ends[term]]] = self.scores[self.starts[term]:self.ends[term]]
+        self.tops = self.common.reshape(len(common), -1, BLOCK).max(axis=2)
 
     def best(self, terms: np.ndarray, k: int, floor: float = 0.0, skip: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best documents that reach ``floor``, ties to the smaller id; ``skip`` is left out."""
-        entries = places(self.bounds[terms], self.bounds[terms + 1] - self.bounds[terms])
-        blocks = self.blocks[entries]
-        bound = np.bincount(blocks, self.tops[entries], len(self.ids) // BLOCK + 1)
-        order = np.argsort(-bound)
-        ids, scores, opened, step = np.zeros(0, np.int64), np.zeros(0), 0, 8
-        while opened < len(order) and bound[order[opened]] >= max(floor, STEP):
-            chosen = np.zeros(len(bound), bool)
-            chosen[order[opened:opened + step]] = True
-            chosen &= bound >= floor
-            inside = entries[chosen[blocks]]
-            held = places(self.starts[inside], self.sizes[inside])
-            total = np.bincount(self.docs[held], self.scores[held], len(self.ids))
-            found = np.flatnonzero(total >= max(floor, STEP))
-            found = found[self.ids[found] != skip]
-            ids, scores = np.r_[ids, self.ids[found]], np.r_[scores, total[found]]
-            top = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[top], scores[top]
-            if len(ids) == k:
-                floor = max(floor, scores[-1])
-            opened, step = opened + step, 4 * step
-        return ids, scores
+        row, n_docs = self.row[terms], len(self.ids)
+        rare, common = terms[row < 0], row[row >= 0]
+        ranges = [slice(a, b) for a, b in zip(self.starts[rare].tolist(), self.ends[rare].tolist()) if a < b]
+        total = np.zeros(n_docs)
+        if ranges:
+            total = np.bincount(np.concatenate([self.docs[r] for r in ranges]), np.concatenate([self.scores[r] for r in ranges]), n_docs)
+        total[self.ids == skip] = -np.inf
+
+        def full(docs: np.ndarray) -> np.ndarray:
+            return total[docs] + self.common[np.ix_(common, docs)].sum(axis=0)
+
+        floor = max(floor, STEP)
+        if n_docs > k:
+            floor = max(floor, full(np.argpartition(total, -k)[-k:]).min())
+        bound = total + np.repeat(self.tops[common].sum(axis=0), BLOCK)[:n_docs]
+        able = np.flatnonzero(bound >= floor)
+        scores = full(able)
+        able, scores = able[scores >= floor], scores[scores >= floor]
+        top = np.lexsort((self.ids[able], -scores))[:k]
+        return self.ids[able[top]], scores[top]
 
 
 def ranked(found: DataFrame, k: int) -> DataFrame:
