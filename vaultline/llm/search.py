@@ -37,7 +37,7 @@ K1, B = 1.2, 0.75
 #: Scores are multiples of this, so that their sums are exact in any order and equal documents tie.
 STEP = 2.0**-36
 #: Documents and words of one shard, documents of one block, and query words sent to the shards at once.
-SHARD_DOCS, SHARD_WORDS, BLOCK, QUERY_WORDS = 25_000, 8_000_000, 64, 4_000_000
+SHARD_DOCS, SHARD_WORDS, BLOCK, QUERY_WORDS = 10_000, 5_000_000, 64, 4_000_000
 #: Share of a shard's documents from which on a word is common.
 COMMON = 0.2
 SHARD = "round int, n_docs long, n_words long, ids binary, lengths binary, terms binary, starts binary, docs binary, times binary"
