@@ -26,10 +26,11 @@ from vaultline.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone")
 #: Possessive forms and the look-behinds keep matching linear; they find the same spans as the plain patterns.
+#: The card pattern asks for 12 digits at once, since shorter numbers are no cards.
 BASE = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}+",
-    "card": r"[0-9](?:[ -]?[0-9])++",
+    "card": r"[0-9](?:[ -]?[0-9]){11,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 LOOSE = {
