@@ -4,6 +4,7 @@ import base64
 import hashlib
 import math
 import random
+import time
 import re
 from collections import Counter
 
@@ -96,6 +97,30 @@ def test_licenses_known_by_their_clauses(text, labels):
     assert licenses.scan(text)["labels"] == labels
 
 
+BSD_TEXT = "Redistribution and use in source and binary forms, with or without modification, are permitted. {} Neither the name of the owner nor those of others may be used."
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("Published by Apache. You need a driving license.", ""),
+    ("Released under Apache 2.0, see the LICENSE file.", "apache-2"),
+    ("Licensed under Apache 2.0.", "apache-2"),
+    (BSD_TEXT.format("word " * 300), "bsd-3-clause"),
+])
+def test_licenses_are_told_by_the_words_around_the_name(text, labels):
+    assert licenses.scan(text)["labels"] == labels
+
+
+@pytest.mark.parametrize("piece", ["under the mit license ", "released under the GPL v3 license, ", BSD_TEXT, "licensed by apache "])
+def test_license_scan_takes_time_in_step_with_the_text(piece):
+    def seconds(n):
+        start = time.process_time()
+        licenses.scan(piece * (n // len(piece)))
+        return time.process_time() - start
+
+    seconds(1000)  # builds the rules
+    assert seconds(800_000) < 8 * seconds(200_000) + 0.5
+
+
 def test_quality_is_learned_from_preferences(spark):
     draw = random.Random(1)
     words = "river stone light garden window morning letter quiet road table".split()

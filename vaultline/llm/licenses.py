@@ -43,7 +43,7 @@ LICENSES = {
     "sspl": ("server side| sspl ", "(?:server side public|sspl)", "1"), "elastic": ("elastic", "elastic", "1 2"), "json": ("json", "json", ""), "lppl": ("latex", "latex project public", "1 1.2 1.3"),
     "qpl": ("q public", "q public", "1"), "ibm-pl": ("ibm", "ibm public", "1"), "apsl": ("apple", "apple public source", "1 2"), "w3c": ("w3c", "w3c(?: software)?", ""), "zpl": ("zope", "zope public", "2 2.1"),
 }
-#: Names that also mean a program, a format or an organisation; only a text that speaks of licenses can mean the license.
+#: Names that also mean a program, a format or an organisation; they mean a license only beside that word.
 AMBIGUOUS = {
     "apache", "isc", "zlib", "postgresql", "python", "python-2", "php", "php-3", "php-3.01", "ruby", "ncsa", "vim", "openssl", "x11", "curl", "icu", "elastic", "elastic-1", "elastic-2", "json", "w3c",
 }
@@ -52,34 +52,38 @@ COMMONS = {
     "by": "attribution", "by-sa": "attribution share ?alike", "by-nd": "attribution no ?deriv(?:ative)?s", "by-nc": "attribution non ?commercial",
     "by-nc-sa": "attribution non ?commercial share ?alike", "by-nc-nd": "attribution non ?commercial no ?deriv(?:ative)?s",
 }
-GRANT = "(?:licensed|released|distributed|available|provided|published|covered|used) (?:only )?(?:under|by|subject to) (?:the )?(?:terms (?:and conditions )?of )?(?:the )?"
-#: How a text names a license, from the surest form to the weakest; {0} is the name, {1} the version.
+OF_TERMS = "(?:the )?(?:terms (?:and conditions )?of )?(?:the )?"
+GRANTED = "(?:released|distributed|available|provided|published|covered|used) (?:only )?"
+#: How a text names a license, from the surest form to the weakest: place in this order, confidence, pattern; {0} is the name, {1} the version.
 FORMS = (
-    (1.0, "spdx license identifier {0}{1}(?: only| or later)?"),
-    (0.9, GRANT + "{0}(?: licen[cs]e)?{1}(?: licen[cs]e)?"),
-    (0.8, "{0} licen[cs]e{1}"),
-    (0.6, "{0}{1} licen[cs]ed?"),
+    (0, 1.0, "spdx license identifier {0}{1}(?: only| or later)?"),
+    (1, 0.9, "licensed (?:only )?(?:under|by|subject to) " + OF_TERMS + "{0}(?: licen[cs]e)?{1}(?: licen[cs]e)?"),
+    (1, 0.9, GRANTED + "(?:under|by|subject to) " + OF_TERMS + "{0}(?: licen[cs]e{1}|{1} licen[cs]e)"),
+    (2, 0.8, "{0} licen[cs]e{1}"),
+    (3, 0.6, "{0}{1} licen[cs]ed?"),
 )
-#: The second form in texts without the word license, where "published by" a name says nothing of a license.
-BARE_GRANT = "(?:released|distributed|available|provided|published|covered|used) (?:only )?(?:under|subject to) (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{0}{1}"
+#: A grant that names a license without the word license; ambiguous names need that word soon after.
+BARE_GRANT = GRANTED + "(?:under|subject to) " + OF_TERMS + "{0}{1}"
+SOON = "(?=(?: [^ ]+){0,12}? licen[cs])"
 
-#: Up to 250 words in between, but not past the start of another license of the same kind.
+#: Any words in between, but not past the start of another license of the same kind.
 BSD_START = "redistribution and use in source and binary forms"
-BSD_REST = f"(?:(?! {BSD_START} ) [^ ]+){{0,250}}?"
+BSD_REST = f"(?:(?! {BSD_START} ) [^ ]+)*?"
 MIT_START = "permission is hereby granted free of charge to any person obtaining a copy"
-MIT_REST = f"(?:(?! {MIT_START} ) [^ ]+){{0,250}}?"
+MIT_REST = f"(?:(?! {MIT_START} ) [^ ]+)*?"
 ISC_START = "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
 NO_ENDORSEMENT = "(?:neither the names? of|may not be used to endorse or promote)"
 #: Licenses by their own clauses and notices: label, priority, keyword, pattern.  A variant with a further clause goes before those without it.
+#: Where two clauses follow, the first place of the first one is enough, so the search never goes back (``(?>``).
 CLAUSES = (
     ("bsd-4-clause", 0, BSD_START, f"{BSD_START}{BSD_REST} all advertising materials mentioning features or use of this software(?:{BSD_REST} {NO_ENDORSEMENT})?"),
-    ("bsd-3-clause-clear", 0, BSD_START, f"{BSD_START}{BSD_REST} {NO_ENDORSEMENT}{BSD_REST} no express or implied licenses to any party s patent rights"),
+    ("bsd-3-clause-clear", 0, BSD_START, f"{BSD_START}(?>{BSD_REST} {NO_ENDORSEMENT}){BSD_REST} no express or implied licenses to any party s patent rights"),
     ("bsd-3-clause", 1, BSD_START, f"{BSD_START}{BSD_REST} {NO_ENDORSEMENT}"),
     ("bsd-2-clause", 2, BSD_START, f"{BSD_START}{BSD_REST} redistributions in binary form must reproduce"),
     ("bsd-1-clause", 3, BSD_START, f"{BSD_START}{BSD_REST} redistributions of source code must retain"),
     ("bsd", 4, BSD_START, BSD_START),
     ("json", 0, MIT_START, f"{MIT_START}{MIT_REST} shall be used for good not evil"),
-    ("ncsa", 0, MIT_START, f"{MIT_START}{MIT_REST} to deal with the software without restriction{MIT_REST} neither the names? of"),
+    ("ncsa", 0, MIT_START, f"{MIT_START}(?>{MIT_REST} to deal with the software without restriction){MIT_REST} neither the names? of"),
     ("x11", 0, MIT_START, f"{MIT_START}{MIT_REST} except as contained in this notice the names? of"),
     ("mit", 1, MIT_START, f"{MIT_START}{MIT_REST} (?:the above|this) copyright notice and this permission notice"),
     ("mit-0", 2, MIT_START, f"{MIT_START}{MIT_REST} to permit persons to whom the software is furnished to do so(?! subject to)"),
@@ -110,7 +114,7 @@ class Rule:
     confidence: float
     keywords: tuple[str, ...]
     pattern: re.Pattern
-    says_license: bool | None = None  # runs in texts with the word license, in those without it, or (None) in all
+    says_license: bool = False  # every match holds "licen"
 
 
 @lru_cache(maxsize=1)
@@ -123,11 +127,11 @@ def rules() -> tuple[Rule, ...]:
         names.append((label, keyword, name, ""))
     names += [(f"cc-{short}", "cc by|creative commons", f"(?:cc {short.replace('-', ' ')}|creative commons {full})", "(?: (?:international|unported|[1-4] 0))*") for short, full in COMMONS.items()]
     made = []
-    for place, confidence, form, says_license in [*((i, *f, True) for i, f in enumerate(FORMS)), (1, 0.9, BARE_GRANT, False)]:
-        for label, keyword, name, version in names:
-            if says_license or label not in AMBIGUOUS:
-                pattern = re.compile(f"(?<= ){form.format(name, version)}(?= )".encode())
-                made.append(Rule(label, 2 * place + (not version), confidence, tuple(keyword.split("|")), pattern, says_license))
+    for label, keyword, name, version in names:
+        for place, confidence, form in (*FORMS, (1, 0.9, BARE_GRANT)):
+            pattern = form.format(name, version) + (SOON if form == BARE_GRANT and label in AMBIGUOUS else "")
+            says_license = form != BARE_GRANT or label in AMBIGUOUS
+            made.append(Rule(label, 2 * place + (not version), confidence, tuple(keyword.split("|")), re.compile(f"(?<= ){pattern}(?= )".encode()), says_license))
     made += [Rule(label, priority, 1.0, (keyword,), re.compile(f"(?<= ){pattern}(?= )".encode())) for label, priority, keyword, pattern in CLAUSES]
     return tuple(made)
 
@@ -154,18 +158,19 @@ def scan(text: str | None) -> dict:
     if present := {word for _, word in keywords().iter(joined.decode("latin-1"))}:
         says_license = b"licen" in joined
         for rule in rules():
-            if rule.says_license in (None, says_license) and not present.isdisjoint(rule.keywords):
+            if (says_license or not rule.says_license) and not present.isdisjoint(rule.keywords):
                 found += [(rule.priority, m.start(), m.end(), rule) for m in rule.pattern.finditer(joined)]
-    kept: list[tuple[int, int, Rule]] = []
-    for _, start, end, rule in sorted(found, key=lambda d: (d[0], d[1] - d[2], d[1], d[3].label)):
-        if not any(a <= start and end <= b for a, b, _ in kept):
-            kept.append((start, end, rule))
-    starts = [joined.count(b" ", 0, start) - 1 for start, _, _ in base]
+    kept, reach = [], [0] * (1 + max((priority for priority, *_ in found), default=0))  # reach: furthest end so far for each priority
+    for priority, start, end, rule in sorted(found, key=lambda d: (d[1], -d[2], d[0], d[3].label)):
+        if max(reach[:priority + 1]) < end:
+            kept.append(rule)
+            reach[priority] = end
+    first, last = (joined.count(b" ", 0, pick(base)[0]) - 1 for pick in (min, max)) if base else (None, None)
     base_labels = {label for _, _, label in base}
     return {
-        "n_words": len(words), "n_base": len(base), "first_word": min(starts, default=None), "last_word": max(starts, default=None),
-        "base_labels": ",".join(sorted(base_labels)), "labels": ",".join(sorted(base_labels | {rule.label for _, _, rule in kept})),
-        "score": 1.0 if base else max((rule.confidence for _, _, rule in kept), default=0.0),
+        "n_words": len(words), "n_base": len(base), "first_word": first, "last_word": last,
+        "base_labels": ",".join(sorted(base_labels)), "labels": ",".join(sorted(base_labels | {rule.label for rule in kept})),
+        "score": 1.0 if base else max((rule.confidence for rule in kept), default=0.0),
     }
 
 
