@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from vaultline.operators import summaries
 from vaultline.plans import queries as q
 
 SKIP = {"customer_segments_kmeans", "loan_default_model", "fraud_rings", "resolve_customer_identities", "spread_fraud_risk"}  # these train or iterate eagerly
@@ -61,6 +62,13 @@ def test_customer_ids_match_cleaned_customer_keys(spark, folder):
 
 
 def test_summaries_read_only_their_columns(spark, sf_small):
-    for query, columns in ((q.logins_by_city, {"log_id", "session_id", "city"}), (q.kyc_by_status, {"kyc_id", "customer_id", "verification_status"})):
+    for query, columns in (
+        (q.logins_by_city, {"log_id", "session_id", "city"}),
+        (q.peak_login_hours, {"log_id", "session_id", "login_time"}),
+        (q.logins_by_customer, {"log_id", *summaries.LOGIN_CUSTOMER_COLUMNS}),
+        (q.kyc_by_status, {"kyc_id", "customer_id", "verification_status"}),
+        (q.kyc_by_risk, {"kyc_id", *summaries.KYC_RISK_COLUMNS}),
+        (q.card_portfolio, {"card_number", *summaries.CARD_COLUMNS}),
+    ):
         (schema,) = re.findall(r"ReadSchema: struct<(.*?)>", physical_plan(query(spark, sf_small)))
         assert {c.split(":")[0] for c in schema.split(",")} == columns

@@ -10,15 +10,16 @@ none).  ``as_of`` replaces the wall clock so results are repeatable.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.functions import duck_sql as q
 from vaultline.functions.columns import hour_of_time_text, mask_tail, pct, years_since
 from vaultline.functions.rules import DEFAULT_RULES, DEFAULT_SNAPSHOT_DATE, Rules
 from vaultline.functions.time import utc_hour
-from vaultline.operators.silver import SILVER_SQL
+from vaultline.operators.silver import SILVER_SQL, silver_sql
 
 AS_OF = DEFAULT_SNAPSHOT_DATE
 
@@ -100,6 +101,14 @@ def enrich_loans(df: DataFrame, as_of: dt.date = AS_OF, rules: Rules = DEFAULT_R
     })
 
 
+def kyc_risk(as_of: dt.date = AS_OF, rules: Rules = DEFAULT_RULES) -> Column:
+    """Risk category of a KYC row, from its verification, matches and expiry."""
+    address, name = (F.col(c).isin(list(rules.match_values)) for c in ("Address_Match", "Name_Match"))
+    days = F.datediff(F.col("Expiry_Date"), F.lit(as_of))
+    return (F.when((F.col("Verification_Status") != rules.verified_value) | ~address | ~name, "High Risk")
+            .when(days <= rules.expiring_days, "Medium Risk").otherwise("Low Risk"))
+
+
 def enrich_kyc(df: DataFrame, as_of: dt.date = AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Document age, expiry and validity, verification flags, KYC risk, masked number."""
     r = rules
@@ -116,22 +125,28 @@ def enrich_kyc(df: DataFrame, as_of: dt.date = AS_OF, rules: Rules = DEFAULT_RUL
         "Verified_Customer_Flag": F.when((vs == r.verified_value) & am & nm, "Yes").otherwise("No"),
         "Address_Verification_Flag": F.when(am, "Matched").otherwise("Not Matched"),
         "Name_Verification_Flag": F.when(nm, "Matched").otherwise("Not Matched"),
-        "KYC_Risk_Category": F.when((vs != r.verified_value) | ~am | ~nm, "High Risk")
-        .when(days <= r.expiring_days, "Medium Risk").otherwise("Low Risk"),
+        "KYC_Risk_Category": kyc_risk(as_of, rules),
         "Masked_Document_Number": mask_tail("Document_Number", "XXXXXX", -4, 4),
     })
 
 
-def enrich_sessions(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Session length, login hour, success/failure flags, device, browser and failure classes."""
-    status, reason = F.col("Status"), F.col("Failure_Reason")
-    if rules.no_failure_texts:
-        reason = F.when(~reason.isin(list(rules.no_failure_texts)), reason)
+def add_login_measures(df: DataFrame) -> DataFrame:
+    """Session length, login hour and success/failure flags, from the times and the status."""
+    status = F.col("Status")
     return df.withColumns({
         "Session_Duration_Minutes": (F.unix_timestamp("Logout_Time") - F.unix_timestamp("Login_Time")) / 60,
         "Login_Hour": utc_hour("Login_Time"),
         "Login_Success_Flag": F.when(status == "Success", 1).otherwise(0),
         "Failed_Login_Flag": F.when(status == "Failed", 1).otherwise(0),
+    })
+
+
+def enrich_sessions(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Session length, login hour, success/failure flags, device, browser and failure classes."""
+    status, reason = F.col("Status"), F.col("Failure_Reason")
+    if rules.no_failure_texts:
+        reason = F.when(~reason.isin(list(rules.no_failure_texts)), reason)
+    return add_login_measures(df).withColumns({
         # the text 'None' is a reason like any other, so such logins count as suspicious
         "Suspicious_Login_Flag": F.when((status == "Failed") | reason.isNotNull(), "Yes").otherwise("No"),
         "Device_Category": F.when(F.col("Device_Type").isin(list(rules.mobile_devices)), "Mobile Device")
@@ -275,21 +290,23 @@ _GOLD_SECOND = {
 }
 
 
-def _gold_sql(table: str) -> str:
-    s = f"SELECT *, {', '.join(_GOLD_EXTRA[table])} FROM ({SILVER_SQL[table]})"
-    if table in _GOLD_SECOND:
+def enriched_sql(table: str, columns: Sequence[str] | None = None, derived: Sequence[str] | None = None) -> str:
+    """A silver table, or only its key and the raw ``columns``, with all derived columns or those named."""
+    extra = [e for e in _GOLD_EXTRA[table] if derived is None or e.endswith(tuple(f" AS {name}" for name in derived))]
+    s = f"SELECT *, {', '.join(extra)} FROM ({silver_sql(table, columns) if columns else SILVER_SQL[table]})"
+    if table in _GOLD_SECOND and derived is None:
         s = f"SELECT *, {', '.join(_GOLD_SECOND[table])} FROM ({s})"
     return s
 
 
-GOLD_CUSTOMERS_SQL = _gold_sql("customers")
-GOLD_ACCOUNTS_SQL = _gold_sql("accounts")
-ENRICHED_TRANSACTIONS_SQL = _gold_sql("atm_pos")
-ENRICHED_CARDS_SQL = _gold_sql("credit_card")
-GOLD_LOANS_SQL = _gold_sql("loans")
-GOLD_KYC_SQL = _gold_sql("kyc")
-GOLD_SESSIONS_SQL = _gold_sql("digital_logs")
-GOLD_FRAUD_SQL = _gold_sql("fraud_events")
+GOLD_CUSTOMERS_SQL = enriched_sql("customers")
+GOLD_ACCOUNTS_SQL = enriched_sql("accounts")
+ENRICHED_TRANSACTIONS_SQL = enriched_sql("atm_pos")
+ENRICHED_CARDS_SQL = enriched_sql("credit_card")
+GOLD_LOANS_SQL = enriched_sql("loans")
+GOLD_KYC_SQL = enriched_sql("kyc")
+GOLD_SESSIONS_SQL = enriched_sql("digital_logs")
+GOLD_FRAUD_SQL = enriched_sql("fraud_events")
 
 ENRICHED_SQL = {
     "customers": GOLD_CUSTOMERS_SQL,

@@ -15,12 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.operators.enrich import ENRICHED_SQL
+from vaultline.operators.enrich import ENRICHED_SQL, enriched_sql
 from vaultline.operators.silver import silver_sql
 
 # Raw columns, beside the key, that a summary reads.
 KYC_STATUS_COLUMNS = ("customer_id", "verification_status")
 KYC_DOCUMENT_COLUMNS = ("document_type",)
+KYC_RISK_COLUMNS = ("customer_id", "verification_status", "address_match", "name_match", "expiry_date")
+LOGIN_CUSTOMER_COLUMNS = ("customer_id", "session_id", "login_time", "logout_time", "status")
+LOGIN_HOUR_COLUMNS = ("session_id", "login_time")
+CARD_COLUMNS = ("customer_id", "credit_limit", "available_limit", "outstanding_balance", "minimum_due", "reward_points", "interest_rate", "card_status")
 LOGIN_DEVICE_COLUMNS = ("customer_id", "device_type")
 LOGIN_CITY_COLUMNS = ("session_id", "city")
 
@@ -214,7 +218,7 @@ SELECT Customer_Id,
   sum(Over_Limit_Flag)::bigint AS Over_Limit_Cards,
   max(Interest_Rate) AS Max_Interest_Rate,
   count(Card_Number) AS Total_Cards
-FROM ({_E['credit_card']}) GROUP BY Customer_Id
+FROM ({enriched_sql('credit_card', CARD_COLUMNS)}) GROUP BY Customer_Id
 """
 
 LOANS_BY_TYPE_SQL = f"""
@@ -231,14 +235,14 @@ FROM ({_E['loans']}) GROUP BY Customer_Id
 
 KYC_BY_STATUS_SQL = f"SELECT Verification_Status, count(Customer_Id) AS Customer_Count FROM ({silver_sql('kyc', KYC_STATUS_COLUMNS)}) GROUP BY 1"
 KYC_BY_DOCUMENT_SQL = f"SELECT Document_Type, count(KYC_Id) AS Total_Documents FROM ({silver_sql('kyc', KYC_DOCUMENT_COLUMNS)}) GROUP BY 1"
-KYC_BY_RISK_SQL = f"SELECT KYC_Risk_Category, count(Customer_Id) AS Customer_Count FROM ({_E['kyc']}) GROUP BY 1"
+KYC_BY_RISK_SQL = f"SELECT KYC_Risk_Category, count(Customer_Id) AS Customer_Count FROM ({enriched_sql('kyc', KYC_RISK_COLUMNS, ['KYC_Risk_Category'])}) GROUP BY 1"
 
 LOGINS_BY_CUSTOMER_SQL = f"""
 SELECT Customer_Id, count(Session_Id) AS Total_Sessions, sum(Login_Success_Flag)::bigint AS Successful_Logins,
   sum(Failed_Login_Flag)::bigint AS Failed_logins,
   sum(date_diff('second', Login_Time, Logout_Time)) / count(date_diff('second', Login_Time, Logout_Time)) / 60
     AS Avg_Session_Duration
-FROM ({_E['digital_logs']}) GROUP BY Customer_Id
+FROM ({enriched_sql('digital_logs', LOGIN_CUSTOMER_COLUMNS, ['Login_Success_Flag', 'Failed_Login_Flag'])}) GROUP BY Customer_Id
 """
 
 LOGINS_BY_DEVICE_SQL = f"""
@@ -249,7 +253,7 @@ GROUP BY 1 ORDER BY Total_Users DESC, Device_Type ASC NULLS FIRST
 LOGINS_BY_CITY_SQL = f"SELECT City, count(Session_Id) AS Total_Logins FROM ({silver_sql('digital_logs', LOGIN_CITY_COLUMNS)}) GROUP BY 1"
 
 PEAK_LOGIN_HOURS_SQL = f"""
-SELECT Login_Hour, count(Session_Id) AS Login_Count FROM ({_E['digital_logs']})
+SELECT Login_Hour, count(Session_Id) AS Login_Count FROM ({enriched_sql('digital_logs', LOGIN_HOUR_COLUMNS, ['Login_Hour'])})
 GROUP BY 1 ORDER BY Login_Count DESC, Login_Hour ASC NULLS FIRST
 """
 

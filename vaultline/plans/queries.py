@@ -119,7 +119,7 @@ def daily_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def card_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summaries.card_portfolio(enrich_cards(spark, source_dir))
+    return summaries.card_portfolio(enrich.enrich_cards(silver(spark, source_dir, "credit_card", summaries.CARD_COLUMNS)))
 
 
 def loans_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,11 +139,12 @@ def kyc_by_document(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kyc_by_risk(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summaries.kyc_by_risk(gold_kyc(spark, source_dir))
+    rows = silver(spark, source_dir, "kyc", summaries.KYC_RISK_COLUMNS)
+    return summaries.kyc_by_risk(rows.withColumn("KYC_Risk_Category", enrich.kyc_risk(AS_OF)))
 
 
 def logins_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summaries.logins_by_customer(gold_sessions(spark, source_dir))
+    return summaries.logins_by_customer(enrich.add_login_measures(silver(spark, source_dir, "digital_logs", summaries.LOGIN_CUSTOMER_COLUMNS)))
 
 
 def logins_by_device(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,7 +156,8 @@ def logins_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def peak_login_hours(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summaries.peak_login_hours(gold_sessions(spark, source_dir))
+    rows = silver(spark, source_dir, "digital_logs", summaries.LOGIN_HOUR_COLUMNS)
+    return summaries.peak_login_hours(rows.withColumn("Login_Hour", enrich.utc_hour("Login_Time")))
 
 
 def fraud_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
