@@ -194,6 +194,8 @@ def labelled(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``language``: (lang_pred, score) of ``text``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     label = F.udf(lambda text: shared.value.label(text), "lang_pred string, score double", useArrow=False)
+    # declared nondeterministic, or a filter on the result would label every text a second time
+    label = label.asNondeterministic()
     return docs.withColumn("language", label("text"))
 
 
