@@ -293,3 +293,51 @@ def test_chat_examples_read_back(spark):
         1: (3, digest("user\nhi <|im_end|>\nassistant\n<|im_start|>user\nx <\\|\nus\ner\n\n"), digest("<|im_start|>user\nx <\\|")),
         2: (1, digest("\na\n"), digest("")), None: (1, digest("assistant\nb\n"), digest("b")),
     }
+
+
+def test_each_text_is_labelled_once(spark):
+    docs = texts(spark, ["the house and the garden", "12 34", None]).withColumns({"lang": F.lit("en"), "language": F.lit("own column")})
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("BatchEvalPython") == 1
+    assert [(r["doc_id"], r["lang"], r["language"]) for r in kept.collect()] == [(0, "en", "own column")]
+
+
+def luhn(number):
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(number))]
+    return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
+def strict_spans(text):
+    """What the strict patterns find, one kind after the other."""
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) < 256 for x in m.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(d := re.sub("[^0-9]", "", m)) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    }
+    found = [(m.start(), k, m.end(), kind) for k, (kind, (p, good)) in enumerate(patterns.items()) for m in re.finditer(p, text) if good(m[0])]
+    return [f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found)]
+
+
+def test_strict_spans_of_long_texts_equal_plain_matching(spark):
+    draw = random.Random(8)
+    # made-up addresses and numbers, cut and joined in odd ways
+    parts = ["ann@mail.example.com", "a@b", ".c", "10.0.0.7", "300.1.1.1", "4111 1111 1111 1111", "4111-1111", "1", "22", "+1 (555) 010-9999", "+", "-", "(", ") ",
+             " ", " ", " ", "\n", ", ", "é", "😀", "word", "card", " at ", " dot ", "ann (at) example (dot) com"]
+    values = ["".join(draw.choices(parts, k=draw.choice([5, 50, 3000]))) for _ in range(150)] + ["word 4111 1111 1111 1111 " * 400, "5" * 5000, "a" * 5000 + "@b.c"]
+    rows = pii.summarise(pii.find_spans(texts(spark, values))).orderBy("doc_id").collect()
+    for row, text in zip(rows, values, strict=True):
+        want = strict_spans(text)
+        assert row["base_sha256"] == hashlib.sha256(",".join(want).encode()).hexdigest() and set(want) <= set(row["spans"].split(",")) | {""}
+
+
+def test_personal_data_search_takes_time_in_step_with_the_text(spark):
+    def seconds(n):
+        docs = texts(spark, ["card 4111 1111 1111 1111 of ann@mail.example.com and " * (n // 53)])  # made up
+        start = time.monotonic()
+        clean = pii.redact(docs).first()["text"]
+        assert clean.startswith("card <CARD> of <EMAIL> and card <CARD>") and "4111" not in clean
+        return time.monotonic() - start
+
+    seconds(1000)
+    assert seconds(1_600_000) < 6 * seconds(400_000) + 2

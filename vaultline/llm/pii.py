@@ -13,7 +13,7 @@ classifier, which decides about the candidates.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -46,6 +46,13 @@ CONTRARY = r"version|isbn|issn|order|invoice|serial|section|page|chapter|ticket|
 LABELERS = ("shape", "announced", "contrary", "surroundings", "length")
 #: Characters before a span in which words about it are looked for.
 CONTEXT = 30
+#: Where no pattern matches across: after a character that none of them has, and at a space beside
+#: a letter, unless "at" or "dot" stands there.
+BREAK = (r"(?i:(?<=[^a-z0-9._%+@ ()\[\]/-])"
+         r"|(?:(?<=[a-z] )(?=[a-z0-9])|(?<=[0-9] )(?=[a-z]))(?<! at )(?<! dot )(?!at |dot ))")
+#: A text is searched in pieces of 2,000 characters, each going on to the next break, so that
+#: the time that a text takes grows in step with its length.
+PIECE = rf"(?s).{{2000,}}?(?:{BREAK}|\z)|(?s).+"
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -97,29 +104,61 @@ def votes(kind: str, base: bool, text: Column, span: Column) -> Column:
     )
 
 
-def candidates(text: Column) -> Column:
-    """All spans of a text with their votes: an array of (start, kind, end, base, votes), sorted.
+def candidates(text: Column, skip: Column) -> Column:
+    """All spans of a piece of text with their votes: an array of (start, kind, end, base, votes), sorted.
 
     ``kind`` is the place in ``KINDS``.  Loose candidates that overlap a strict
-    span are left out.
+    span are left out.  The first ``skip`` characters only tell what stands
+    before a span; places are counted after them.
     """
     none = F.array().cast("array<struct<start:int,kind:int,end:int,base:boolean,votes:array<int>>>")
 
     def found(kind: str, base: bool) -> Column:
-        spans = located(text, (BASE if base else LOOSE)[kind])
+        spans = F.filter(located(text, (BASE if base else LOOSE)[kind]), lambda s: s["start"] >= skip)
         spans = F.filter(spans, lambda s: passes(kind, s["match"])) if base else spans
         rows = F.transform(spans, lambda s: F.struct(
-            s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), s["end"].alias("end"), F.lit(base).alias("base"), votes(kind, base, text, s).alias("votes")))
+            (s["start"] - skip).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (s["end"] - skip).alias("end"), F.lit(base).alias("base"),
+            votes(kind, base, text, s).alias("votes")))
         needs = F.contains(text, F.lit("@")) if kind == "email" and base else F.lower(text).contains("dot") if kind == "email" else text.rlike("[0-9]")
         return F.when(needs, rows).otherwise(none)
 
     strict = F.concat(*[found(kind, True) for kind in BASE])
     loose = F.concat(*[found(kind, False) for kind in LOOSE])
-    both = F.struct(strict.alias("strict"), loose.alias("loose"))
-    # one-element transform: names the arrays once, so that neither is computed twice
-    merged = F.transform(F.array(both), lambda b: F.array_sort(F.concat(b["strict"], F.filter(
+    merged = named(F.struct(strict.alias("strict"), loose.alias("loose")), lambda b: F.array_sort(F.concat(b["strict"], F.filter(
         b["loose"], lambda x: ~F.exists(b["strict"], lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))))))
-    return F.when(text.rlike("[0-9@]|(?i:dot)"), merged[0]).otherwise(none)
+    return F.when(text.rlike("[0-9@]|(?i:dot)"), merged).otherwise(none)
+
+
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def pieces(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
+
+
+def search_pieces(text: Column) -> Column:
+    """The candidates in each piece of a text: an array of (length, spans), counted from the piece's start."""
+    def search(bodies: Column) -> Column:
+        tails = F.transform(bodies, lambda body: F.substring(body, -CONTEXT, CONTEXT))
+        before = F.slice(F.concat(F.array(F.lit("")), tails), F.lit(1), F.size(bodies))
+        return F.zip_with(before, bodies, lambda lead, body: F.struct(
+            F.length(body).alias("length"), named(F.concat(lead, body), lambda piece: candidates(piece, F.length(lead))).alias("spans")))
+
+    return named(pieces(F.coalesce(text, F.lit(""))), search)
+
+
+def joined(found: Column) -> Column:
+    """The spans of all pieces in one array, counted from the text's start."""
+    none = F.array().cast("array<array<struct<start:int,kind:int,end:int,base:boolean,votes:array<int>>>>")
+
+    def add(state: Column, piece: Column) -> Column:
+        moved = F.transform(piece["spans"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), s["kind"].alias("kind"), (s["end"] + state["at"]).alias("end"), s["base"].alias("base"), s["votes"].alias("votes")))
+        return F.struct((state["at"] + piece["length"]).alias("at"), F.array_append(state["spans"], moved).alias("spans"))
+
+    return F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: F.flatten(s["spans"]))
 
 
 def estimate(patterns: Sequence[tuple[tuple[int, ...], int]], rounds: int = 50) -> list[float]:
@@ -182,7 +221,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
     ``spans`` is an array of (start, kind, end, base), by start and kind; null
     and empty texts have none.
     """
-    found = stored(docs.select("doc_id", candidates(F.coalesce("text", F.lit(""))).alias("spans")))
+    found = stored(docs.select("doc_id", joined(search_pieces(F.col("text"))).alias("spans")))
     classifier = train(found)
     return found.select("doc_id", F.transform(F.filter("spans", classifier.accepts), lambda s: F.struct(
         *[s[part].alias(part) for part in ("start", "kind", "end", "base")])).alias("spans"))
@@ -203,16 +242,24 @@ def summarise(found: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with each piece of personal data in ``text`` replaced by its kind, as ``<EMAIL>``; other texts stay as they are."""
-    classifier = train(stored(docs.select(candidates(F.coalesce("text", F.lit(""))).alias("spans")).filter(F.size("spans") > 0)))
+    """``docs`` with each piece of personal data in ``text`` replaced by its kind, as ``<EMAIL>``.
+
+    Other texts stay as they are, null ones too; repeated rows count each.
+    """
+    found = stored(docs.select(F.struct("*").alias("doc"), search_pieces(F.col("text")).alias("found")))
+    classifier = train(found.select(F.flatten("found.spans").alias("spans")))
     names = F.array(*[F.lit(f"<{kind.upper()}>") for kind in KINDS])
-    text = F.col("text")
 
-    def replace(state: Column, s: Column) -> Column:
-        inside = s["start"] < state["at"]  # overlaps the span before it: only widens that
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(inside, state["out"]).otherwise(F.concat(state["out"], gap, names[s["kind"]])).alias("out"))
+    def clean(body: Column, piece: Column) -> Column:
+        def replace(state: Column, s: Column) -> Column:
+            inside = s["start"] < state["at"]  # overlaps the span before it: only widens that
+            gap = F.substring(body, state["at"] + 1, s["start"] - state["at"])
+            return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(inside, state["out"]).otherwise(F.concat(state["out"], gap, names[s["kind"]])).alias("out"))
+
+        return F.aggregate(F.filter(piece["spans"], classifier.accepts), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace,
+                           lambda s: F.concat(s["out"], F.substring(body, s["at"] + 1, F.length(body))))
 
-    spans = F.filter(candidates(text), classifier.accepts)
-    clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return docs.withColumn("text", F.when(text.rlike("[0-9@]|(?i:dot)"), clean).otherwise(text))
+    text = F.col("doc.text")
+    redacted = F.array_join(F.zip_with(pieces(text), F.col("found"), clean), "")
+    text = F.when(F.exists("found", lambda piece: F.size(piece["spans"]) > 0), redacted).otherwise(text)
+    return found.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
