@@ -21,8 +21,8 @@ def with_length(docs: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sets each document's language; documents without any recognisable text go."""
-    found = langid.labelled(docs, langid.train(docs)).filter(F.col("language.lang_pred") != langid.UNKNOWN)
-    return found.withColumn("lang", F.col("language.lang_pred")).select(docs.columns)
+    found = langid.labelled(docs.select(F.struct("*").alias("doc"), "text"), langid.train(docs)).filter(F.col("language.lang_pred") != langid.UNKNOWN)
+    return found.select(*[F.col("language.lang_pred" if c == "lang" else f"doc.{c}").alias(c) for c in docs.columns])
 
 
 def without_repeated_rows(docs: DataFrame) -> DataFrame:
