@@ -22,11 +22,6 @@ from pyspark.sql import types as T
 
 # Catalog queries listing (SchemaName, TableName) of one schema's base tables.
 DISCOVERY_QUERIES = {
-    "derby": (
-        "SELECT s.SCHEMANAME AS SchemaName, t.TABLENAME AS TableName FROM SYS.SYSTABLES t "
-        "INNER JOIN SYS.SYSSCHEMAS s ON t.SCHEMAID = s.SCHEMAID "
-        "WHERE s.SCHEMANAME = '{schema}' AND t.TABLETYPE = 'T'"
-    ),
     "ansi": (
         "SELECT table_schema AS SchemaName, table_name AS TableName FROM information_schema.tables "
         "WHERE table_schema = '{schema}' AND table_type = 'BASE TABLE'"
