@@ -129,6 +129,29 @@ def test_versions_of_other_runs_are_listed_but_not_removed(spark, scratch, odd_d
     assert path_exists(spark, old) and old in {r["path"] for r in erasure.retired_folders(lake).collect()}
 
 
+def test_erasing_moves_no_rows_and_writes_compressed_text(spark, scratch, odd_dir, monkeypatch):
+    lake, plans = small_lake(spark, scratch, odd_dir), []
+    write = L.Lake.write
+
+    def recorded(self, df, layer, *args, **kwargs):
+        if layer == "bronze":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(self, df, layer, *args, **kwargs)
+
+    monkeypatch.setattr(L.Lake, "write", recorded)
+    # without this setting, Spark broadcasts so small a table by itself
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        erasure.erase_customers(lake)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert plans and not any("hashpartitioning" in plan for plan in plans)
+    for table in ("accounts", "fraud_events"):
+        files = [f for f in os.listdir(lake.latest_path("bronze", table, DAY)) if f.startswith("part-")]
+        assert files and all(f.endswith(".gz") for f in files)
+
+
 def test_takeover_alerts_wait_for_both_sides(spark, scratch):
     root = fresh_folder(scratch, "takeover")
     fraud = "event_id string, customer_id string, transaction_id string, amount bigint, device_id string, ip string, fraud_score bigint, timestamp string, event_type string"

@@ -18,6 +18,8 @@ from vaultline.sources.schemas import BANKING_TABLES
 
 REPORT = "table_name string, rows_before bigint, rows_erased bigint, rows_after bigint"
 LAYERS = ("bronze", "silver", "gold", "masked")
+#: Up to this many ids (about 100 MB) are sent to all executors instead of moving every row of every table.
+BROADCAST_IDS = 1_000_000
 
 
 def customers_who_left(accounts: DataFrame) -> DataFrame:
@@ -48,6 +50,8 @@ def erase_customers(lake: L.Lake, ids: DataFrame | None = None) -> DataFrame:
     if ids is None:
         ids = customers_who_left(L.read_bronze(lake, "accounts", max(day for table, day in extracts if table == "accounts")))
     ids = cut_lineage(ids.select("customer_id").where("customer_id is not null").distinct())
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
 
     def rewrite(extract) -> tuple[str, int, int]:
         table, load_date = extract
@@ -56,7 +60,8 @@ def erase_customers(lake: L.Lake, ids: DataFrame | None = None) -> DataFrame:
         before, erased = marked.agg(F.count("*"), F.count("gone")).first()
         if erased:
             fmt = "json" if table == "fraud_events" else "csv"
-            lake.write(rows.join(ids, "customer_id", "left_anti").select(rows.columns), "bronze", table, load_date, fmt=fmt, operation="ERASE")
+            kept = rows.join(ids, "customer_id", "left_anti").select(rows.columns)
+            lake.write(kept, "bronze", table, load_date, fmt=fmt, operation="ERASE", row_count=before - erased, text_compression="gzip")
         return table, before, erased
 
     with lake.transaction():

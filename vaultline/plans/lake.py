@@ -167,21 +167,23 @@ class Lake:
             self._made.discard(path)
 
     def write(self, df: DataFrame, layer: str, table: str, load_date: dt.date | None = None,
-              fmt: str = "parquet", operation: str = "WRITE", max_records_per_file: int | None = None) -> tuple[str, int]:
+              fmt: str = "parquet", operation: str = "WRITE", max_records_per_file: int | None = None,
+              row_count: int | None = None, text_compression: str = "none") -> tuple[str, int]:
         """Write ``df`` as a new version of a table and commit it; returns (path, rows).
 
         Parquet row counts come from the written files' footers; text
         versions are counted on ``df`` (a metadata-only count when it is a
-        plain columnar scan, as landed extracts are)."""
+        plain columnar scan, as landed extracts are) unless the caller knows
+        their ``row_count``."""
         path = self.new_folder(layer, table, load_date)
         if fmt == "csv":
-            bronze.write_delimited(df, path)
-            rows = df.count()
+            bronze.write_delimited(df, path, text_compression)
+            rows = df.count() if row_count is None else row_count
         elif fmt == "json":
-            bronze.write_json_lines(df, path)
-            rows = df.count()
+            bronze.write_json_lines(df, path, text_compression)
+            rows = df.count() if row_count is None else row_count
         else:
-            w = df.write.mode("errorifexists")
+            w = df.write.mode("errorifexists").option("compression", "zstd")
             if max_records_per_file:
                 w = w.option("maxRecordsPerFile", max_records_per_file)
             w.parquet(path)
@@ -228,10 +230,10 @@ def land_source_tables(spark: SparkSession, source_dir: str, lake: Lake,
 def land_landing_files(spark: SparkSession, source_dir: str, lake: Lake,
                        load_date: dt.date = DEFAULT_SNAPSHOT_DATE) -> DataFrame:
     """Landing files copied unchanged into dated bronze folders: KYC and
-    session logs as quoted text, the fraud feed as JSON Lines."""
+    session logs as quoted text, the fraud feed as JSON Lines, all with gzip."""
     def land(t):
         fmt = "json" if t == "fraud_events" else "csv"
-        return t, load_date, lake.write(read_raw(spark, source_dir, t), "bronze", t, load_date, fmt=fmt)[1]
+        return t, load_date, lake.write(read_raw(spark, source_dir, t), "bronze", t, load_date, fmt=fmt, text_compression="gzip")[1]
 
     with lake.transaction():
         out = in_parallel(land, LANDING_TABLES)

@@ -3,6 +3,10 @@
 Delimited files carry a header, comma separators, every field in double
 quotes and backslash escapes, and keep leading and trailing spaces.  They are
 read back with the declared source schema, never inferred.
+
+A file is read by one task, so files hold a bounded number of rows.  Extracts
+of database tables land as plain text for other tools; feeds and rewritten
+versions are compressed with gzip to about a sixth.
 """
 
 from __future__ import annotations
@@ -24,10 +28,12 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+ROWS_PER_FILE = 1_000_000
+
 
-def write_delimited(df: DataFrame, path: str) -> None:
+def write_delimited(df: DataFrame, path: str, compression: str = "none") -> None:
     """Write ``df`` as fully quoted delimited text into a new folder."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, compression=compression, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -39,9 +45,9 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFr
     )
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
+def write_json_lines(df: DataFrame, path: str, compression: str = "none") -> None:
     """One JSON object per line with the source field names; nulls are omitted."""
-    df.write.mode("errorifexists").json(path)
+    df.write.mode("errorifexists").options(compression=compression, maxRecordsPerFile=ROWS_PER_FILE).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
