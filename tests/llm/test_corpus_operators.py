@@ -253,6 +253,20 @@ def test_documents_below_the_bound_are_no_result(floor):
         assert list(zip((-scores).tolist(), ids.tolist())) == sorted(want)[:7]
 
 
+def test_later_shards_start_from_the_bound_they_are_given(monkeypatch):
+    writer = search.ShardWriter()
+    for doc in range(50):
+        writer.add(doc, "a " * (doc % 5) + "b")
+    terms = list(map(search.term_number, "ab"))
+    questions = search.Questions([{"query_id": 99, "terms": terms, "weights": [2.0, 1.0]}])
+    shard, (query, places) = search.Shard(writer.row(0).to_pylist()[0], questions, 3.0), next(iter(questions))
+    ids, scores = shard.best(places, 5, 0.0, query)
+    # with a bound, documents need not be ranked to find one
+    monkeypatch.setattr(np, "argpartition", lambda *_: pytest.fail("ranked all documents"))
+    again = shard.best(places, 5, float(scores[-1]), query)
+    assert again[0].tolist() == ids.tolist() and again[1].tolist() == scores.tolist()
+
+
 @pytest.mark.parametrize("shard_docs, query_words", [(25_000, 4_000_000), (7, 150)])
 def test_search_equals_full_scoring(spark, monkeypatch, shard_docs, query_words):
     monkeypatch.setattr(search, "SHARD_DOCS", shard_docs)
