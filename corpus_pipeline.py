@@ -38,7 +38,8 @@ def without_repeated_rows(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies, the one with the smallest id."""
     docs = without_repeated_rows(docs)
-    return docs.join(near_dup.near_duplicates(docs).filter("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = near_dup.id_set(near_dup.near_duplicates(docs).filter("not kept").select("doc_id"))
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

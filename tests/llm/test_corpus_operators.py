@@ -192,6 +192,19 @@ def test_repeated_rows_are_dropped_with_near_copies(spark):
     assert Counter((r["doc_id"], r["text"]) for r in out.collect()) == {(None, "one text"): 1, (None, "another"): 1, (7, "x y z"): 1}
 
 
+def test_dropping_near_copies_moves_no_texts(spark):
+    docs = spark.createDataFrame([(i, "one two three four five six", "en", "web", 27) for i in (1, 2)], "doc_id long, text string, lang string, source string, n_chars long")
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # without this setting, Spark broadcasts so small a table by itself
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+        assert "hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()
+        assert [r["doc_id"] for r in out.collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     draw, values = random.Random(3), []
     for size in (6, 40, 200):
