@@ -266,6 +266,14 @@ def test_documents_below_the_bound_are_no_result(floor):
         assert list(zip((-scores).tolist(), ids.tolist())) == sorted(want)[:7]
 
 
+def test_a_shard_takes_few_bytes_for_each_word_of_a_document():
+    writer = search.ShardWriter()
+    for doc in range(2000):
+        writer.add(doc, " ".join(f"w{(doc + i) % 500}" for i in range(100)))
+    row = writer.row(0).to_pylist()[0]
+    assert sum(len(v) for v in row.values() if isinstance(v, bytes)) < 4 * 2000 * 100
+
+
 def test_later_shards_start_from_the_bound_they_are_given(monkeypatch):
     writer = search.ShardWriter()
     for doc in range(50):
